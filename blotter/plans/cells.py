@@ -144,11 +144,3 @@ def join_within_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     joined = spatial.join_within(polygons, boxes, grid.preset_grid())
     return joined.select("polygon_id", "cell_id", "total_count", "male", "female", "class_code", "coordinates")
 
-
-def scan_area_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw borough and neighbourhood features with typed geometry and properties."""
-    from blotter.sources.geojson import parse_features
-    from blotter.sources.tables import read_area_features
-
-    raw = read_area_features(spark, table_path(tables_dir, "area_features"))
-    return parse_features(raw.select("feature_id", "layer", "feature"))

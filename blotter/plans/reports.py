@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter import presets
 from blotter.operators import audit, trends
+from blotter.session import scratch_path
+from blotter.sources.csv import scan_result_csv, sink_csv
 from blotter.sources.tables import read_complaints, table_path
 
 
@@ -108,3 +113,44 @@ def yearly_offense_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def yearly_sex_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year x victim sex matrix for the F and M series, gaps 0."""
     return trends.pivot_series(yearly_by_victim_sex(spark, tables_dir), "VIC_SEX", ["F", "M"])
+
+
+# --- series exchange ---------------------------------------------------------
+
+SERIES_JOBS = {
+    "offense": (yearly_by_offense, "OFNS_DESC"),
+    "victim_age": (yearly_by_victim_age, "VIC_AGE_GROUP"),
+    "victim_race": (yearly_by_victim_race, "VIC_RACE"),
+    "victim_sex": (yearly_by_victim_sex, "VIC_SEX"),
+}
+
+
+def series_schema(category: str) -> T.StructType:
+    """Schema of a yearly series as the series jobs write it."""
+    return T.StructType([
+        T.StructField("year", T.IntegerType()),
+        T.StructField(category, T.StringType()),
+        T.StructField("n", T.LongType()),
+    ])
+
+
+def reload_series_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the four yearly series as header CSV, then reload them typed.
+
+    This is the hand-off to charting tools: each series is written as CSV
+    part files under a fresh folder of the shared checkpoint area and read
+    back with :func:`blotter.sources.csv.scan_result_csv`, which drops header
+    lines repeated inside a file. Returns ``series, year, category, n``.
+    """
+    run = scratch_path(spark, "series_csv")
+    parts = []
+    for name, (job, category) in SERIES_JOBS.items():
+        path = os.path.join(run, name)
+        sink_csv(job(spark, tables_dir), path, header=True)
+        typed = scan_result_csv(spark, path, series_schema(category))
+        parts.append(typed.select(F.lit(name).alias("series"), "year",
+                                  F.col(category).alias("category"), "n"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
