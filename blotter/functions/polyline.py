@@ -7,37 +7,57 @@ group but the last. In character terms: a value is a run of characters from
 ``_`` to ``~`` (continuation) ended by one from ``?`` to ``^``. Values
 alternate latitude and longitude; positions are running sums from (0, 0).
 
-The expressions below split the text into values with one regular
-expression, decode each value with an ``aggregate`` over its characters and
-undo the zig-zag sign, all inside the JVM.
+Validity is checked with native regular expressions, and single values can
+be decoded with native string functions. Whole paths need running sums,
+which Spark has no scan primitive for, so :func:`explode_points` decodes
+batches of texts with array arithmetic inside the tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import sys
+
+import numpy as np
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# The batch decoder runs in Python workers; shipping this module's code with
+# the task (by value) means executors need the library's dependencies only,
+# not the library itself on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # One encoded value: continuation characters, then a terminating character.
 VALUE_PATTERN = "[_-~]*[?-^]"
 # A whole well-formed text: only encoded values, nothing left over.
 WHOLE_PATTERN = "^(?:[_-~]*[?-^])*$"
+# A value of more than 60 bits (twelve continuation characters) cannot be a
+# coordinate delta and would overflow a 64-bit sum; such text is malformed.
+OVERLONG_PATTERN = "[_-~]{12}"
 # Units per degree.
 PRECISION = 100000.0
 
+# Every encoding character, in code order, and the base-32 digit of its 5-bit
+# group: characters 63..94 and 95..126 carry the groups 0..31 alike.
+_ENCODING_CHARS = "".join(chr(c) for c in range(63, 127))
+_BASE32_DIGITS = "0123456789abcdefghijklmnopqrstuv" * 2
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def _value_of(token: Column) -> Column:
-    """Unsigned value of one encoded run: 5-bit groups, lowest first."""
-    positions = F.sequence(F.lit(0), F.length(token) - 1)
+    """Unsigned value of one encoded run.
 
-    def add_group(acc: Column, i: Column) -> Column:
-        group = (F.ascii(F.substring(token, i + 1, 1)) - 63).bitwiseAND(31).cast("bigint")
-        return acc.bitwiseOR(F.call_function("shiftleft", group, i * 5))
-
-    return F.aggregate(positions, F.lit(0).cast("bigint"), add_group)
+    Each character becomes the base-32 digit of its 5-bit group; the groups
+    come lowest first, so the reversed digit string is the value in base 32.
+    ``translate``, ``reverse`` and ``conv`` are native string functions, so
+    no per-character lambda is evaluated.
+    """
+    digits = F.reverse(F.translate(token, _ENCODING_CHARS, _BASE32_DIGITS))
+    return F.conv(digits, 32, 10).cast("bigint")
 
 
 def _unzigzag(v: Column) -> Column:
@@ -62,29 +82,73 @@ def polyline_values(text: str | Column) -> Column:
 
 def polyline_malformed(text: str | Column) -> Column:
     """True when the text has a character outside ``?``..``~``, ends inside a
-    value, or holds an odd number of values. NULL and empty text are not
-    malformed (they simply have no points)."""
+    value, holds an odd number of values, or a value too long to be a
+    coordinate. NULL and empty text are not malformed (they have no points)."""
     t = _col(text)
-    bad = ~t.rlike(WHOLE_PATTERN) | (F.size(polyline_tokens(t)) % 2 == 1)
+    bad = ~t.rlike(WHOLE_PATTERN) | t.rlike(OVERLONG_PATTERN) | (F.size(polyline_tokens(t)) % 2 == 1)
     return F.coalesce(bad, F.lit(False))
 
 
-def sampled_points(values: Column, stride: int) -> Column:
-    """Points ``0, stride, 2*stride, ...`` of a decoded value array.
+def _decode_texts(texts: list[str], stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Decode a batch of well-formed, non-empty polyline texts at once.
 
-    Each position is a running sum over the deltas up to that point, taken
-    only at the sampled indices, so the cost stays far below decoding every
-    point. Returns ``array<struct<point_idx, lat, lng>>``, empty for no points.
+    All texts are laid end to end in one byte array and decoded with array
+    operations: terminators split the values, each value sums its 5-bit
+    groups, the zig-zag sign is undone, and the running sums are taken over
+    the whole batch and then re-based at each text's first point. Returns
+    ``(text_index, point_idx, lat, lng)`` for the points whose index is a
+    multiple of ``stride``.
+    """
+    lengths = np.fromiter((len(t) for t in texts), dtype=np.int64, count=len(texts))
+    b = np.frombuffer("".join(texts).encode("ascii"), dtype=np.uint8).astype(np.int64) - 63
+    term = b < 32
+    ends = np.flatnonzero(term)
+    starts = np.concatenate(([0], ends[:-1] + 1))
+    value_of_char = np.concatenate(([0], np.cumsum(term)[:-1]))
+    pos = np.arange(b.size) - starts[value_of_char]
+    raw = np.add.reduceat((b & 31) << (5 * pos), starts)
+    values = (raw >> 1) ^ -(raw & 1)
+
+    values_before = np.concatenate(([0], np.cumsum(term)[np.cumsum(lengths) - 1]))
+    points_per_text = np.diff(values_before) // 2
+    first_point = np.concatenate(([0], np.cumsum(points_per_text)[:-1]))
+    text_of_point = np.repeat(np.arange(len(texts)), points_per_text)
+    point_idx = np.arange(text_of_point.size) - first_point[text_of_point]
+    sums = []
+    for deltas in (values[0::2], values[1::2]):
+        run = np.concatenate(([0], np.cumsum(deltas)))
+        sums.append((run[1:] - run[first_point[text_of_point]]).astype(np.float64) / PRECISION)
+    keep = point_idx % stride == 0 if stride > 1 else slice(None)
+    return text_of_point[keep], point_idx[keep], sums[0][keep], sums[1][keep]
+
+
+def explode_points(df: DataFrame, text: str = "points", stride: int = 1) -> DataFrame:
+    """One row per decoded point (every ``stride``-th) of each row's polyline.
+
+    The other columns pass through; ``text`` is replaced by ``point_idx``
+    (from 0 within each text), ``lat`` and ``lng``. Malformed, empty and NULL
+    texts give no rows. Decoding runs batch-wise on Arrow data inside the
+    tasks (``mapInPandas``): Spark has no scan primitive for running sums, and
+    a window would shuffle every point.
     """
-    n = F.floor(F.size(values) / 2).cast("int")
-    lats = F.filter(values, lambda x, i: i % 2 == 0)
-    lngs = F.filter(values, lambda x, i: i % 2 == 1)
-
-    def at(k: Column) -> Column:
-        lat = F.aggregate(F.slice(lats, 1, k + 1), F.lit(0).cast("bigint"), lambda a, x: a + x)
-        lng = F.aggregate(F.slice(lngs, 1, k + 1), F.lit(0).cast("bigint"), lambda a, x: a + x)
-        return F.struct(k.alias("point_idx"), (lat.cast("double") / F.lit(PRECISION)).alias("lat"),
-                        (lng.cast("double") / F.lit(PRECISION)).alias("lng"))
-
-    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1, F.lit(stride))).otherwise(F.array().cast("array<int>"))
-    return F.transform(idx, at)
+    good = df.where(F.col(text).isNotNull() & (F.length(text) > 0) & ~polyline_malformed(text))
+    keep = [f for f in df.schema.fields if f.name != text]
+    out_schema = T.StructType(keep + [
+        T.StructField("point_idx", T.IntegerType()),
+        T.StructField("lat", T.DoubleType()),
+        T.StructField("lng", T.DoubleType()),
+    ])
+    names = [f.name for f in keep]
+
+    def decode(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            rows, idx, lat, lng = _decode_texts(pdf[text].tolist(), stride)
+            out = pdf[names].iloc[rows].reset_index(drop=True)
+            out["point_idx"] = idx.astype(np.int32)
+            out["lat"] = lat
+            out["lng"] = lng
+            yield out
+
+    return good.mapInPandas(decode, out_schema)

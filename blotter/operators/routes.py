@@ -10,13 +10,13 @@ grid size, so it is the only side ever broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter import presets
-from blotter.functions.polyline import PRECISION, polyline_malformed, polyline_values, sampled_points
+from blotter.functions.polyline import explode_points, polyline_malformed
 from blotter.operators.grid import GridSpec
-from blotter.operators.spatial import cell_candidates
+from blotter.operators.spatial import assign_cells
 
 STEP_KEY = ("request_id", "route_idx", "leg_idx", "step_idx")
 # Largest grid whose per-cell table is broadcast; beyond it the cell join shuffles.
@@ -98,37 +98,14 @@ def route_steps(directions: DataFrame) -> DataFrame:
 def decode_paths(steps: DataFrame, points: str = "points") -> DataFrame:
     """Every decoded point of every well-formed step, ``point_idx`` from 0.
 
-    Positions are running sums of the deltas; after exploding the per-step
-    delta pairs, a running-sum window over each step computes them. Malformed,
-    empty and NULL steps give no rows.
+    Malformed, empty and NULL steps give no rows.
     """
-    ok = steps.where(~polyline_malformed(points)).withColumn("_v", polyline_values(points))
-    n = F.floor(F.size("_v") / 2).cast("int")
-    pairs = F.transform(
-        F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>")),
-        lambda i: F.struct(F.col("_v")[2 * i].alias("dlat"), F.col("_v")[2 * i + 1].alias("dlng")),
-    )
-    keys = [c for c in steps.columns if c != points]
-    deltas = ok.select(*keys, F.posexplode(pairs).alias("point_idx", "_d"))
-    w = Window.partitionBy(*keys).orderBy("point_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return deltas.select(
-        *keys, F.col("point_idx").cast("int"),
-        (F.sum("_d.dlat").over(w).cast("double") / F.lit(PRECISION)).alias("lat"),
-        (F.sum("_d.dlng").over(w).cast("double") / F.lit(PRECISION)).alias("lng"),
-    )
+    return explode_points(steps, points, stride=1)
 
 
 def sample_paths(steps: DataFrame, stride: int = presets.ROUTE_SAMPLE_STRIDE, points: str = "points") -> DataFrame:
-    """Points ``0, stride, 2*stride, ...`` of each well-formed step.
-
-    Equal to :func:`decode_paths` filtered to ``point_idx % stride == 0``, but
-    computed per step from the deltas at the sampled indices only, with no
-    window and no shuffle.
-    """
-    ok = steps.where(~polyline_malformed(points))
-    keys = [c for c in steps.columns if c != points]
-    samples = ok.select(*keys, F.explode(sampled_points(polyline_values(points), stride)).alias("_p"))
-    return samples.select(*keys, F.col("_p.point_idx").cast("int").alias("point_idx"), "_p.lat", "_p.lng")
+    """Points ``0, stride, 2*stride, ...`` of each well-formed step (the index restarts per step)."""
+    return explode_points(steps, points, stride=stride)
 
 
 def point_weights(points: DataFrame, cells: DataFrame, spec: GridSpec,
@@ -140,7 +117,7 @@ def point_weights(points: DataFrame, cells: DataFrame, spec: GridSpec,
     broadcasts the cell table when the grid's cell count (its proven upper
     bound) is small enough.
     """
-    with_ids = points.withColumn("cell_id", F.explode(cell_candidates(spec, lat, lng, "closed")))
+    with_ids = assign_cells(points, spec, lat, lng, "closed")
     return with_ids.join(_cell_weights(cells, spec), on="cell_id", how="inner")
 
 
@@ -163,29 +140,34 @@ def route_report(directions: DataFrame, cells: DataFrame, spec: GridSpec,
     )
 
     routes = route_rows(reqs.where(F.col("error").isNull()).drop("error"))
-    routes = routes.withColumns(flatten_bounds())
-    # All steps of the route, in leg order, as their encoded texts.
+    route_cols = ["request_id", "route_idx", "origin", "destination", "travelMode",
+                  "south", "west", "north", "east"]
+    # All steps of the route, in leg order, as their encoded texts; a route
+    # without steps keeps one row with a NULL text so that it is reported.
     texts = F.flatten(F.transform(
         F.coalesce(F.col("route.legs"), F.array()),
         lambda leg: F.transform(F.coalesce(leg.getField("steps"), F.array()),
                                 lambda s: s.getField("polyline").getField("points")),
     ))
-    routes = routes.withColumn("_texts", texts)
-    malformed = F.exists("_texts", polyline_malformed)
-    routes = routes.withColumn("_bad", malformed)
-    samples = F.flatten(F.transform(
-        "_texts", lambda t: sampled_points(polyline_values(t), stride)))
-    routes = routes.withColumn("_samples", F.when(F.col("_bad"), F.array()).otherwise(samples))
-
-    route_cols = ["request_id", "route_idx", "origin", "destination", "travelMode",
-                  "south", "west", "north", "east", "_bad"]
-    base = routes.select(*route_cols, F.size("_samples").cast("bigint").alias("_n"),
-                         F.explode_outer("_samples").alias("_p"))
-    with_ids = base.withColumn("cell_id", F.explode_outer(
-        F.when(F.col("_p").isNotNull(), cell_candidates(spec, F.col("_p.lat"), F.col("_p.lng"), "closed"))))
-    joined = with_ids.join(_cell_weights(cells, spec), on="cell_id", how="left")
-    scored = joined.groupBy(*route_cols, "_n").agg(F.sum("total_count").alias("_score"))
-    good = scored.select(
+    steps = routes.select("request_id", "route_idx", "origin", "destination", "travelMode",
+                          *[v.alias(k) for k, v in flatten_bounds().items()],
+                          F.posexplode_outer(texts).alias("_step", "_text"))
+    flags = steps.select(*route_cols, polyline_malformed("_text").alias("_bad"),
+                         F.lit(0).alias("_first"), F.lit(None).cast("bigint").alias("total_count"))
+
+    samples = explode_points(steps, "_text", stride)
+    placed = assign_cells(samples, spec, "lat", "lng", "closed", keep_unassigned=True)
+    # Exactly one row per sample has the first candidate slot; it counts the sample.
+    placed = placed.join(_cell_weights(cells, spec), on="cell_id", how="left")
+    first = F.when(F.col("_slot") == 0, 1).otherwise(0)
+    weighted = placed.select(*route_cols, F.lit(False).alias("_bad"), first.alias("_first"), "total_count")
+
+    per_route = flags.unionByName(weighted).groupBy(*route_cols).agg(
+        F.bool_or("_bad").alias("_bad"),
+        F.sum("_first").cast("bigint").alias("_n"),
+        F.sum("total_count").alias("_score"),
+    )
+    good = per_route.select(
         "request_id", F.col("route_idx").cast("int"), "origin", "destination", "travelMode",
         "south", "west", "north", "east",
         F.when(~F.col("_bad"), F.col("_n")).alias("samples"),
@@ -193,4 +175,3 @@ def route_report(directions: DataFrame, cells: DataFrame, spec: GridSpec,
         F.when(F.col("_bad"), F.lit(presets.MALFORMED_POLYLINE)).alias("error"),
     )
     return good.unionByName(invalid)
-

@@ -18,52 +18,103 @@ from pyspark.sql import functions as F
 from blotter.operators.grid import GridSpec
 
 
-def _axis_candidates(x: Column, origin: float, step: float, n: int, closed: bool) -> Column:
-    """Indices ``i`` in ``[0, n)`` whose interval on one axis holds ``x``."""
-    base = F.floor((x - F.lit(origin)) / F.lit(step))
+_TMP = ("_cell_rb", "_cell_cb", "_cell_r0", "_cell_r1", "_cell_c0", "_cell_c1")
 
+
+def _axis_range(x: Column, base: Column, origin: float, step: float, n: int,
+                closed: bool) -> tuple[Column, Column]:
+    """First and last index ``i`` in ``[0, n)`` whose interval on one axis holds ``x``.
+
+    ``base`` is ``floor((x - origin) / step)``; only it and its two
+    neighbours can qualify, and with closed intervals two adjacent indices
+    qualify when ``x`` lies exactly on their shared edge. Both are NULL when
+    no interval holds ``x``.
+    """
     def holds(i: Column) -> Column:
         lo = F.lit(origin) + i.cast("double") * F.lit(step)
         hi = F.lit(origin) + (i + 1).cast("double") * F.lit(step)
         upper = (x <= hi) if closed else (x < hi)
         return (i >= 0) & (i < n) & (lo <= x) & upper
 
-    return F.filter(F.array(base - 1, base, base + 1), holds)
+    below, above = base - 1, base + 1
+    first = F.when(holds(below), below).when(holds(base), base).when(holds(above), above)
+    last = F.when(holds(above), above).when(holds(base), base).when(holds(below), below)
+    return first, last
 
 
-def cell_candidates(spec: GridSpec, lat: str | Column = "Latitude", lon: str | Column = "Longitude",
-                    edges: str = "closed") -> Column:
-    """Array of the ids of every grid cell containing the point.
+def with_cell_range(df: DataFrame, spec: GridSpec, lat: str | Column, lon: str | Column,
+                    edges: str = "closed") -> DataFrame:
+    """Add the row range ``_cell_r0.._cell_r1`` and column range ``_cell_c0.._cell_c1``
+    of the grid cells containing each point (NULL when none).
 
     ``edges='closed'``: a point on a shared edge lies in 2 cells, on a shared
-    corner in 4. ``edges='half_open'``: each point lies in at most one cell,
-    its intervals being ``[lo, hi)``. Points off the grid (or NULL) give an
-    empty array; the extent is tested first so that huge coordinates cannot
-    overflow the index arithmetic.
+    corner in 4. ``edges='half_open'``: intervals are ``[lo, hi)`` and each
+    point lies in at most one cell. Plain arithmetic and CASE expressions in
+    staged projections, so the work compiles into generated code and each
+    intermediate is computed once. Points far off the grid (including huge
+    coordinates) never reach the index arithmetic.
     """
     if edges not in ("closed", "half_open"):
         raise ValueError("edges must be 'closed' or 'half_open'")
     closed = edges == "closed"
     lat = F.col(lat) if isinstance(lat, str) else lat
     lon = F.col(lon) if isinstance(lon, str) else lon
-    inside = (
+    on_grid = (
         lat.between(spec.lat0 - spec.dlat, spec.lat0 + (spec.rows + 1) * spec.dlat)
         & lon.between(spec.lon0 - spec.dlon, spec.lon0 + (spec.cols + 1) * spec.dlon)
     )
-    rows = _axis_candidates(lat, spec.lat0, spec.dlat, spec.rows, closed)
-    cols = _axis_candidates(lon, spec.lon0, spec.dlon, spec.cols, closed)
-    ids = F.flatten(F.transform(rows, lambda r: F.transform(cols, lambda c: r * spec.cols + c)))
-    return F.when(inside, ids).otherwise(F.array().cast("array<bigint>"))
+    staged = df.withColumns({
+        "_cell_lat": F.when(on_grid, lat),
+        "_cell_lon": F.when(on_grid, lon),
+    }).withColumns({
+        "_cell_rb": F.floor((F.col("_cell_lat") - F.lit(spec.lat0)) / F.lit(spec.dlat)),
+        "_cell_cb": F.floor((F.col("_cell_lon") - F.lit(spec.lon0)) / F.lit(spec.dlon)),
+    })
+    r0, r1 = _axis_range(F.col("_cell_lat"), F.col("_cell_rb"), spec.lat0, spec.dlat, spec.rows, closed)
+    c0, c1 = _axis_range(F.col("_cell_lon"), F.col("_cell_cb"), spec.lon0, spec.dlon, spec.cols, closed)
+    return staged.withColumns({"_cell_r0": r0, "_cell_r1": r1, "_cell_c0": c0, "_cell_c1": c1})
+
+
+def _range_ids(spec: GridSpec) -> Column:
+    """Ids of the (up to four) cells in the staged ranges; NULL entries are placeholders."""
+    r0, r1, c0, c1 = (F.col(c) for c in ("_cell_r0", "_cell_r1", "_cell_c0", "_cell_c1"))
+    cols = F.lit(spec.cols)
+    return F.array(
+        r0 * cols + c0,
+        F.when(c1 != c0, r0 * cols + c1),
+        F.when(r1 != r0, r1 * cols + c0),
+        F.when((r1 != r0) & (c1 != c0), r1 * cols + c1),
+    )
+
 
+def _drop_staging(df: DataFrame) -> DataFrame:
+    return df.drop("_cell_lat", "_cell_lon", *_TMP)
 
-def assign_cells(points: DataFrame, spec: GridSpec, lat: str = "Latitude", lon: str = "Longitude",
-                 edges: str = "closed", out: str = "cell_id") -> DataFrame:
+
+def assign_cells(points: DataFrame, spec: GridSpec, lat: str | Column = "Latitude", lon: str | Column = "Longitude",
+                 edges: str = "closed", out: str = "cell_id", keep_unassigned: bool = False) -> DataFrame:
     """One row per (point, containing cell), with the cell id in ``out``.
 
     Equivalent to an inner range join of the points with the grid's cell
-    table, closed on all sides by default; points outside give no row.
+    table, closed on all sides by default; points outside give no row (or,
+    with ``keep_unassigned``, one row with a NULL id, plus a ``_slot`` column
+    that is 0 on exactly one row per point). Half-open assignment
+    needs no explode: it is one column and a filter.
     """
-    return points.withColumn(out, F.explode(cell_candidates(spec, lat, lon, edges)))
+    staged = with_cell_range(points, spec, lat, lon, edges)
+    if edges == "half_open":
+        cell = F.col("_cell_r0") * F.lit(spec.cols) + F.col("_cell_c0")
+        out_df = _drop_staging(staged.withColumn(out, cell))
+        return out_df if keep_unassigned else out_df.where(F.col(out).isNotNull())
+    ids = _range_ids(spec)
+    if keep_unassigned:
+        # The first slot is NULL only for a point in no cell; keep it, drop other placeholders.
+        # ``_slot`` (0 for exactly one row per point) lets callers count points after the explode.
+        exploded = staged.select("*", F.posexplode(ids).alias("_slot", out))
+        exploded = exploded.where((F.col("_slot") == 0) | F.col(out).isNotNull())
+    else:
+        exploded = staged.withColumn(out, F.explode(ids)).where(F.col(out).isNotNull())
+    return _drop_staging(exploded)
 
 
 def attach_cell_bounds(stats: DataFrame, spec: GridSpec, cell_id: str = "cell_id") -> DataFrame:
@@ -94,7 +145,7 @@ def join_within(polygons: DataFrame, boxes: DataFrame, spec: GridSpec,
         corner_lon = F.col("_env_w") + F.lit(tolerance)
     else:
         corner_lat, corner_lon = F.col("_env_s"), F.col("_env_w")
-    env = env.withColumn("_bucket", F.explode(cell_candidates(spec, corner_lat, corner_lon, "closed")))
+    env = assign_cells(env, spec, corner_lat, corner_lon, "closed", out="_bucket")
     b = boxes.withColumnRenamed("cell_id", "_bucket")
     t = F.lit(tolerance)
     within = (

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.functions.polyline import polyline_malformed, polyline_values, sampled_points
+from blotter.functions.polyline import explode_points, polyline_malformed, polyline_values
 from blotter.operators import routes as route_ops
 from blotter.plans import cells_sql, routes, routes_sql
 from conftest import assert_same, duck, rows_of_spark
@@ -62,7 +62,7 @@ def test_standard_example(spark):
     got = df.select(polyline_values("points").alias("v"), polyline_malformed("points").alias("bad")).first()
     assert got.v == [3850000, -12020000, 220000, -75000, 255200, -550300]
     assert not got.bad
-    pts = df.select(F.explode(sampled_points(polyline_values("points"), 1)).alias("p")).select("p.*").collect()
+    pts = explode_points(df, "points").orderBy("point_idx").collect()
     assert [(p.lat, p.lng) for p in pts] == [(38.5, -120.2), (40.7, -120.95), (43.252, -126.453)]
 
 
