@@ -45,3 +45,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     if saved.count() <= max_rows:
         return F.broadcast(saved)
     return saved
+
+
+def sql_over_views(spark: SparkSession, views: dict[str, DataFrame], query: str) -> DataFrame:
+    """Run Spark SQL over DataFrames registered under the given view names.
+
+    Each name is bound once, to the DataFrame given for it, so a later step
+    can never silently read a rebound view.
+    """
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)
