@@ -92,6 +92,16 @@ class GridSpec:
         }
 
 
+# Largest grid whose per-cell tables are broadcast; a per-cell table never has
+# more rows than its grid has cells, so this bound is known before any job runs.
+MAX_BROADCAST_CELLS = 5_000_000
+
+
+def per_cell(df: DataFrame, spec: GridSpec) -> DataFrame:
+    """Mark a table keyed by cell id for broadcast when the grid bounds it small enough."""
+    return F.broadcast(df) if spec.n_cells <= MAX_BROADCAST_CELLS else df
+
+
 def _preset_steps(corrected: bool = False) -> tuple[float, float]:
     mid_lat = (presets.GRID_SOUTH + presets.GRID_NORTH) / 2
     return miles_to_degrees(presets.GRID_CELL_MILES, mid_lat, corrected=corrected)

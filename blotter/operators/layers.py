@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.grid import cell_ring
+from blotter.operators.grid import GridSpec, cell_ring, per_cell
 
 
 def class_colour(code: str | Column, palette: Mapping[int, str]) -> Column:
@@ -19,14 +19,18 @@ def class_colour(code: str | Column, palette: Mapping[int, str]) -> Column:
     return F.try_element_at(F.create_map(*pairs), c)
 
 
-def class_layer(grid: DataFrame, classes: DataFrame, palette: Mapping[int, str], default: int) -> DataFrame:
+def class_layer(grid: DataFrame, classes: DataFrame, palette: Mapping[int, str], default: int,
+                spec: GridSpec | None = None) -> DataFrame:
     """Every grid cell with its class (``default`` when it has none) and colour.
 
     ``grid`` has ``cell_id`` and bounds; ``classes`` has ``cell_id`` and
-    ``class_code``. Both sides are keyed by cell id and bounded by the grid
-    size, so the outer join is a plain keyed join.
+    ``class_code``. Given the grid's ``spec``, the class table (at most one
+    row per cell) is broadcast when the grid is small enough, so the cell
+    table is never shuffled.
     """
     cls = classes.select("cell_id", F.col("class_code").alias("_cls"))
+    if spec is not None:
+        cls = per_cell(cls, spec)
     joined = grid.join(cls, on="cell_id", how="left")
     code = F.coalesce(F.col("_cls"), F.lit(default)).cast("int")
     return joined.select(

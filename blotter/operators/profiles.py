@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter import presets
-from blotter.operators.grid import GridSpec
+from blotter.operators.grid import GridSpec, per_cell
 from blotter.operators.spatial import attach_cell_bounds
 
 
@@ -93,15 +93,16 @@ def dominant_category(profile: DataFrame, category: str, codes: Mapping[str, int
     return picked.select("cell_id", "_top.*")
 
 
-def dominant_category_window(profile: DataFrame, category: str, codes: Mapping[str, int]) -> DataFrame:
-    """:func:`dominant_category` written as a ranking window (for comparison)."""
-    w = Window.partitionBy("cell_id").orderBy(F.desc("n"), category_code(category, codes))
-    return profile.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+def cell_profile_summary(sex_map: DataFrame, age: DataFrame, race: DataFrame,
+                         spec: GridSpec | None = None) -> DataFrame:
+    """One row per occupied cell: sex counts and class, dominant age and race.
 
-
-def cell_profile_summary(sex_map: DataFrame, age: DataFrame, race: DataFrame) -> DataFrame:
-    """One row per occupied cell: sex counts and class, dominant age and race."""
+    Given the grid's ``spec``, the age and race tables (at most one row per
+    cell) are broadcast when the grid is small enough.
+    """
     a = age.select("cell_id", F.col("VIC_AGE_GROUP").alias("age_group"), F.col("class_code").alias("age_class"))
     r = race.select("cell_id", F.col("VIC_RACE").alias("race"), F.col("class_code").alias("race_class"))
     s = sex_map.select("cell_id", "total_count", "male", "female", F.col("class_code").alias("sex_class"))
+    if spec is not None:
+        a, r = per_cell(a, spec), per_cell(r, spec)
     return s.join(a, "cell_id", "left").join(r, "cell_id", "left")

@@ -15,18 +15,15 @@ from pyspark.sql import functions as F
 
 from blotter import presets
 from blotter.functions.polyline import explode_points, polyline_malformed
-from blotter.operators.grid import GridSpec
+from blotter.operators.grid import GridSpec, per_cell
 from blotter.operators.spatial import assign_cells
 
 STEP_KEY = ("request_id", "route_idx", "leg_idx", "step_idx")
-# Largest grid whose per-cell table is broadcast; beyond it the cell join shuffles.
-MAX_BROADCAST_CELLS = 5_000_000
 
 
 def _cell_weights(cells: DataFrame, spec: GridSpec) -> DataFrame:
     """The per-cell counts, broadcast when the grid bounds their number."""
-    weights = cells.select("cell_id", "total_count")
-    return F.broadcast(weights) if spec.n_cells <= MAX_BROADCAST_CELLS else weights
+    return per_cell(cells.select("cell_id", "total_count"), spec)
 
 
 def distinct_requests(directions: DataFrame) -> DataFrame:

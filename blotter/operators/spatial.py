@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.grid import GridSpec
+from blotter.operators.grid import GridSpec, per_cell
 
 
 _TMP = ("_cell_rb", "_cell_cb", "_cell_r0", "_cell_r1", "_cell_c0", "_cell_c1")
@@ -152,5 +152,5 @@ def join_within(polygons: DataFrame, boxes: DataFrame, spec: GridSpec,
         (F.col("min_lon") - t <= F.col("_env_w")) & (F.col("_env_e") <= F.col("max_lon") + t)
         & (F.col("min_lat") - t <= F.col("_env_s")) & (F.col("_env_n") <= F.col("max_lat") + t)
     )
-    joined = env.join(b, on="_bucket", how="inner").where(within)
+    joined = env.join(per_cell(b, spec), on="_bucket", how="inner").where(within)
     return joined.withColumnRenamed("_bucket", "cell_id").drop("_env_w", "_env_e", "_env_s", "_env_n")

@@ -91,7 +91,7 @@ def cell_profile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     race = profiles.dominant_category(
         profiles.cell_category_profile(indexed, "VIC_RACE", presets.RACE_CODES),
         "VIC_RACE", presets.RACE_CODES)
-    return profiles.cell_profile_summary(sex, age, race)
+    return profiles.cell_profile_summary(sex, age, race, spec)
 
 
 def grid_whole_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,21 +119,21 @@ def sex_class_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every preset cell with its sex-ratio class (5 when empty) and colour."""
     cells = grid.grid_cells(spark, grid.preset_grid())
     return layers.class_layer(cells, cell_sex_map(spark, tables_dir), presets.SEX_PALETTE,
-                              presets.EMPTY_SEX_CLASS)
+                              presets.EMPTY_SEX_CLASS, grid.preset_grid())
 
 
 def age_class_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every preset cell with its dominant victim age class (7 when none) and colour."""
     cells = grid.grid_cells(spark, grid.preset_grid())
     return layers.class_layer(cells, dominant_age_band(spark, tables_dir), presets.AGE_PALETTE,
-                              presets.FALLBACK_CLASS)
+                              presets.FALLBACK_CLASS, grid.preset_grid())
 
 
 def race_class_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every preset cell with its dominant victim race class (7 when none) and colour."""
     cells = grid.grid_cells(spark, grid.preset_grid())
     return layers.class_layer(cells, dominant_race(spark, tables_dir), presets.RACE_PALETTE,
-                              presets.FALLBACK_CLASS)
+                              presets.FALLBACK_CLASS, grid.preset_grid())
 
 
 def join_within_grid(spark: SparkSession, tables_dir: str) -> DataFrame:

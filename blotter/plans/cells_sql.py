@@ -276,3 +276,39 @@ top_race AS (
 SELECT sex_map.cell_id, total_count, male, female, class_code AS sex_class,
        top_age.VIC_AGE_GROUP AS age_group, age_class, top_race.VIC_RACE AS race, race_class
 FROM sex_map LEFT JOIN top_age USING (cell_id) LEFT JOIN top_race USING (cell_id)"""
+
+_RING = ("[[min_lon, min_lat], [min_lon, max_lat], [max_lon, max_lat], [max_lon, min_lat], "
+         "[min_lon, min_lat]] AS coordinates")
+
+AGE_CLASS_LAYER_SQL = f"""WITH {_AGE_PROFILE_CTE},
+top AS (
+  SELECT cell_id, class_code
+  FROM (SELECT *, row_number() OVER (PARTITION BY cell_id ORDER BY n DESC, code) AS rk FROM age_profile)
+  WHERE rk = 1
+),
+layer AS (
+  SELECT grid.*, CAST(coalesce(top.class_code, 7) AS INTEGER) AS class_code
+  FROM grid LEFT JOIN top USING (cell_id)
+)
+SELECT cell_id, class_code,
+       CASE class_code WHEN 1 THEN 'lightblue' WHEN 2 THEN 'lightgreen' WHEN 3 THEN 'orange'
+                       WHEN 4 THEN 'darkpurple' WHEN 5 THEN 'pink' WHEN 7 THEN 'black' END AS colour,
+       {_RING}
+FROM layer"""
+
+RACE_CLASS_LAYER_SQL = f"""WITH {_RACE_PROFILE_CTE},
+top AS (
+  SELECT cell_id, class_code
+  FROM (SELECT *, row_number() OVER (PARTITION BY cell_id ORDER BY n DESC, code) AS rk FROM race_profile)
+  WHERE rk = 1
+),
+layer AS (
+  SELECT grid.*, CAST(coalesce(top.class_code, 7) AS INTEGER) AS class_code
+  FROM grid LEFT JOIN top USING (cell_id)
+)
+SELECT cell_id, class_code,
+       CASE class_code WHEN 1 THEN 'lightgray' WHEN 2 THEN 'darkpurple' WHEN 3 THEN 'beige'
+                       WHEN 4 THEN 'darkred' WHEN 5 THEN 'lightred' WHEN 6 THEN 'lightblue'
+                       WHEN 7 THEN 'white' END AS colour,
+       {_RING}
+FROM layer"""

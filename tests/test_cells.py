@@ -24,6 +24,8 @@ CASES = [
     ("grid_true_quarter_mile", cells.grid_true_quarter_mile, cells_sql.GRID_TRUE_QUARTER_MILE_SQL),
     ("grid_covering_cells", cells.grid_covering_cells, cells_sql.GRID_COVERING_CELLS_SQL),
     ("sex_class_layer", cells.sex_class_layer, cells_sql.SEX_CLASS_LAYER_SQL),
+    ("age_class_layer", cells.age_class_layer, cells_sql.AGE_CLASS_LAYER_SQL),
+    ("race_class_layer", cells.race_class_layer, cells_sql.RACE_CLASS_LAYER_SQL),
     ("join_within_grid", cells.join_within_grid, cells_sql.JOIN_WITHIN_GRID_SQL),
 ]
 
