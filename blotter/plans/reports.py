@@ -69,10 +69,15 @@ def audit_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- trends ----------------------------------------------------------------
 
 def yearly_by_offense(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Complaints per report year and offense label."""
+    """Complaints per report year and offense label, ordered by year then label."""
     return trends.yearly_by_offense(_raw(spark, tables_dir))
 
 
+def _offense_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The offense series unordered, for the reshapes that regroup it anyway."""
+    return trends.yearly_counts(_raw(spark, tables_dir), "OFNS_DESC", drop_null_dates=True)
+
+
 def yearly_by_victim_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complaints per report year and victim age group."""
     return trends.yearly_by_victim(_raw(spark, tables_dir), "VIC_AGE_GROUP")
@@ -90,29 +95,30 @@ def yearly_by_victim_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def yearly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complaints per report year over all offense labels."""
-    return trends.yearly_totals(yearly_by_offense(spark, tables_dir))
+    return trends.yearly_totals(_offense_series(spark, tables_dir))
 
 
 def offense_series_regrouped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The offense series regrouped by (year, label), NULL keys dropped."""
-    return trends.regroup_series(yearly_by_offense(spark, tables_dir), "OFNS_DESC")
+    return trends.regroup_series(_offense_series(spark, tables_dir), "OFNS_DESC")
 
 
 def offense_series_slice(spark: SparkSession, tables_dir: str,
                          label: str = presets.DEFAULT_SLICE_LABEL) -> DataFrame:
     """One offense label's yearly series."""
-    return trends.slice_series(yearly_by_offense(spark, tables_dir), "OFNS_DESC", label)
+    return trends.slice_series(_offense_series(spark, tables_dir), "OFNS_DESC", label)
 
 
 def yearly_offense_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year x offense label matrix, gaps 0; NULL years and NULL labels are not shown."""
-    series = yearly_by_offense(spark, tables_dir).where(F.col("OFNS_DESC").isNotNull())
+    series = _offense_series(spark, tables_dir).where(F.col("OFNS_DESC").isNotNull())
     return trends.pivot_series(series, "OFNS_DESC")
 
 
 def yearly_sex_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year x victim sex matrix for the F and M series, gaps 0."""
-    return trends.pivot_series(yearly_by_victim_sex(spark, tables_dir), "VIC_SEX", ["F", "M"])
+    series = trends.yearly_counts(_raw(spark, tables_dir), "VIC_SEX")
+    return trends.pivot_series(series, "VIC_SEX", ["F", "M"])
 
 
 # --- series exchange ---------------------------------------------------------
