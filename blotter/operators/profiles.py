@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter import presets
+from blotter.functions.dates import report_year
 from blotter.operators.grid import GridSpec, per_cell
 from blotter.operators.spatial import attach_cell_bounds
 
@@ -57,6 +58,12 @@ def cell_sex_map(indexed: DataFrame, spec: GridSpec, corrected: bool = False) ->
     )
 
 
+def cell_yearly_counts(indexed: DataFrame, date_col: str = "RPT_DT") -> DataFrame:
+    """Per occupied cell and report year: its complaints (unparseable dates under a NULL year)."""
+    keyed = indexed.select("cell_id", report_year(date_col).alias("year"))
+    return keyed.groupBy("cell_id", "year").agg(F.count(F.lit(1)).alias("n"))
+
+
 def category_code(col: str | Column, codes: Mapping[str, int]) -> Column:
     """The code of a category value from a literal table; NULL when absent."""
     c = F.col(col) if isinstance(col, str) else col

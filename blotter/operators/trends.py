@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import report_year
+from blotter.session import checkpointed
 
 
 def yearly_counts(df: DataFrame, category: str, date_col: str = "RPT_DT", drop_null_dates: bool = False) -> DataFrame:
@@ -75,6 +76,10 @@ def pivot_series(series: DataFrame, category: str, values: Sequence[str] | None
     zero-filled, so no NULL year can turn into year 0.
     """
     kept = series.where(F.col("year").isNotNull())
+    if values is None:
+        # The series is read twice (once to find its values, once to pivot);
+        # save it once instead of recomputing it from the raw table.
+        kept = checkpointed(kept)
     grouped = kept.groupBy("year")
     pivoted = (grouped.pivot(category, list(values)) if values is not None else grouped.pivot(category))
     wide = pivoted.agg(F.sum("n"))

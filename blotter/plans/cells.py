@@ -54,6 +54,11 @@ def cell_sex_map_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.cell_sex_map(index_complaints_to_cells(spark, tables_dir), grid.preset_grid(), corrected=True)
 
 
+def cell_yearly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per occupied preset cell and report year, the clean complaints: where incidents grow or shrink."""
+    return profiles.cell_yearly_counts(index_complaints_to_cells(spark, tables_dir))
+
+
 def cell_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (cell, victim age band) present: count and class code."""
     return profiles.cell_category_profile(index_complaints_to_cells(spark, tables_dir),

@@ -312,3 +312,10 @@ SELECT cell_id, class_code,
                        WHEN 7 THEN 'white' END AS colour,
        {_RING}
 FROM layer"""
+
+CELL_YEARLY_COUNTS_SQL = f"""WITH {INDEXED_CTE}
+SELECT cell_id,
+       CAST(year(CASE WHEN regexp_full_match(RPT_DT, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+                      THEN try_strptime(RPT_DT, '%m/%d/%Y') END) AS INTEGER) AS year,
+       count(*) AS n
+FROM indexed GROUP BY ALL"""

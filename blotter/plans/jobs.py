@@ -94,6 +94,7 @@ JOBS: dict[str, Job] = {
     "cell_sex_map": Job(cells.cell_sex_map, write_sorted_by_cell),
     "cell_sex_map_corrected": Job(cells.cell_sex_map_corrected, write_sorted_by_cell),
     "cell_age_profile": Job(cells.cell_age_profile, write_parquet),
+    "cell_yearly_counts": Job(cells.cell_yearly_counts, write_parquet),
     "cell_race_profile": Job(cells.cell_race_profile, write_parquet),
     "cell_profile_summary": Job(cells.cell_profile_summary, write_sorted_by_cell),
     "grid_whole_cells": Job(cells.grid_whole_cells, write_parquet),

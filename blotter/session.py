@@ -29,6 +29,14 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), *parts, uuid.uuid4().hex)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the shared checkpoint folder (lineage cut)."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when it has at most ``max_rows`` rows.
 
@@ -38,10 +46,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     shuffled join, so a table that grows with the data never lands in memory
     on every executor.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    saved = df.checkpoint(eager=True)
+    saved = checkpointed(df)
     if saved.count() <= max_rows:
         return F.broadcast(saved)
     return saved

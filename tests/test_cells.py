@@ -17,6 +17,7 @@ CASES = [
     ("cell_sex_map_corrected", cells.cell_sex_map_corrected, cells_sql.CELL_SEX_MAP_CORRECTED_SQL),
     ("cell_age_profile", cells.cell_age_profile, cells_sql.CELL_AGE_PROFILE_SQL),
     ("cell_race_profile", cells.cell_race_profile, cells_sql.CELL_RACE_PROFILE_SQL),
+    ("cell_yearly_counts", cells.cell_yearly_counts, cells_sql.CELL_YEARLY_COUNTS_SQL),
     ("dominant_age_band", cells.dominant_age_band, cells_sql.DOMINANT_AGE_BAND_SQL),
     ("dominant_race", cells.dominant_race, cells_sql.DOMINANT_RACE_SQL),
     ("cell_profile_summary", cells.cell_profile_summary, cells_sql.CELL_PROFILE_SUMMARY_SQL),
