@@ -135,7 +135,9 @@ def _cells_holding(lat, lng, counts):
     return out
 
 
-def test_point_weights_and_report_match_brute_force(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_point_weights_and_report_match_brute_force(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     counts = _cell_counts(sf001)
     want_w = []
     per_route = {}
