@@ -100,6 +100,42 @@ def dominant_category(profile: DataFrame, category: str, codes: Mapping[str, int
     return picked.select("cell_id", "_top.*")
 
 
+def cell_breakdown(indexed: DataFrame, age: str = "VIC_AGE_GROUP", race: str = "VIC_RACE",
+                   sex: str = "VIC_SEX") -> DataFrame:
+    """Counts per (cell, coded age band or NULL, coded race or NULL): all rows, ``M`` rows, ``F`` rows.
+
+    Every per-cell profile is a sum over this table, which has at most
+    cells x 6 x 7 rows whatever the input size, so several profiles can be
+    derived from one scan and one (map-side combined) shuffle.
+    """
+    keyed = indexed.select(
+        "cell_id",
+        F.when(F.col(age).isin(list(presets.AGE_CODES)), F.col(age)).alias(age),
+        F.when(F.col(race).isin(list(presets.RACE_CODES)), F.col(race)).alias(race),
+        F.col(sex),
+    )
+    return keyed.groupBy("cell_id", age, race).agg(
+        F.count(F.lit(1)).alias("total_count"),
+        F.count(F.when(F.col(sex) == "M", 1)).alias("male"),
+        F.count(F.when(F.col(sex) == "F", 1)).alias("female"),
+    )
+
+
+def profiles_from_breakdown(breakdown: DataFrame, spec: GridSpec) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sex map, age profile and race profile, each summed from :func:`cell_breakdown`."""
+    sums = breakdown.groupBy("cell_id").agg(*[F.sum(c).cast("bigint").alias(c)
+                                              for c in ("total_count", "male", "female")])
+    sex_map = attach_cell_bounds(sums.withColumn("class_code", sex_ratio_class()), spec)
+
+    def category(col: str, codes: Mapping[str, int]) -> DataFrame:
+        counts = (breakdown.where(F.col(col).isNotNull()).groupBy("cell_id", col)
+                  .agg(F.sum("total_count").cast("bigint").alias("n")))
+        cls = F.when(F.col("n") > 1, category_code(col, codes)).otherwise(F.lit(presets.FALLBACK_CLASS))
+        return counts.withColumn("class_code", cls.cast("int"))
+
+    return sex_map, category("VIC_AGE_GROUP", presets.AGE_CODES), category("VIC_RACE", presets.RACE_CODES)
+
+
 def cell_profile_summary(sex_map: DataFrame, age: DataFrame, race: DataFrame,
                          spec: GridSpec | None = None) -> DataFrame:
     """One row per occupied cell: sex counts and class, dominant age and race.

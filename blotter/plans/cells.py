@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from blotter import presets
 from blotter.operators import cleaning, grid, layers, profiles, spatial
+from blotter.session import checkpointed
 from blotter.sources.tables import read_complaints, table_path
 
 
@@ -84,18 +85,16 @@ def dominant_race(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cell_profile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per occupied cell: sex counts and class with the dominant age band and race.
 
-    The indexed complaints feed three aggregates; Spark reuses the shared
-    scan and cleaning exchanges inside the one plan.
+    The three profiles are sums over one small per-(cell, age, race) breakdown
+    (at most cells x 42 rows), saved once to the shared checkpoint folder, so
+    the complaints are scanned, cleaned and shuffled once rather than once per
+    profile.
     """
-    indexed = index_complaints_to_cells(spark, tables_dir)
     spec = grid.preset_grid()
-    sex = profiles.cell_sex_map(indexed, spec)
-    age = profiles.dominant_category(
-        profiles.cell_category_profile(indexed, "VIC_AGE_GROUP", presets.AGE_CODES),
-        "VIC_AGE_GROUP", presets.AGE_CODES)
-    race = profiles.dominant_category(
-        profiles.cell_category_profile(indexed, "VIC_RACE", presets.RACE_CODES),
-        "VIC_RACE", presets.RACE_CODES)
+    breakdown = checkpointed(profiles.cell_breakdown(index_complaints_to_cells(spark, tables_dir)))
+    sex, age_profile, race_profile = profiles.profiles_from_breakdown(breakdown, spec)
+    age = profiles.dominant_category(age_profile, "VIC_AGE_GROUP", presets.AGE_CODES)
+    race = profiles.dominant_category(race_profile, "VIC_RACE", presets.RACE_CODES)
     return profiles.cell_profile_summary(sex, age, race, spec)
 
 
