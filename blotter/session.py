@@ -30,18 +30,23 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and saved under the shared checkpoint folder (lineage cut)."""
+    """``df`` computed once, written under the shared checkpoint folder and read back.
+
+    This cuts the lineage like ``DataFrame.checkpoint`` but computes the data
+    once: a reliable RDD checkpoint runs the plan a second time to save it
+    unless the data was cached first. The folder is new for every call.
+    """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
+    path = scratch_path(spark, "tables")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when it has at most ``max_rows`` rows.
 
-    The table is checkpointed to the shared folder first, so counting it and
-    joining it do not compute it twice and the join reads a lineage-free copy.
+    The table is saved to the shared folder first, so counting it and joining
+    it do not compute it twice and the join reads a lineage-free copy.
     Above the bound the plain DataFrame is returned and Spark picks a
     shuffled join, so a table that grows with the data never lands in memory
     on every executor.

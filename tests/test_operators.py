@@ -178,3 +178,13 @@ def test_request_validation_and_request_struct(spark):
 def test_sql_over_views(spark):
     a = spark.createDataFrame([(1,), (2,)], "x int")
     assert sql_over_views(spark, {"numbers_view": a}, "SELECT sum(x) AS s FROM numbers_view").first().s == 3
+
+
+def test_date_validity_matches_the_formatter(spark):
+    # Calendar edge cases: leap years, month and day ranges, year 0000 and 9999.
+    texts = ["01/01/0000", "02/29/1900", "02/29/2000", "02/29/2024", "02/29/2023", "13/01/2020",
+             "00/10/2020", "12/00/2020", "04/31/2020", "12/31/9999", "01/01/0001", "12/31/2019"]
+    df = spark.createDataFrame([(t,) for t in texts], "d string")
+    got = df.select(parse_date("d").cast("string").alias("a"),
+                    F.try_to_date("d", "MM/dd/yyyy").cast("string").alias("b")).collect()
+    assert [r.a for r in got] == [r.b for r in got]
