@@ -1,9 +1,8 @@
 """Data-quality reports on the raw complaint table.
 
-Each report is a small aggregate. The combined audit computes all seventeen
-in a single pass: every row emits one tagged key per report it contributes
-to, and one grouped aggregation (combined on the map side) counts them, so
-the raw table is scanned once instead of once per report.
+Each report is a small aggregate combined on the map side. The combined
+audit unions them into one long table; every report reads only the columns
+it needs from the columnar input, and the scalar reports share one pass.
 """
 
 from __future__ import annotations
@@ -86,18 +85,6 @@ def range_outliers(df: DataFrame, lat: str = "Latitude", lon: str = "Longitude",
     )
 
 
-def _tag(report: str, column_name: str | None, value: Column | None, label: Column | None = None,
-         when: Column | None = None) -> Column:
-    """One tagged key of the combined audit, or NULL when the row does not contribute."""
-    key = F.struct(
-        F.lit(report).alias("report"),
-        F.lit(column_name).cast("string").alias("column_name"),
-        (value if value is not None else F.lit(None)).cast("string").alias("value"),
-        (label if label is not None else F.lit(None)).cast("string").alias("label"),
-    )
-    return key if when is None else F.when(when, key)
-
-
 def audit_complaints(raw: DataFrame) -> DataFrame:
     """The seventeen reports as one long table ``(report, column_name, value, n)``.
 
@@ -106,37 +93,36 @@ def audit_complaints(raw: DataFrame) -> DataFrame:
     (n NULL), ``null_count`` and ``value_count`` (suspect columns) and
     ``outlier`` (Latitude, Longitude). Scalar reports always have a row, zero
     included; grouped reports only list qualifying groups.
+
+    The six scalar reports come from one aggregation; each grouped report is
+    its own map-side-combined aggregation that reads only its columns from the
+    columnar input, so the reports together read each column about once.
     """
-    spark = raw.sparkSession
-    invalid = {c: is_invalid_date(c) for c in presets.DATE_COLUMNS}
+    def long(df: DataFrame, report: str, column_name: Column, value: Column, n: Column) -> DataFrame:
+        return df.select(F.lit(report).alias("report"), column_name.cast("string").alias("column_name"),
+                         value.cast("string").alias("value"), n.cast("bigint").alias("n"))
+
+    invalid = long(invalid_dates_by_key(raw), "invalid_date", F.col("date_column"), F.col("CMPLNT_NUM"), F.col("n"))
     any_invalid = F.lit(False)
     for c in presets.DATE_COLUMNS:
-        any_invalid = any_invalid | invalid[c]
-    scalar_keys = [("invalid_date_total", None, any_invalid)]
-    scalar_keys += [("null_count", c, F.col(c).isNull()) for c in presets.SUSPECT_COLUMNS]
-    scalar_keys += [("outlier", "Latitude", ~F.col("Latitude").between(*presets.CLEAN_LAT_RANGE)),
-                    ("outlier", "Longitude", ~F.col("Longitude").between(*presets.CLEAN_LON_RANGE))]
-    tags: list[Column] = []
-    tags += [_tag("invalid_date", c, F.col("CMPLNT_NUM"), when=invalid[c]) for c in presets.DATE_COLUMNS]
-    tags += [_tag("label_conflict", code, F.col(code), F.col(lab), when=F.col(lab).isNotNull())
-             for code, lab in (("KY_CD", "OFNS_DESC"), ("PD_CD", "PD_DESC"))]
-    tags += [_tag("domain", c, F.col(c)) for c in presets.DOMAIN_COLUMNS]
-    tags += [_tag("value_count", c, F.col(c), when=F.col(c).isNotNull()) for c in presets.SUSPECT_COLUMNS]
-    tags += [_tag(report, c, None, when=cond) for report, c, cond in scalar_keys]
-    keyed = raw.select(F.explode(F.array(*tags)).alias("_k")).where(F.col("_k").isNotNull()).select("_k.*")
-
-    # Stage 1: rows per key and label (labels only set for label_conflict).
-    per_label = keyed.groupBy("report", "column_name", "value", "label").agg(F.count(F.lit(1)).alias("rows"))
-    # Scalar reports get a zero seed so that they have a row when nothing qualifies.
-    seeds = spark.createDataFrame(
-        [(report, c, None, None, 0) for report, c, _ in scalar_keys],
-        "report string, column_name string, value string, label string, rows bigint",
-    )
-    # Stage 2: per key, total rows and number of distinct labels.
-    grouped = per_label.unionByName(seeds).groupBy("report", "column_name", "value").agg(
-        F.sum("rows").alias("rows"), F.count("label").alias("labels"))
-    n = (F.when(F.col("report") == "label_conflict", F.col("labels"))
-         .when(F.col("report") == "domain", F.lit(None))
-         .otherwise(F.col("rows")).cast("bigint"))
-    out = grouped.select("report", "column_name", "value", n.alias("n"))
-    return out.where((F.col("report") != "label_conflict") | (F.col("n") > 1))
+        any_invalid = any_invalid | is_invalid_date(c)
+    scalar_specs = [("invalid_date_total", None, any_invalid)]
+    scalar_specs += [("null_count", c, F.col(c).isNull()) for c in presets.SUSPECT_COLUMNS]
+    scalar_specs += [("outlier", "Latitude", ~F.col("Latitude").between(*presets.CLEAN_LAT_RANGE)),
+                     ("outlier", "Longitude", ~F.col("Longitude").between(*presets.CLEAN_LON_RANGE))]
+    counts = raw.agg(*[F.count(F.when(cond, 1)).alias(f"_s{i}") for i, (_, _, cond) in enumerate(scalar_specs)])
+    scalars = counts.select(F.explode(F.array(*[
+        F.struct(F.lit(report).alias("report"), F.lit(c).cast("string").alias("column_name"),
+                 F.lit(None).cast("string").alias("value"), F.col(f"_s{i}").cast("bigint").alias("n"))
+        for i, (report, c, _) in enumerate(scalar_specs)
+    ])).alias("_r")).select("_r.*")
+    labels = [long(label_conflicts(raw, code, lab), "label_conflict", F.lit(code), F.col(code), F.col("n"))
+              for code, lab in (("KY_CD", "OFNS_DESC"), ("PD_CD", "PD_DESC"))]
+    domains = long(distinct_values(raw, presets.DOMAIN_COLUMNS), "domain", F.col("column_name"), F.col("value"),
+                   F.lit(None))
+    values = long(value_counts(raw, presets.SUSPECT_COLUMNS), "value_count", F.col("column_name"), F.col("value"),
+                  F.col("n"))
+    out = invalid
+    for part in [scalars, *labels, domains, values]:
+        out = out.unionByName(part)
+    return out
