@@ -65,6 +65,3 @@ AREA_FEATURES = T.StructType([
     T.StructField("source_file", _STR),
     T.StructField("feature", _STR),
 ])
-
-# Yearly series as the trend jobs write them.
-SERIES_COUNT = T.LongType()

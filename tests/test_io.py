@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import trends
 from blotter.plans import areas, areas_sql, cells, jobs, reports
-from blotter.sources.csv import scan_csv_typed, scan_result_csv
+from blotter.sources.csv import scan_csv_strings, scan_csv_typed, scan_result_csv
 from conftest import assert_same, duck, rows_of_spark
 
 
@@ -64,6 +64,9 @@ def test_typed_csv_binds_by_name(spark):
     schema = reports.series_schema("extra")
     rows = scan_csv_typed(spark, folder, schema).orderBy("extra").collect()
     assert [(r.year, r.extra, r.n) for r in rows] == [(2020, "x", 5), (2021, "y", None)]
+    text = scan_csv_strings(spark, folder)
+    assert all(f.dataType.simpleString() == "string" for f in text.schema.fields)
+    assert sorted(r.n for r in text.collect()) == ["5", "oops"]
 
 
 def test_grid_geojson_parses_back(spark, sf0001):
