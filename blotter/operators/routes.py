@@ -119,7 +119,7 @@ def point_weights(points: DataFrame, cells: DataFrame, spec: GridSpec,
 
 
 def route_report(directions: DataFrame, cells: DataFrame, spec: GridSpec,
-                 stride: int = presets.ROUTE_SAMPLE_STRIDE) -> DataFrame:
+                 stride: int = presets.ROUTE_SAMPLE_STRIDE, deduplicate: bool = True) -> DataFrame:
     """The scored alternatives of each distinct stored request.
 
     Invalid requests give one row with ``error = 'Missing parameters'`` and
@@ -128,8 +128,11 @@ def route_report(directions: DataFrame, cells: DataFrame, spec: GridSpec,
     the occupied cells holding each sample; 0 when none). A route with a
     malformed step gets NULL samples and score and ``error = 'Malformed
     polyline'``. Requests with NULL or empty routes give no rows.
+    Pass ``deduplicate=False`` when each request id already occurs once
+    (as after a streaming deduplication), to skip the shuffle that removes copies.
     """
-    reqs = distinct_requests(directions).withColumn("error", request_error())
+    reqs = distinct_requests(directions) if deduplicate else directions
+    reqs = reqs.withColumn("error", request_error())
     invalid = reqs.where(F.col("error").isNotNull()).select(
         "request_id", F.lit(None).cast("int").alias("route_idx"), "origin", "destination", "travelMode",
         *[F.lit(None).cast("double").alias(k) for k in ("south", "west", "north", "east")],

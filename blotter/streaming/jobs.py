@@ -107,7 +107,8 @@ def run_route_report_stream(spark: SparkSession, source_dir: str, cells: DataFra
     fresh = stream.dropDuplicates(["request_id"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        scored = routes.route_report(batch, fixed_cells, spec)
+        # Each request id reaches exactly one batch: the state store dropped later copies.
+        scored = routes.route_report(batch, fixed_cells, spec, deduplicate=False)
         scored.write.mode("overwrite").parquet(os.path.join(output_dir, f"batch_id={batch_id}"))
 
     query = (fresh.writeStream.foreachBatch(publish)
