@@ -45,14 +45,18 @@ def line_chunks(text: Column, spacing: int = SPACING) -> Column:
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``chunk`` number of every multi-line chunk that also stands earlier."""
-    chunks = docs.select("doc_id", F.posexplode(line_chunks(F.col("text"))).alias("chunk", "body"))
-    chunks = chunks.where(F.contains("body", F.lit("\n"))).withColumn("hash", F.xxhash64("body"))
+    several = lambda body: F.contains(body, F.lit("\n"))
+    hashes = F.transform(line_chunks(F.col("text")), lambda body: F.when(several(body), F.xxhash64(body)))
+    places = docs.select("doc_id", F.posexplode(hashes).alias("chunk", "hash")).where(F.col("hash").isNotNull())
     place = F.struct("doc_id", "chunk")
-    again = chunks.groupBy("hash").agg(F.min(place).alias("low"), F.max(place).alias("high"))
+    again = places.groupBy("hash").agg(F.min(place).alias("low"), F.max(place).alias("high"))
     again = again.where(F.col("low") != F.col("high")).select("hash")
-    candidates = chunks.join(again, "hash", "left_semi")
-    first = candidates.groupBy("hash", "body").agg(F.min(place).alias("first"))
-    return candidates.join(first, ["hash", "body"]).where(place > F.col("first")).select("doc_id", "chunk")
+    maybe = places.join(again, "hash", "left_semi").groupBy("doc_id").agg(F.collect_set("chunk").alias("maybe"))
+    numbered = F.transform(line_chunks(F.col("text")), lambda body, i: F.struct(i.alias("chunk"), body.alias("body")))
+    wanted = F.filter(numbered, lambda c: F.array_contains("maybe", c["chunk"]))
+    bodies = docs.select("doc_id", "text").join(maybe, "doc_id").select("doc_id", F.inline(wanted))
+    first = bodies.groupBy("body").agg(F.min(place).alias("first"))
+    return bodies.join(first, "body").where(place > F.col("first")).select("doc_id", "chunk")
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:

@@ -47,3 +47,14 @@ def may_contain(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """False for hashes that are surely not in the set."""
     place = hashes >> np.uint64(64 - BITS)
     return (table[place >> np.uint64(3)] >> (7 - (place & np.uint64(7))).astype(np.uint8)) & 1 == 1
+
+
+def rows_in(rows: DataFrame, key: str, table: Broadcast, inside: bool = True) -> DataFrame:
+    """Rows whose ``key`` may be in a table made of ``xxhash64(key)``, or with ``inside=False`` all others."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = may_contain(table.value, np.asarray(batch.column(batch.num_columns - 1)).view(np.uint64))
+            yield batch.select(batch.schema.names[:-1]).filter(pa.array(found == inside))
+
+    return rows.withColumn("_hash", F.xxhash64(key)).mapInArrow(run, rows.schema)

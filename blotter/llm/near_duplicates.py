@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.arrays import PLAIN_WORDS, Words, blocks, gram_hashes, hashes_between, mix, prefix_sums
 from blotter.llm.components import components
-from blotter.llm.members import may_contain, member_table
+from blotter.llm.members import member_table, rows_in
 from blotter.session import checkpointed
 
 SHINGLE = 5
@@ -128,24 +128,10 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(near)
 
 
-def _involved(ids):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(may_contain(ids.value, mix(np.asarray(batch.column("doc_id")).view(np.uint64)))))
-
-    return run
-
-
-def _hashed_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = np.asarray(batch.column(0)).view(np.uint64)
-        yield pa.RecordBatch.from_arrays([pa.array(mix(ids).view(np.int64))], names=["id"])
-
-
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole texts overlap enough. Only texts of paired documents are shuffled."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().mapInArrow(_hashed_ids, "id long")
-    texts = texts.mapInArrow(_involved(member_table(ids, "id")), texts.schema)
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(F.xxhash64("id").alias("id"))
+    texts = rows_in(texts, "doc_id", member_table(ids, "id"))
     side = lambda name: texts.groupBy(F.col("doc_id").alias(name)).agg(F.max("text").alias(f"text_{name}"))
     return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").mapInArrow(_verify, "a long, b long")
 

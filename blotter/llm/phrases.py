@@ -37,24 +37,22 @@ from blotter.llm.arrays import (
     spans_by_row,
     winnow,
 )
-from blotter.llm.members import may_contain, member_table
+from blotter.llm.members import may_contain, member_table, rows_in
+from blotter.session import checkpointed
 
 WINDOW = 13
-MARKED = 7
+MARKED = 5
 #: Stretches of text per automaton.
 SHARD_ROWS = 20_000
 
 
 def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each mark of a block once per document."""
+    """The marks of all texts."""
     for batch in blocks(batches):
         words = Words(batch.column("text"), PLAIN_WORDS)
         grams = gram_hashes(words.hashes(), MARKED)
         at, _, _ = winnow(grams, words.row, MARKED, WINDOW - MARKED + 1)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(grams[at].view(np.int64)), batch.column("doc_id").take(pa.array(words.row[at]))],
-            names=["mark", "doc_id"],
-        )
+        yield pa.RecordBatch.from_arrays([pa.array(grams[at].view(np.int64))], names=["mark"])
 
 
 def _stretches(recurring, with_text: bool):
@@ -82,44 +80,48 @@ def _stretches(recurring, with_text: bool):
     return run
 
 
-def locate(texts: list[bytes], first: list[int], last: list[int]) -> list[list[int | None]]:
+def locate(texts: pa.Array, first: np.ndarray, last: np.ndarray) -> pa.ListArray:
     """For every passage of every text, the first document that has it, if more than one has.
 
     ``first`` and ``last`` are the smallest and largest document that hold each text.
     """
-    numbers: dict[bytes, int] = {}
-    texts_as_numbers = [tuple(numbers.setdefault(w, len(numbers)) for w in text.split()) for text in texts]
-    low: dict[tuple[int, ...], int] = {}
-    high: dict[tuple[int, ...], int] = {}
-    for words, a, b in zip(texts_as_numbers, first, last, strict=True):
-        for i in range(len(words) - WINDOW + 1):
-            passage = words[i : i + WINDOW]
-            low[passage] = min(a, low.get(passage, a))
-            high[passage] = max(b, high.get(passage, b))
+    words = Words(texts, PLAIN_WORDS)
+    hashes = words.hashes()
+    grams = gram_hashes(hashes, WINDOW)
+    starts = np.flatnonzero(words.row[: len(grams)] == words.row[WINDOW - 1 : WINDOW - 1 + len(grams)])
+    owner = words.row[starts]
+    order = np.argsort(grams[starts])
+    passage = grams[starts[order]]
+    groups = np.flatnonzero(np.concatenate(([True], passage[1:] != passage[:-1])))
+    low = np.minimum.reduceat(first[owner[order]], groups)
+    recurs = low < np.maximum.reduceat(last[owner[order]], groups)
+    # Words become numbers for the automaton; 0 stands between texts.
+    _, number = np.unique(hashes, return_inverse=True)
+    stream = np.insert(number + 1, words.first[1:-1], 0)
+    shift = np.arange(len(texts))
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-    firsts: list[int] = []
-    for passage, document in low.items():
-        if document < high[passage]:
-            automaton.add_word(passage, len(firsts))
-            firsts.append(document)
-    found: list[list[int | None]] = [[None] * (len(words) - WINDOW + 1) for words in texts_as_numbers]
-    if firsts:
+    for document, at in zip(low[recurs].tolist(), starts[order[groups[recurs]]], strict=True):
+        automaton.add_word(tuple((number[at : at + WINDOW] + 1).tolist()), document)
+    found = np.full(len(stream), -1)
+    if len(automaton):
         automaton.make_automaton()
-        for places, words in zip(found, texts_as_numbers, strict=True):
-            for end, number in automaton.iter(words):
-                places[end - WINDOW + 1] = firsts[number]
-    return found
+        hits = np.array(list(automaton.iter(tuple(stream.tolist()))), np.int64)
+        found[hits[:, 0] - WINDOW + 1] = hits[:, 1]
+        known = np.zeros(len(stream), bool)
+        known[hits[:, 0] - WINDOW + 1] = True
+    else:
+        known = np.zeros(len(stream), bool)
+    places = starts + shift[owner]
+    offsets = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(texts)))))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found[places], mask=~known[places]))
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One automaton after another over rows sorted by mark; rows of one mark stay together."""
-    names = ["mark", "body", "text", "first", "last"]
-
     def shard(rows: pa.Table) -> pa.RecordBatch:
-        found = locate(*(rows[c].to_pylist() for c in names[2:]))
+        found = locate(rows["text"].combine_chunks(), np.asarray(rows["first"]), np.asarray(rows["last"]))
         return pa.RecordBatch.from_arrays(
-            [rows["mark"].combine_chunks(), rows["body"].combine_chunks(), pa.array(found, pa.list_(pa.int64()))],
-            names=["mark", "body", "firsts"],
+            [rows["mark"].combine_chunks(), rows["body"].combine_chunks(), found], names=["mark", "body", "firsts"]
         )
 
     held: list[pa.RecordBatch] = []
@@ -165,9 +167,8 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_recurring_passages(docs: DataFrame) -> DataFrame:
     """One row per document: ``n_words``, ``n_removed``, and ``kept``, its other words joined by one space."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    marks = texts.mapInArrow(_marks, "mark long, doc_id long").groupBy("mark")
-    marks = marks.agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    recurring = member_table(marks.where(F.col("first") < F.col("last")), "mark")
+    marks = texts.mapInArrow(_marks, "mark long").groupBy("mark").count()
+    recurring = member_table(marks.where("count > 1"), "mark")
     light = "mark long, body long, doc_id long, start int"
     bodies = texts.mapInArrow(_stretches(recurring, True), f"{light}, text binary").groupBy("mark", "body")
     bodies = bodies.agg(F.any_value("text").alias("text"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
@@ -179,7 +180,11 @@ def remove_recurring_passages(docs: DataFrame) -> DataFrame:
         F.transform("firsts", lambda f, i: F.when(f < F.col("doc_id"), F.col("start") + i)), lambda at: at.isNotNull()
     )
     places = places.select("doc_id", earlier.alias("starts")).where(F.size("starts") > 0)
-    places = places.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
-    return texts.join(places, "doc_id", "left").mapInArrow(
+    places = checkpointed(places.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts")))
+    # Only texts that lose words are shuffled to their places.
+    touched = member_table(places.select(F.xxhash64("doc_id").alias("id")), "id")
+    whole = rows_in(texts, "doc_id", touched, inside=False).withColumn("starts", F.lit(None).cast("array<int>"))
+    parted = rows_in(texts, "doc_id", touched).join(places, "doc_id", "left")
+    return parted.unionByName(whole).mapInArrow(
         _remove, "doc_id long, n_words long, n_removed long, kept string"
     )

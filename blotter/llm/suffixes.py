@@ -40,13 +40,13 @@ from blotter.llm.arrays import (
     text_bytes,
     winnow,
 )
-from blotter.llm.members import may_contain, member_table
+from blotter.llm.members import may_contain, member_table, rows_in
 from blotter.session import checkpointed
 
 LENGTH = 400
 MARKED = 200
 #: Text sorted at a time; one mark with more text than that is sorted alone.
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 18
 #: Bytes per letter of the sorted string.
 STRIDE = 8
 
@@ -59,7 +59,7 @@ def dense_ranks(*keys: np.ndarray) -> np.ndarray:
         for key, width in zip(keys[1:], bits[1:], strict=True):
             packed = (packed << np.uint64(width)) | key.astype(np.uint64)
         keys = (packed,)
-    order = np.argsort(keys[0], kind="stable") if len(keys) == 1 else np.lexsort(keys[::-1])
+    order = np.argsort(keys[0]) if len(keys) == 1 else np.lexsort(keys[::-1])
     new = np.zeros(len(order), bool)
     for key in keys:
         new[1:] |= key[order[1:]] != key[order[:-1]]
@@ -114,7 +114,7 @@ def byte_suffix_order(data: np.ndarray, length: int) -> np.ndarray:
     letters = dense_ranks(np.concatenate(strings))
     ranks = suffix_ranks(letters, -(-length // STRIDE) + 1)
     at = np.arange(len(data))
-    return np.argsort(ranks[(at % STRIDE) * (n + 1) + at // STRIDE], kind="stable")
+    return np.argsort(ranks[(at % STRIDE) * (n + 1) + at // STRIDE])
 
 
 def repeated_starts(data: np.ndarray, starts: np.ndarray, length: int = LENGTH) -> np.ndarray:
@@ -255,6 +255,12 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     )
     ranges = copied.unionByName(sorted_out).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("at"))
     ranges = ranges.select("doc_id", F.col("at.low").alias("low"), F.col("at.high").alias("high"))
-    return texts.join(ranges, "doc_id", "left").mapInArrow(
+    ranges = checkpointed(ranges)
+    # Only texts that lose bytes are shuffled to their ranges.
+    touched = member_table(ranges.select(F.xxhash64("doc_id").alias("id")), "id")
+    none = F.lit(None).cast("array<long>")
+    whole = rows_in(texts, "doc_id", touched, inside=False).withColumns({"low": none, "high": none})
+    parted = rows_in(texts, "doc_id", touched).join(ranges, "doc_id", "left")
+    return parted.unionByName(whole).mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
