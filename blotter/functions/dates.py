@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from blotter.presets import DATE_FORMAT
 
 # Exactly two-digit month and day and a four-digit year, nothing around them.
-_STRICT_MDY = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+# ``\z`` is the very end; ``$`` would also match before a final line break.
+_STRICT_MDY = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -1,4 +1,4 @@
-"""Encoded-polyline decoding as native Spark expressions (no Python UDF).
+"""Encoded-polyline checks and decoding.
 
 The public polyline format stores each coordinate delta, in units of 1e-5
 degrees, as a zig-zag signed integer split into 5-bit groups (lowest group
@@ -7,14 +7,15 @@ group but the last. In character terms: a value is a run of characters from
 ``_`` to ``~`` (continuation) ended by one from ``?`` to ``^``. Values
 alternate latitude and longitude; positions are running sums from (0, 0).
 
-Validity is checked with native regular expressions, and single values can
-be decoded with native string functions. Whole paths need running sums,
-which Spark has no scan primitive for, so :func:`explode_points` decodes
-batches of texts with array arithmetic inside the tasks.
+Validity is checked with native string functions that take one pass over the
+text. Whole paths need running sums, which Spark has no scan primitive for, so
+:func:`explode_points` decodes batches of texts with array arithmetic inside
+the tasks and hands the points on in pieces of bounded size.
 """
 
 from __future__ import annotations
 
+import re
 import sys
 
 import numpy as np
@@ -28,76 +29,35 @@ from pyspark.sql import types as T
 # not the library itself on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# One encoded value: continuation characters, then a terminating character.
-VALUE_PATTERN = "[_-~]*[?-^]"
-# A whole well-formed text: only encoded values, nothing left over.
-WHOLE_PATTERN = "^(?:[_-~]*[?-^])*$"
-# A value of more than 60 bits (twelve continuation characters) cannot be a
-# coordinate delta and would overflow a 64-bit sum; such text is malformed.
-OVERLONG_PATTERN = "[_-~]{12}"
+# Characters that continue a value; every other character of the format ends one.
+_CONTINUATION = "".join(chr(c) for c in range(ord("_"), ord("~") + 1))
 # Units per degree.
 PRECISION = 100000.0
-
-# Every encoding character, in code order, and the base-32 digit of its 5-bit
-# group: characters 63..94 and 95..126 carry the groups 0..31 alike.
-_ENCODING_CHARS = "".join(chr(c) for c in range(63, 127))
-_BASE32_DIGITS = "0123456789abcdefghijklmnopqrstuv" * 2
-
-
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def _value_of(token: Column) -> Column:
-    """Unsigned value of one encoded run.
-
-    Each character becomes the base-32 digit of its 5-bit group; the groups
-    come lowest first, so the reversed digit string is the value in base 32.
-    ``translate``, ``reverse`` and ``conv`` are native string functions, so
-    no per-character lambda is evaluated.
-    """
-    digits = F.reverse(F.translate(token, _ENCODING_CHARS, _BASE32_DIGITS))
-    return F.conv(digits, 32, 10).cast("bigint")
-
-
-def _unzigzag(v: Column) -> Column:
-    half = F.call_function("shiftright", v, F.lit(1))
-    return F.when(v.bitwiseAND(1) == 1, -half - 1).otherwise(half)
-
-
-def polyline_tokens(text: str | Column) -> Column:
-    """The encoded runs of a polyline text, one per value."""
-    return F.regexp_extract_all(_col(text), F.lit(VALUE_PATTERN), F.lit(0))
-
-
-def polyline_values(text: str | Column) -> Column:
-    """Signed deltas of an encoded polyline, in file order.
-
-    Works on a column name or on any column expression, lambda variables
-    included. NULL for NULL text; malformed text still yields the values of
-    its well-formed runs, so test :func:`polyline_malformed` first.
-    """
-    return F.transform(F.transform(polyline_tokens(text), _value_of), _unzigzag)
+# Characters decoded together, and points per output batch.
+CHUNK_CHARS, CHUNK_POINTS = 1 << 20, 1 << 17
+# Texts with a run of so many continuation characters are decoded with Python
+# integers: their values may not fit the sums of 64 bits that all others use.
+_LONG_RUN = re.compile("[_-~]{9}")
 
 
 def polyline_malformed(text: str | Column) -> Column:
     """True when the text has a character outside ``?``..``~``, ends inside a
-    value, holds an odd number of values, or a value too long to be a
-    coordinate. NULL and empty text are not malformed (they have no points)."""
-    t = _col(text)
-    bad = ~t.rlike(WHOLE_PATTERN) | t.rlike(OVERLONG_PATTERN) | (F.size(polyline_tokens(t)) % 2 == 1)
+    value, or holds an odd number of values. NULL and empty text are not
+    malformed (they have no points)."""
+    t = F.col(text) if isinstance(text, str) else text
+    n_values = F.length(F.translate(t, _CONTINUATION, ""))
+    bad = t.rlike("[^?-~]") | t.rlike(r"[_-~]\z") | (n_values % 2 == 1)
     return F.coalesce(bad, F.lit(False))
 
 
-def _decode_texts(texts: list[str], stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _decode_texts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Decode a batch of well-formed, non-empty polyline texts at once.
 
     All texts are laid end to end in one byte array and decoded with array
     operations: terminators split the values, each value sums its 5-bit
     groups, the zig-zag sign is undone, and the running sums are taken over
     the whole batch and then re-based at each text's first point. Returns
-    ``(text_index, point_idx, lat, lng)`` for the points whose index is a
-    multiple of ``stride``.
+    ``(text_index, point_idx, lat, lng)``.
     """
     lengths = np.fromiter((len(t) for t in texts), dtype=np.int64, count=len(texts))
     b = np.frombuffer("".join(texts).encode("ascii"), dtype=np.uint8).astype(np.int64) - 63
@@ -118,8 +78,42 @@ def _decode_texts(texts: list[str], stride: int) -> tuple[np.ndarray, np.ndarray
     for deltas in (values[0::2], values[1::2]):
         run = np.concatenate(([0], np.cumsum(deltas)))
         sums.append((run[1:] - run[first_point[text_of_point]]).astype(np.float64) / PRECISION)
-    keep = point_idx % stride == 0 if stride > 1 else slice(None)
-    return text_of_point[keep], point_idx[keep], sums[0][keep], sums[1][keep]
+    return text_of_point, point_idx, *sums
+
+
+def _decode_long_values(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Like :func:`_decode_texts` for one text whose values may have any length."""
+    sums, values, value, shift = [0, 0], [], 0, 0
+    for c in text.encode("ascii"):
+        value |= (c - 63 & 31) << shift
+        shift += 5
+        if c < 95:
+            side = len(values) % 2
+            sums[side] += ~(value >> 1) if value & 1 else value >> 1
+            values.append(sums[side] / PRECISION)
+            value = shift = 0
+    n = len(values) // 2
+    return np.zeros(n, np.int64), np.arange(n), np.array(values[0::2], float), np.array(values[1::2], float)
+
+
+def _decode_chunks(texts: list[str]):
+    """Decoded pieces of a batch of texts: the rows they came from and their points."""
+    held: list[int] = []
+    size = 0
+    for row, text in enumerate(texts):
+        if _LONG_RUN.search(text):
+            _, *points = _decode_long_values(text)
+            yield np.full(len(points[0]), row), *points
+            continue
+        held.append(row)
+        size += len(text)
+        if size >= CHUNK_CHARS:
+            of, *points = _decode_texts([texts[i] for i in held])
+            yield np.array(held)[of], *points
+            held, size = [], 0
+    if held:
+        of, *points = _decode_texts([texts[i] for i in held])
+        yield np.array(held)[of], *points
 
 
 def explode_points(df: DataFrame, text: str = "points", stride: int = 1) -> DataFrame:
@@ -144,11 +138,15 @@ def explode_points(df: DataFrame, text: str = "points", stride: int = 1) -> Data
         for pdf in batches:
             if pdf.empty:
                 continue
-            rows, idx, lat, lng = _decode_texts(pdf[text].tolist(), stride)
-            out = pdf[names].iloc[rows].reset_index(drop=True)
-            out["point_idx"] = idx.astype(np.int32)
-            out["lat"] = lat
-            out["lng"] = lng
-            yield out
+            for piece in _decode_chunks(pdf[text].tolist()):
+                keep = piece[1] % stride == 0
+                rows, idx, lat, lng = (x[keep] for x in piece)
+                for at in range(0, len(rows), CHUNK_POINTS):
+                    part = slice(at, at + CHUNK_POINTS)
+                    out = pdf[names].iloc[rows[part]].reset_index(drop=True)
+                    out["point_idx"] = idx[part].astype(np.int32)
+                    out["lat"] = lat[part]
+                    out["lng"] = lng[part]
+                    yield out
 
     return good.mapInPandas(decode, out_schema)

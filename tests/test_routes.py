@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.functions.polyline import explode_points, polyline_malformed, polyline_values
+from blotter.functions.polyline import explode_points, polyline_malformed
 from blotter.operators import routes as route_ops
 from blotter.plans import cells_sql, routes, routes_sql
 from conftest import assert_same, duck, rows_of_spark
@@ -59,9 +59,7 @@ def plain_steps(tables_dir):
 
 def test_standard_example(spark):
     df = spark.createDataFrame([("_p~iF~ps|U_ulLnnqC_mqNvxq`@",)], "points string")
-    got = df.select(polyline_values("points").alias("v"), polyline_malformed("points").alias("bad")).first()
-    assert got.v == [3850000, -12020000, 220000, -75000, 255200, -550300]
-    assert not got.bad
+    assert not df.select(polyline_malformed("points")).first()[0]
     pts = explode_points(df, "points").orderBy("point_idx").collect()
     assert [(p.lat, p.lng) for p in pts] == [(38.5, -120.2), (40.7, -120.95), (43.252, -126.453)]
 
@@ -74,6 +72,18 @@ def test_malformed_texts(spark):
     assert got == [decode_plain(t) is None for t in texts]
 
 
+def test_long_and_odd_texts_decode_like_the_plain_decoder(spark):
+    # Made-up polylines: a very long step, zero-padded values, a value over 64 bits, a trailing line break.
+    texts = ["_p~iF~ps|U" + "AB" * 50_000, "____________??", "~" * 14 + "F?AB", "??\n", "_p~iF~ps|U"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, points string")
+    got = {i: [] for i in range(len(texts))}
+    for r in explode_points(df, "points").orderBy("id", "point_idx").toLocalIterator():
+        got[r.id].append((r.lat, r.lng))
+    assert len(got[0]) == 50_001
+    for i, text in enumerate(texts):
+        assert got[i] == (decode_plain(text) or []), i
+
+
 def test_route_flattening_matches_sql(spark, sf001):
     con = duck(sf001)
     assert assert_same(routes.validate_requests(spark, sf001), con, routes_sql.VALIDATE_REQUESTS_SQL) > 0
