@@ -68,12 +68,29 @@ def slice_series(series: DataFrame, category: str, value: str) -> DataFrame:
     return series.where(F.col(category) == F.lit(value)).select("year", "n")
 
 
+def _distinct_names(names: Sequence[str]) -> list[str]:
+    """The names with a number added where an earlier one is the same but for its case."""
+    taken: set[str] = set()
+    out = []
+    for name in names:
+        free, n = name, 1
+        while free.lower() in taken:
+            n += 1
+            free = f"{name} ({n})"
+        taken.add(free.lower())
+        out.append(free)
+    return out
+
+
 def pivot_series(series: DataFrame, category: str, values: Sequence[str] | None = None) -> DataFrame:
     """Year x category matrix of counts; NULL years drop and gaps are 0.
 
     Passing ``values`` fixes the columns (and skips the pass that finds them).
     Repeated (year, category) pairs are summed. Only the value columns are
-    zero-filled, so no NULL year can turn into year 0.
+    zero-filled, so no NULL year can turn into year 0. Columns stand in the
+    order of their labels; a label that repeats an earlier column's name, but
+    for its case, gets a number: ``ARSON``, ``arson (2)``. NULL labels have no
+    column, yet their years keep a row.
     """
     kept = series.where(F.col("year").isNotNull())
     if values is None:
@@ -81,11 +98,13 @@ def pivot_series(series: DataFrame, category: str, values: Sequence[str] | None
         # save it once instead of recomputing it from the raw table.
         kept = checkpointed(kept)
     grouped = kept.groupBy("year")
-    pivoted = (grouped.pivot(category, list(values)) if values is not None else grouped.pivot(category))
+    if values is None:
+        values = [r[0] for r in kept.select(category).where(F.col(category).isNotNull()).distinct().sort(category).collect()]
+    pivoted = grouped.pivot(category, list(values))
     wide = pivoted.agg(F.sum("n"))
     # Labels may differ only in case, which Spark's name resolution would find
     # ambiguous; address the pivoted columns by position instead.
-    names = wide.columns
+    names = _distinct_names(wide.columns)
     wide = wide.toDF(*[f"_c{i}" for i in range(len(names))])
     values_out = [F.coalesce(F.col(f"_c{i}"), F.lit(0)).cast("bigint").alias(names[i]) for i in range(1, len(names))]
     return wide.select(F.col("_c0").alias("year"), *values_out)

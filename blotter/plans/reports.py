@@ -110,9 +110,8 @@ def offense_series_slice(spark: SparkSession, tables_dir: str,
 
 
 def yearly_offense_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Year x offense label matrix, gaps 0; NULL years and NULL labels are not shown."""
-    series = _offense_series(spark, tables_dir).where(F.col("OFNS_DESC").isNotNull())
-    return trends.pivot_series(series, "OFNS_DESC")
+    """Year x offense label matrix, gaps 0; NULL years have no row and NULL labels no column."""
+    return trends.pivot_series(_offense_series(spark, tables_dir), "OFNS_DESC")
 
 
 def yearly_sex_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

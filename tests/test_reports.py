@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import pytest
+
+from blotter.functions.dates import is_valid_date
+from blotter.operators import trends
 from pyspark.sql import functions as F
 
 from blotter.plans import reports, reports_sql
@@ -59,3 +62,22 @@ def test_offense_matrix_conserves_counts(spark, sf001):
     series = reports.yearly_by_offense(spark, sf001).where("year IS NOT NULL AND OFNS_DESC IS NOT NULL")
     assert total == series.agg(F.sum("n")).first()[0]
     assert positional.where("year IS NULL").count() == 0
+
+
+def test_offense_matrix_survives_parquet(spark, sf001, tmp_path):
+    matrix = reports.yearly_offense_matrix(spark, sf001)
+    matrix.write.parquet(str(tmp_path / "matrix"))
+    back = spark.read.parquet(str(tmp_path / "matrix"))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, matrix.collect()))
+
+
+def test_matrix_columns_differ_without_regard_to_case(spark):
+    series = spark.createDataFrame([(2019, "ARSON", 2), (2019, "arson", 3), (2020, None, 1), (2019, "Year", 4)], "year int, label string, n long")
+    matrix = trends.pivot_series(series, "label")
+    assert matrix.columns == ["year", "ARSON", "Year (2)", "arson (2)"]
+    assert sorted(map(tuple, matrix.collect())) == [(2019, 2, 4, 3), (2020, 0, 0, 0)]
+
+
+def test_a_date_with_a_line_break_is_invalid(spark):
+    df = spark.createDataFrame([("01/02/2020\n",), ("01/02/2020",)], "d string")
+    assert [r[0] for r in df.select(is_valid_date("d")).collect()] == [False, True]
