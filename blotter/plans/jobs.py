@@ -67,6 +67,7 @@ def write_layer(df: DataFrame, path: str, mode: str) -> None:
 class Job:
     build: Builder
     write: Writer
+    mode: str = "errorifexists"
 
 
 JOBS: dict[str, Job] = {
@@ -79,7 +80,7 @@ JOBS: dict[str, Job] = {
     "suspect_value_counts": Job(reports.suspect_value_counts, write_partitioned("column_name")),
     "coordinate_outliers": Job(reports.coordinate_outliers, write_outliers),
     "audit_complaints": Job(reports.audit_complaints, write_partitioned("report", "column_name")),
-    "yearly_by_offense": Job(reports.yearly_by_offense, write_csv),
+    "yearly_by_offense": Job(reports.yearly_by_offense, write_csv, mode="overwrite"),
     "yearly_by_victim_age": Job(reports.yearly_by_victim_age, write_csv),
     "yearly_by_victim_race": Job(reports.yearly_by_victim_race, write_csv),
     "yearly_by_victim_sex": Job(reports.yearly_by_victim_sex, write_csv),
@@ -110,9 +111,9 @@ JOBS: dict[str, Job] = {
 }
 
 
-def run_job(spark: SparkSession, name: str, tables_dir: str, out_dir: str, mode: str = "errorifexists") -> str:
-    """Build job ``name`` over ``tables_dir`` and write it to ``out_dir/name``."""
+def run_job(spark: SparkSession, name: str, tables_dir: str, out_dir: str, mode: str | None = None) -> str:
+    """Build job ``name`` over ``tables_dir`` and write it to ``out_dir/name``, in the job's own write mode unless one is given."""
     job = JOBS[name]
     path = os.path.join(out_dir, name)
-    job.write(job.build(spark, tables_dir), path, mode)
+    job.write(job.build(spark, tables_dir), path, mode or job.mode)
     return path

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Text comes back as it was written: outer spaces, quotes and line breaks included.
+_EXACT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Header CSV. With a schema, columns are read as text and cast by name.
 
@@ -21,13 +25,13 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType | None =
     """
     if schema is None:
         return spark.read.csv(path, header=True, inferSchema=True)
-    raw = spark.read.csv(path, header=True)
+    raw = spark.read.options(**_EXACT, multiLine=True).csv(path)
     return raw.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def scan_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     """Header CSV with every column as text."""
-    return spark.read.csv(path, header=True)
+    return spark.read.options(**_EXACT, multiLine=True).csv(path)
 
 
 def scan_result_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -38,7 +42,7 @@ def scan_result_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     Repeated headers are detected before casting, so they cannot turn into
     rows of NULLs.
     """
-    raw = spark.read.csv(path, header=True)
+    raw = spark.read.options(**_EXACT, multiLine=True).csv(path)
     names = [f.name for f in schema.fields]
     is_header = F.lit(True)
     for n in names:
@@ -49,4 +53,4 @@ def scan_result_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 def sink_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
     """Write a CSV folder of part files (fails if it exists unless ``mode`` says otherwise)."""
-    df.write.mode(mode).csv(path, header=header)
+    df.write.mode(mode).options(**_EXACT | {"header": header}).csv(path)

@@ -8,6 +8,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from blotter.plans.jobs import run_job
+from blotter.sources.csv import sink_csv
 from blotter.operators import trends
 from blotter.plans import areas, areas_sql, cells, jobs, reports
 from blotter.sources.csv import scan_csv_strings, scan_csv_typed, scan_result_csv
@@ -102,3 +104,17 @@ def test_yearly_matrix_fills_gaps_with_zero(spark):
         "year int, VIC_SEX string, n bigint")
     rows = {r.year: (r.F, r.M) for r in trends.pivot_series(series, "VIC_SEX", ["F", "M"]).collect()}
     assert rows == {2020: (3, 1), 2021: (2, 0), 2022: (0, 0)}
+
+
+def test_csv_keeps_labels_exactly(spark, tmp_path):
+    # Made-up labels with what CSV readers tend to change.
+    labels = [" outer spaces ", 'a "quoted" word', "two\nlines", "comma, inside", "back\\slash", None]
+    df = spark.createDataFrame([(2019, label, 1) for label in labels], "year int, label string, n long")
+    sink_csv(df, str(tmp_path / "series"))
+    back = scan_result_csv(spark, str(tmp_path / "series"), df.schema)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+
+
+def test_offense_series_job_replaces_its_output(spark, sf0001, tmp_path):
+    for _ in range(2):
+        run_job(spark, "yearly_by_offense", sf0001, str(tmp_path))
