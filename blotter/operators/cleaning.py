@@ -19,6 +19,8 @@ from blotter.session import broadcast_if_small
 
 # Largest per-code label table that is broadcast; beyond it the join shuffles.
 MAX_BROADCAST_CODES = 1_000_000
+# Largest table of repeated keys that is broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def project_complaints(df: DataFrame, columns: Iterable[str] = presets.CLEAN_COLUMNS) -> DataFrame:
@@ -32,15 +34,17 @@ def keep_unique_keys(df: DataFrame, key: str = "CMPLNT_NUM") -> DataFrame:
     Every copy of a repeated key drops, exact copies included; this is not
     ``dropDuplicates``. Keys are counted with a partial aggregation over the
     key column alone, so a key held by a third of all rows is combined on the
-    map side, and the rows are then semi-joined against the singleton keys.
+    map side. The repeated keys are few; they are saved once, and while they
+    fit a broadcast no row is shuffled to drop them.
     """
-    singles = (
+    repeated = (
         df.select(key).where(F.col(key).isNotNull())
         .groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
-        .where(F.col("_copies") == 1)
+        .where(F.col("_copies") > 1)
         .select(key)
     )
-    return df.join(singles, on=key, how="left_semi")
+    repeated = broadcast_if_small(repeated, MAX_BROADCAST_KEYS)
+    return df.where(F.col(key).isNotNull()).join(repeated, on=key, how="left_anti")
 
 
 def filter_valid_date(df: DataFrame, col: str = "CMPLNT_FR_DT") -> DataFrame:
