@@ -30,13 +30,12 @@ def read_area_features(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, struct, max_files: int | None = None) -> DataFrame:
-    """A table folder's files for ``name`` read as a stream.
+    """The files of table ``name`` read as a stream.
 
-    File stream sources watch a folder, so the folder is watched and only
-    files named like the table are taken: ``complaints.parquet`` itself or
-    further files ``complaints*.parquet`` dropped next to it.
+    The table may be one file, a folder of part files, or several of either
+    whose names start with the table's; files that arrive later are read too.
     """
-    reader = spark.readStream.schema(struct).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(struct)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir)
+    return reader.parquet(os.path.join(tables_dir, f"{name}*.parquet"))

@@ -86,3 +86,12 @@ def test_route_stream_scores_each_request_once(spark, odd):
     want = routes.route_report(spark.read.schema(schema.DIRECTIONS).parquet(directions), cells, grid.preset_grid())
     got = jobs.read_route_report(spark, out).select(*want.columns)
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001):
+    src, run = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-run-")
+    table = spark.read.schema(schema.COMPLAINTS).parquet(os.path.join(sf0001, "complaints.parquet"))
+    table.repartition(3).write.parquet(os.path.join(src, "complaints.parquet"))
+    jobs.run_yearly_by_offense_stream(spark, src, os.path.join(run, "ckpt"), os.path.join(run, "out"))
+    want = trends.yearly_by_offense(table)
+    assert rows_of_spark(spark.read.parquet(os.path.join(run, "out")).select(*want.columns)) == rows_of_spark(want)
