@@ -113,7 +113,8 @@ def fit_languages(labelled: DataFrame, per_language: int = 1000) -> LanguageMode
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
     share = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = known.join(sizes, "lang").where(share * F.col("_n") < per_language).select("lang", "text")
+    # One row per language, as the model itself has; texts stay where they are.
+    sample = known.join(F.broadcast(sizes), "lang").where(share * F.col("_n") < per_language).select("lang", "text")
     parts = sample.repartition(8).mapInArrow(_count, "lang string, counts array<long>").toArrow()
     totals: dict[str, np.ndarray] = {}
     for lang, counts in zip(parts["lang"].to_pylist(), parts["counts"], strict=True):

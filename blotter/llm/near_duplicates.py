@@ -136,21 +136,26 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").mapInArrow(_verify, "a long, b long")
 
 
-def candidate_pairs(signatures: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` with a common band whose signatures agree well enough, and that agreement."""
+def band_pairs(signatures: DataFrame, neighbours: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of different ``class_id`` with a common band whose signatures agree well enough, and that agreement.
+
+    Each document meets the first of its band and ``neighbours`` others.
+    """
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.slice("registers", i * ROWS + 1, F.lit(ROWS)))
     )
-    rows = signatures.select("doc_id", F.explode(bands).alias("band"))
-    shared = rows.groupBy("band").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    rows = rows.join(shared, "band")
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BLOCK_ROWS))
-    order = Window.partitionBy("band", part).orderBy(F.xxhash64("doc_id", "band"), "doc_id")
-    others = F.array("first", *[F.lag("doc_id", i).over(order) for i in range(1, NEIGHBOURS + 1)])
-    pairs = rows.select("doc_id", others.alias("others")).select("doc_id", F.explode("others").alias("other"))
-    pairs = pairs.where("doc_id <> other").select(
-        F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")
-    )
+    own = F.struct("doc_id", "class_id")
+    rows = signatures.select("doc_id", "class_id", F.explode(bands).alias("band"))
+    shared = rows.groupBy("band").agg(F.min(own).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    rows, others = rows.join(shared, "band"), ["first"]
+    if neighbours:
+        part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BLOCK_ROWS))
+        order = Window.partitionBy("band", part).orderBy(F.xxhash64("doc_id", "band"), "doc_id")
+        others += [F.lag(own, i).over(order) for i in range(1, neighbours + 1)]
+    rows = rows.select("doc_id", "class_id", F.array(*others).alias("others"))
+    apart = F.filter("others", lambda other: other["class_id"] != F.col("class_id"))
+    pairs = rows.select("doc_id", F.explode(F.transform(apart, lambda other: other["doc_id"])).alias("other"))
+    pairs = pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
     side = lambda name: signatures.select(F.col("doc_id").alias(name), F.col("registers").alias(f"registers_{name}"))
     pairs = pairs.distinct().join(side("a"), "a").join(side("b"), "b")
     same = F.filter(F.zip_with("registers_a", "registers_b", lambda x, y: x == y), lambda equal: equal)
@@ -169,16 +174,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     text = ["text_hash", "signature_hash"]
     firsts = signatures.groupBy(text).agg(F.min("doc_id").alias("doc_id"), F.any_value("registers").alias("registers"))
     firsts = checkpointed(firsts)
-    pairs = checkpointed(candidate_pairs(firsts.select("doc_id", "registers")))
-    # The closest earlier document of each settles most classes; the rest is verified only between classes.
-    closest = pairs.groupBy("b").agg(F.max_by("a", F.struct("agree", -F.col("a"))).alias("a"))
+    # The closest first document of a band settles most classes; all other pairs are verified only between classes.
+    pairs = band_pairs(firsts.withColumn("class_id", F.col("doc_id")), 0)
+    closest = checkpointed(pairs.groupBy("b").agg(F.max_by("a", F.struct("agree", -F.col("a"))).alias("a")))
     links = checkpointed(verified(closest, texts))
-    found = checkpointed(components(links))
-    side = lambda name: found.select(F.col("id").alias(name), F.col("component").alias(f"class_{name}"))
-    open_pairs = pairs.join(closest, ["a", "b"], "left_anti").join(side("a"), "a", "left").join(side("b"), "b", "left")
-    open_pairs = checkpointed(
-        open_pairs.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
-    )
+    found = components(links)
+    classed = firsts.join(found, F.col("doc_id") == F.col("id"), "left")
+    classed = checkpointed(classed.select("doc_id", "registers", F.coalesce("component", "doc_id").alias("class_id")))
+    open_pairs = checkpointed(band_pairs(classed, NEIGHBOURS).select("a", "b").join(closest, ["a", "b"], "left_anti"))
     if not open_pairs.isEmpty():
         found = components(links.unionByName(verified(open_pairs, texts)))
     members = signatures.select("doc_id", *text).join(firsts.select(*text, F.col("doc_id").alias("first")), text)

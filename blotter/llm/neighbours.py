@@ -22,17 +22,19 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.session import checkpointed
+
 
 @dataclass(frozen=True)
 class Probing:
-    """Hash tables and how many buckets of each a query visits.
+    """Hash tables, their cell width in units of the typical vector length, and how many buckets of each a query visits.
 
     The defaults find at least nine of ten true neighbours even where vectors are
     spread evenly over the unit sphere in 64 dimensions, the hardest case.
@@ -174,8 +176,26 @@ def nearest_neighbours(
     """The ``k`` nearest rows of ``vectors`` found for every row of ``queries``.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the Euclidean
-    distance in double precision. See ``Probing`` for what bounds the search.
+    distance in double precision. See ``Probing`` for what bounds the search. Queries
+    whose buckets hold fewer than ``k`` others are compared with every row.
     """
+    squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    scale = vectors.where(usable(vector)).agg(F.sqrt(F.avg(squares))).first()[0] or 1.0
+    scaled = replace(setup, width=setup.width * scale)
+    found = checkpointed(_search(vectors, queries, k, scaled, id, vector))
+    done = found.where(F.col("rank") == k).select(F.col("query_id").alias(id))
+    rest = checkpointed(queries.where(usable(vector)).select(id, vector).join(done, id, "left_anti"))
+    if rest.isEmpty():
+        return found
+    # One cell that holds everything.
+    whole = replace(setup, tables=1, projections=1, width=1e9 * scale, probes=1)
+    return found.join(done.withColumnRenamed(id, "query_id"), "query_id", "left_semi").unionByName(
+        _search(vectors, rest, k, whole, id, vector)
+    )
+
+
+def _search(vectors: DataFrame, queries: DataFrame, k: int, setup: Probing, id: str, vector: str) -> DataFrame:
+    """The nearest rows in the buckets that ``setup`` lets each query visit."""
     schema = f"size int, hash_table int, buckets array<long>, id long, vector {vectors.schema[vector].dataType.simpleString()}"
     pick = [F.col(id).cast("long").alias("id"), F.col(vector).alias("vector")]
     rows, asked = vectors.where(usable(vector)).select(pick), queries.where(usable(vector)).select(pick)

@@ -221,7 +221,8 @@ def labels(nodes: list[Node]) -> list[bool] | None:
 def fit_pages(pages: DataFrame, sample: int = 500) -> PageModel:
     """Count the potentials on at most ``sample`` pages that mark their content, chosen by a hash of their id."""
     marked = pages.where(F.lower("html").rlike("<(article|main)[ >]"))
-    chosen = marked.orderBy(F.xxhash64("page_id"), "page_id").select("html").limit(sample).collect()
+    ids = marked.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(sample)
+    chosen = marked.join(F.broadcast(ids), "page_id", "left_semi").select("html").limit(sample).collect()
     seen: dict[bool, Counter[str]] = {False: Counter(), True: Counter()}
     pairs: Counter[tuple[bool, bool]] = Counter()
     for (html,) in chosen:

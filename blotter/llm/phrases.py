@@ -43,7 +43,7 @@ from blotter.session import checkpointed
 WINDOW = 13
 MARKED = 5
 #: Stretches of text per automaton.
-SHARD_ROWS = 20_000
+SHARD_ROWS = 5_000
 
 
 def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,11 +139,13 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without the words of the passages that start at ``starts``."""
+    """Texts without the words of the passages that ``starts`` and ``bits`` name."""
     for batch in blocks(batches):
         words = Words(batch.column("text"), PLAIN_WORDS)
         starts, row = spans_by_row(batch.column("starts"))
-        starts = starts + words.first[row]
+        bits, _ = spans_by_row(batch.column("bits"))
+        place, ahead = np.nonzero(bits[:, None] >> np.arange(WINDOW - MARKED + 1) & 1)
+        starts = starts[place] + words.first[row[place]] + ahead
         kept = np.flatnonzero(~cover(starts, starts + WINDOW, len(words.start)))
         rows = words.row[kept]
         # One space after each word but the last of its text.
@@ -176,14 +178,16 @@ def remove_recurring_passages(docs: DataFrame) -> DataFrame:
     firsts = shards.mapInArrow(_search, "mark long, body long, firsts array<long>")
     firsts = firsts.where(F.exists("firsts", lambda f: f.isNotNull()))
     places = texts.mapInArrow(_stretches(recurring, False), light).join(firsts, ["mark", "body"])
-    earlier = F.filter(
-        F.transform("firsts", lambda f, i: F.when(f < F.col("doc_id"), F.col("start") + i)), lambda at: at.isNotNull()
-    )
-    places = places.select("doc_id", earlier.alias("starts")).where(F.size("starts") > 0)
-    places = checkpointed(places.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts")))
+    # Bit i: the passage that starts i words on stands in an earlier document.
+    bits = F.transform("firsts", lambda f, i: F.when(f < F.col("doc_id"), F.pow(F.lit(2.0), i)).otherwise(0.0))
+    earlier = F.aggregate(bits, F.lit(0.0), lambda total, bit: total + bit).cast("int")
+    places = places.select("doc_id", "start", earlier.alias("bits")).where("bits > 0").groupBy("doc_id")
+    places = places.agg(F.collect_list(F.struct("start", "bits")).alias("at"))
+    places = checkpointed(places.select("doc_id", F.col("at.start").alias("starts"), F.col("at.bits").alias("bits")))
     # Only texts that lose words are shuffled to their places.
     touched = member_table(places.select(F.xxhash64("doc_id").alias("id")), "id")
-    whole = rows_in(texts, "doc_id", touched, inside=False).withColumn("starts", F.lit(None).cast("array<int>"))
+    none = F.lit(None).cast("array<int>")
+    whole = rows_in(texts, "doc_id", touched, inside=False).withColumns({"starts": none, "bits": none})
     parted = rows_in(texts, "doc_id", touched).join(places, "doc_id", "left")
     return parted.unionByName(whole).mapInArrow(
         _remove, "doc_id long, n_words long, n_removed long, kept string"
