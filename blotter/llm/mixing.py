@@ -20,10 +20,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.columns import split_words
+from blotter.session import checkpointed
 
 SPACES = r"[\x20\x09-\x0D]"
 ROWS_PER_RANGE = 50_000
@@ -65,27 +66,27 @@ def mix_sources(
     weights: Sequence[float] = (5, 2, 1),
     share: float = 1.5,
     max_epochs: float = 2.0,
-    quality: Column | None = None,
+    quality: DataFrame | None = None,
     seed: int = 17,
     rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
-    """Every document with ``size``, ``source_size``, ``target`` and ``taken`` (words the mix takes).
+    """Every document, without its text, with ``size``, ``source_size``, ``target`` and ``taken`` (words the mix takes).
 
     ``taken`` counts repeats: a document in two complete epochs has twice its
-    size. ``quality`` is a positive weight per document; higher ones are more
-    likely to be in the fractional epoch. Columns of ``docs`` stay, except those
-    that carry the names of the new ones.
+    size. ``quality`` has a positive ``weight`` for each ``doc_id``; documents with higher
+    ones are more likely to be in the fractional epoch. Columns of ``docs`` stay, except those
+    that carry the names of the new ones. Texts are read once and never shuffled.
     """
-    added = {"size", "source_size", "target", "taken"}
+    added = {"text", "size", "source_size", "target", "taken"}
     keep = [F.col(c) for c in docs.columns if c.lower() not in added]
-    weight = F.lit(1.0) if quality is None else F.when(quality > 0, quality.cast("double")).otherwise(1.0)
+    rows = docs.select(*keep, F.size(split_words(F.col("text"), SPACES)).cast("long").alias("size"))
+    weight = F.lit(1.0)
+    if quality is not None:
+        rows = rows.join(quality.select(F.col("doc_id").alias("_id"), F.col("weight").alias("_w")), F.col("doc_id") == F.col("_id"), "left")
+        weight = F.when(F.col("_w") > 0, F.col("_w").cast("double")).otherwise(1.0)
     # A number strictly between 0 and 1 that belongs to the document.
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    rows = docs.select(
-        *keep,
-        F.size(split_words(F.col("text"), SPACES)).cast("long").alias("size"),
-        (-F.log(F.coalesce(uniform, F.lit(0.5))) / weight).alias("_key"),
-    )
+    rows = checkpointed(rows.select(*keep, "size", (-F.log(uniform) / weight).alias("_key")))
     totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_rows"))
     targets = source_targets(totals, weights, share, max_epochs).join(
         totals.select(F.col("source").alias("_source"), "_rows"), F.col("source").eqNullSafe(F.col("_source"))
@@ -123,6 +124,4 @@ def mix_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     weight = F.coalesce(
         *[F.when(F.col("quality") == label, F.lit(w)) for label, w in QUALITY_WEIGHTS.items()], F.lit(1.0)
     )
-    marks = labels.groupBy(F.col("doc_id").alias("_labelled")).agg(F.max(weight).alias("_quality"))
-    rows = docs.join(marks, docs["doc_id"] == marks["_labelled"], "left").drop("_labelled")
-    return mix_sources(rows, quality=F.col("_quality")).drop("_quality")
+    return mix_sources(docs, quality=labels.groupBy("doc_id").agg(F.max(weight).alias("weight")))

@@ -43,7 +43,9 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents of the mix, with ``taken``: how many of its words to use, repeats counted."""
-    return mixing.mix_documents(docs, read(spark, tables_dir, "labels")).where("taken > 0")
+    mixed = mixing.mix_documents(docs.select("doc_id", "text", "source"), read(spark, tables_dir, "labels"))
+    taken = mixed.where("taken > 0").groupBy("doc_id").agg(F.max("taken").alias("taken"))
+    return docs.join(taken, "doc_id").select(*docs.columns, "taken")
 
 
 STAGES = [
