@@ -2,8 +2,10 @@
 
     python -m blotter list
     python -m blotter run JOB TABLES_DIR OUT_DIR [--mode overwrite]
+    python -m blotter import COMPLAINTS_CSV TABLES_DIR
     python -m blotter stream {yearly_by_offense,cell_sex_map,route_report} TABLES_DIR CHECKPOINT_DIR OUT_DIR
 
+``import`` turns a raw complaint export into the table that the jobs read.
 Use ``spark-submit`` to run on a cluster; the session takes its settings
 (master, memory, ``spark.checkpoint.dir``) from there.
 """
@@ -15,6 +17,8 @@ import argparse
 from pyspark.sql import SparkSession
 
 from blotter.plans.jobs import JOBS, run_job
+from blotter.sources.csv import import_complaints
+from blotter.sources.tables import table_path
 from blotter.streaming import jobs as stream_jobs
 
 
@@ -27,6 +31,9 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("tables_dir")
     run.add_argument("out_dir")
     run.add_argument("--mode", default="errorifexists")
+    load = sub.add_parser("import")
+    load.add_argument("complaints_csv")
+    load.add_argument("tables_dir")
     stream = sub.add_parser("stream")
     stream.add_argument("job", choices=["yearly_by_offense", "cell_sex_map", "route_report"])
     stream.add_argument("tables_dir")
@@ -38,8 +45,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return
-    spark = SparkSession.builder.appName(f"blotter-{args.job}").getOrCreate()
-    if args.command == "run":
+    spark = SparkSession.builder.appName(f"blotter-{getattr(args, 'job', args.command)}").getOrCreate()
+    if args.command == "import":
+        import_complaints(spark, args.complaints_csv).write.parquet(table_path(args.tables_dir, "complaints"))
+    elif args.command == "run":
         print(run_job(spark, args.job, args.tables_dir, args.out_dir, args.mode))
     elif args.job == "yearly_by_offense":
         stream_jobs.run_yearly_by_offense_stream(spark, args.tables_dir, args.checkpoint_dir, args.out_dir,

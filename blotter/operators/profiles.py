@@ -149,3 +149,8 @@ def cell_profile_summary(sex_map: DataFrame, age: DataFrame, race: DataFrame,
     if spec is not None:
         a, r = per_cell(a, spec), per_cell(r, spec)
     return s.join(a, "cell_id", "left").join(r, "cell_id", "left")
+
+
+def precinct_cells(indexed: DataFrame) -> DataFrame:
+    """``ADDR_PCT_CD, cell_id, n``: how many indexed complaints each precinct has in each cell."""
+    return indexed.groupBy("ADDR_PCT_CD", "cell_id").agg(F.count(F.lit(1)).alias("n"))

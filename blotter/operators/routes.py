@@ -10,7 +10,7 @@ grid size, so it is the only side ever broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter import presets
@@ -175,3 +175,18 @@ def route_report(directions: DataFrame, cells: DataFrame, spec: GridSpec,
         F.when(F.col("_bad"), F.lit(presets.MALFORMED_POLYLINE)).alias("error"),
     )
     return good.unionByName(invalid)
+
+
+def rank_routes(report: DataFrame) -> DataFrame:
+    """The routes of a route report, ranked within their request by score per sampled point.
+
+    Rank 1 is the least dangerous; equal routes go by ``route_idx``. A route
+    without samples or score can't be compared and has no rank.
+    """
+    routes = report.where(F.col("route_idx").isNotNull()).select(
+        "request_id", "route_idx", "samples", "score",
+        F.try_divide(F.col("score"), F.col("samples")).cast("double").alias("score_per_sample"),
+    )
+    order = Window.partitionBy("request_id").orderBy(F.col("score_per_sample").asc_nulls_last(), "route_idx")
+    rank = F.when(F.col("score_per_sample").isNotNull(), F.row_number().over(order))
+    return routes.withColumn("danger_rank", rank)

@@ -60,6 +60,11 @@ def cell_yearly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.cell_yearly_counts(index_complaints_to_cells(spark, tables_dir))
 
 
+def precinct_cell_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per precinct (NULL included), the preset cells its clean complaints fall in, with their number."""
+    return profiles.precinct_cells(index_complaints_to_cells(spark, tables_dir))
+
+
 def cell_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (cell, victim age band) present: count and class code."""
     return profiles.cell_category_profile(index_complaints_to_cells(spark, tables_dir),

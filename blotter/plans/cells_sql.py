@@ -319,3 +319,6 @@ SELECT cell_id,
                       THEN try_strptime(RPT_DT, '%m/%d/%Y') END) AS INTEGER) AS year,
        count(*) AS n
 FROM indexed GROUP BY ALL"""
+
+PRECINCT_CELL_OVERLAP_SQL = f"""WITH {INDEXED_CTE}
+SELECT ADDR_PCT_CD, cell_id, count(*) AS n FROM indexed GROUP BY ALL"""

@@ -96,6 +96,7 @@ JOBS: dict[str, Job] = {
     "cell_sex_map_corrected": Job(cells.cell_sex_map_corrected, write_sorted_by_cell),
     "cell_age_profile": Job(cells.cell_age_profile, write_parquet),
     "cell_yearly_counts": Job(cells.cell_yearly_counts, write_parquet),
+    "precinct_cell_overlap": Job(cells.precinct_cell_overlap, write_parquet),
     "cell_race_profile": Job(cells.cell_race_profile, write_parquet),
     "cell_profile_summary": Job(cells.cell_profile_summary, write_sorted_by_cell),
     "grid_whole_cells": Job(cells.grid_whole_cells, write_parquet),
@@ -108,6 +109,7 @@ JOBS: dict[str, Job] = {
     "join_within_grid": Job(cells.join_within_grid, write_parquet),
     "scan_area_features": Job(areas.scan_area_features, write_parquet),
     "route_report": Job(routes.route_report, write_parquet),
+    "route_danger_ranking": Job(routes.route_danger_ranking, write_parquet),
 }
 
 

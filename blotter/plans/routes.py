@@ -51,3 +51,8 @@ def route_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every alternative of each valid stored request with bounds, samples and score."""
     return routes.route_report(_directions(spark, tables_dir), cells.cell_sex_map(spark, tables_dir),
                                grid.preset_grid())
+
+
+def route_danger_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's routes ordered by danger per sampled point, so that long and short ones compare fairly."""
+    return routes.rank_routes(route_report(spark, tables_dir))

@@ -11,22 +11,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter.schema import COMPLAINTS
 
 # Text comes back as it was written: outer spaces, quotes and line breaks included.
 _EXACT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+# Stands for a quoted empty text while a file is read: Spark otherwise takes it for NULL, like a missing value.
+_EMPTY = "\uE000empty\uE000"
+
+
 def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Header CSV. With a schema, columns are read as text and cast by name.
 
     CSV schemas bind by position, so a file with extra or reordered columns
     would shift types; reading text and casting by header name avoids that.
-    Values that do not cast become NULL. Without a schema, types are inferred.
+    Values that do not cast become NULL. A missing value is NULL, a quoted empty
+    one is an empty text. Without a schema, types are inferred.
     """
     if schema is None:
         return spark.read.csv(path, header=True, inferSchema=True)
-    raw = spark.read.options(**_EXACT, multiLine=True).csv(path)
-    return raw.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    raw = spark.read.options(**_EXACT, multiLine=True, emptyValue=_EMPTY).csv(path)
+    value = lambda name: F.when(F.col(f"`{name}`") == _EMPTY, "").otherwise(F.col(f"`{name}`"))
+    return raw.select(*[value(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def import_complaints(spark: SparkSession, path: str) -> DataFrame:
+    """A raw complaint export (CSV with a header) as the typed complaint table that all jobs start from.
+
+    Columns are found by name, in any order; others are dropped. Since texts may hold
+    line breaks, a file is read by one task: large exports should come in several files.
+    """
+    return scan_csv_typed(spark, path, COMPLAINTS)
 
 
 def scan_csv_strings(spark: SparkSession, path: str) -> DataFrame:

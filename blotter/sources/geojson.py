@@ -12,7 +12,7 @@ can, and map tools read it line by line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,6 +52,20 @@ def parse_features(df: DataFrame, feature: str = "feature") -> DataFrame:
     )
 
 
+def scan_feature_collections(spark: SparkSession, path: str) -> DataFrame:
+    """One row per feature of every GeoJSON FeatureCollection file below ``path``.
+
+    ``source_file`` is the file's name, or its folder's where files lie in folders named
+    ``source_file=NAME``; ``feature_idx`` is the feature's place in the file. The other columns
+    are those of :func:`parse_features`.
+    """
+    files = spark.read.text(path, wholetext=True)
+    source = F.col("source_file").cast("string") if "source_file" in files.columns else F.col("_metadata.file_name")
+    listed = F.from_json("value", "features array<string>")["features"]
+    features = files.select(source.alias("source_file"), F.posexplode(listed).alias("feature_idx", "feature"))
+    return parse_features(features)
+
+
 def sink_features(features: DataFrame, path: str, feature: str = "feature", mode: str = "errorifexists") -> None:
     """Write a column of Feature JSON texts as newline-delimited GeoJSON files."""
     features.select(F.col(feature).alias("value")).write.mode(mode).text(path)

@@ -18,6 +18,7 @@ CASES = [
     ("cell_age_profile", cells.cell_age_profile, cells_sql.CELL_AGE_PROFILE_SQL),
     ("cell_race_profile", cells.cell_race_profile, cells_sql.CELL_RACE_PROFILE_SQL),
     ("cell_yearly_counts", cells.cell_yearly_counts, cells_sql.CELL_YEARLY_COUNTS_SQL),
+    ("precinct_cell_overlap", cells.precinct_cell_overlap, cells_sql.PRECINCT_CELL_OVERLAP_SQL),
     ("dominant_age_band", cells.dominant_age_band, cells_sql.DOMINANT_AGE_BAND_SQL),
     ("dominant_race", cells.dominant_race, cells_sql.DOMINANT_RACE_SQL),
     ("cell_profile_summary", cells.cell_profile_summary, cells_sql.CELL_PROFILE_SUMMARY_SQL),
@@ -36,6 +37,6 @@ def test_matches_reference_sql(spark, sf001, name, job, sql):
     assert assert_same(job(spark, sf001), duck(sf001), sql) > 0
 
 
-@pytest.mark.parametrize("name,job,sql", CASES[:8], ids=[c[0] for c in CASES[:8]])
+@pytest.mark.parametrize("name,job,sql", CASES[:11], ids=[c[0] for c in CASES[:11]])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name, job, sql):
     assert_same(job(spark, odd), duck(odd), sql)

@@ -7,12 +7,15 @@ import os
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter.plans.jobs import run_job
-from blotter.sources.csv import sink_csv
 from blotter.operators import trends
 from blotter.plans import areas, areas_sql, cells, jobs, reports
-from blotter.sources.csv import scan_csv_strings, scan_csv_typed, scan_result_csv
+from blotter.schema import COMPLAINTS
+from blotter.sources.csv import import_complaints, scan_csv_strings, scan_csv_typed, scan_result_csv, sink_csv
+from blotter.sources.geojson import scan_feature_collections
+from blotter.sources.tables import read_area_features, table_path
 from conftest import assert_same, duck, rows_of_spark
 
 
@@ -118,3 +121,27 @@ def test_csv_keeps_labels_exactly(spark, tmp_path):
 def test_offense_series_job_replaces_its_output(spark, sf0001, tmp_path):
     for _ in range(2):
         run_job(spark, "yearly_by_offense", sf0001, str(tmp_path))
+
+
+def test_complaint_export_keeps_every_text(spark, tmp_path):
+    texts = ["", None, "(null)", " a ", 'say "x", y', "back\\slash", "\\", '\\"', "two\nlines", "two\r\nlines", "a\rb", "é漢", "#x", ","]
+    rows = [tuple(t if f.dataType == T.StringType() else None if i % 2 else i if f.dataType == T.IntegerType() else i / 7
+                  for f in COMPLAINTS) for i, t in enumerate(texts)]
+    want = spark.createDataFrame(rows, COMPLAINTS)
+    path = str(tmp_path / "export")
+    sink_csv(want.select(F.lit("x").alias("note"), *reversed(want.columns)), path)
+    got = import_complaints(spark, path)
+    assert got.schema.simpleString() == COMPLAINTS.simpleString()
+    assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_feature_collection_files_give_the_same_features(spark, sf0001, tmp_path):
+    raw = read_area_features(spark, table_path(sf0001, "area_features")).orderBy("feature_id").collect()
+    (tmp_path / "areas.geojson").write_text(
+        '{"type": "FeatureCollection", "features": [' + ",\n".join(r.feature for r in raw) + "]}")
+    (tmp_path / "none.geojson").write_text('{"type": "FeatureCollection", "features": []}')
+    got = scan_feature_collections(spark, str(tmp_path)).orderBy("feature_idx").collect()
+    want = areas.scan_area_features(spark, sf0001).orderBy("feature_id").collect()
+    assert [(r.source_file, r.feature_idx) for r in got] == [("areas.geojson", i) for i in range(len(raw))]
+    assert ([(r.geometry_type, r.polygons, r.properties) for r in got]
+            == [(r.geometry_type, r.polygons, r.properties) for r in want])

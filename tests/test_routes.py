@@ -182,3 +182,12 @@ def test_point_weights_and_report_match_brute_force(spark, request, which):
         row = report[(rid, None)]
         assert row.error == "Missing parameters" and row.score is None
     assert len(report) == len([k for k in report if k[1] is not None]) + len(invalid)
+
+
+def test_routes_rank_by_score_per_sample(spark):
+    report = spark.createDataFrame(
+        [(1, 0, 10, 50), (1, 1, 2, 40), (1, 2, 4, 20), (1, 3, 0, 0), (1, 4, None, None), (2, 0, 1, 0), (3, None, None, None)],
+        "request_id long, route_idx int, samples long, score long")
+    got = {(r.request_id, r.route_idx): (r.score_per_sample, r.danger_rank) for r in route_ops.rank_routes(report).collect()}
+    assert got == {(1, 0): (5.0, 1), (1, 2): (5.0, 2), (1, 1): (20.0, 3), (1, 3): (None, None), (1, 4): (None, None),
+                   (2, 0): (0.0, 1)}
