@@ -10,10 +10,12 @@ level is reached. Each point falls on a random register of the signature, which
 earliest point. Two signatures agree in a register with a probability equal to the overlap. Runs
 stop emitting once their next point would be too late for every register.
 
-Registers are joined to bands. Documents with a common band are compared with the first
-document of the band and with a few neighbours in an order that differs by band, never
-all with all. A pair is verified on the whole texts if its signatures agree well
-enough and its documents are not yet in one class.
+Registers are joined to bands, and documents with a common band may be near duplicates. A
+pair is verified on the whole texts if its signatures agree well enough. Comparing all
+with all would take the square of a group's size, so classes grow in three steps: each
+document is compared with the first of its bands, then with a few neighbours in an order that
+differs by band, and at last with all documents that share a band and are still in another class.
+By then a large group is one class, so few pairs are left and no link between classes is missed.
 
 Defined results: a text without words is a class of its own; a text of fewer than ``SHINGLE`` words
 is one run; documents with the same words are one text with several copies; rows that
@@ -39,6 +41,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 4
 #: Neighbours within a band that a document is compared with, and rows of a band ordered together.
 NEIGHBOURS, BLOCK_ROWS = 3, 20_000
+#: Documents of a band that are compared at a time with as many others.
+TILE_ROWS = 500
 #: Pairs whose signatures agree in fewer registers are five standard errors below ``SIMILARITY``.
 AGREEMENT = SIMILARITY - 5 * (SIMILARITY * (1 - SIMILARITY) / (BANDS * ROWS)) ** 0.5
 
@@ -136,16 +140,88 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").mapInArrow(_verify, "a long, b long")
 
 
+def band_rows(signatures: DataFrame) -> DataFrame:
+    """``doc_id``, ``class_id``, ``number`` and ``band`` for every band of every signature."""
+    bands = F.transform(
+        F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.slice("registers", i * ROWS + 1, F.lit(ROWS)))
+    )
+    return signatures.select("doc_id", "class_id", F.posexplode(bands).alias("number", "band"))
+
+
+def _near_in_tile(rows: pa.Table) -> pa.Table:
+    """Near duplicates of different classes between the outer and the inner documents of one tile."""
+    rows = rows.combine_chunks()
+    doc, owner, number = (np.asarray(rows[c]) for c in ("doc_id", "class_id", "number"))
+    outer, largest = (np.asarray(rows[c]) for c in ("outer", "largest"))
+    registers = np.asarray(rows["registers"].combine_chunks().flatten()).reshape(-1, BANDS * ROWS)
+    inner = np.flatnonzero(~outer)
+    pairs = []
+    for i in np.flatnonzero(outer):
+        equal = registers[inner] == registers[i]
+        # Two documents outside the largest class meet twice, and any pair in each of its common bands.
+        once = (largest[inner] | (doc[inner] < doc[i])) & (owner[inner] != owner[i])
+        once &= equal.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == number[i]
+        others = inner[once & (equal.mean(axis=1) >= AGREEMENT)]
+        pairs.append(np.stack([np.full(len(others), i), others]))
+    a, b = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
+    used, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    bag = [bags(Words(part.column("text"), PLAIN_WORDS)) for part in blocks(rows.select(["text"]).take(used).to_batches())]
+    near = np.zeros(len(a), bool)
+    if bag:
+        starts = np.concatenate([[0], np.cumsum([len(np.unique(row)) for row, _, _ in bag])])
+        row = np.concatenate([row + start for (row, _, _), start in zip(bag, starts, strict=False)])
+        kinds, element = np.unique(np.concatenate([x for _, x, _ in bag]), return_inverse=True)
+        weight = np.concatenate([x for _, _, x in bag])
+        first = np.searchsorted(row, np.arange(len(used) + 1))
+        total = np.add.reduceat(weight, first[:-1])
+        own = np.zeros(len(kinds), np.int64)
+        left, right = place[: len(a)], place[len(a) :]
+        for i in np.unique(left):
+            mine = slice(first[i], first[i + 1])
+            own[element[mine]] = weight[mine]
+            for pair in np.flatnonzero(left == i):
+                other = slice(first[right[pair]], first[right[pair] + 1])
+                shared = np.minimum(own[element[other]], weight[other]).sum()
+                near[pair] = shared >= SIMILARITY * (total[i] + total[right[pair]] - shared)
+            own[element[mine]] = 0
+    ends = doc[a[near]], doc[b[near]]
+    return pa.table({"a": np.minimum(*ends), "b": np.maximum(*ends)})
+
+
+def links_between_classes(signatures: DataFrame, texts: DataFrame) -> DataFrame:
+    """All near duplicates ``a`` < ``b`` of different ``class_id`` whose first common band has over ``NEIGHBOURS`` + 1 documents.
+
+    The documents outside the largest class of a band are compared with all of the band. Both
+    are dealt to tiles of about ``TILE_ROWS`` each, so a frequent band is the work of many tasks.
+    Smaller bands have no pair that ``band_pairs`` leaves out.
+    """
+    rows = band_rows(signatures)
+    sizes = rows.groupBy("band", "class_id").agg(F.count(F.lit(1)).alias("n")).groupBy("band")
+    sizes = sizes.agg(F.sum("n").alias("all"), F.max(F.struct("n", "class_id")).alias("top"))
+    sizes = sizes.where((F.col("all") > F.col("top.n")) & (F.col("all") > NEIGHBOURS + 1))
+    largest = F.col("class_id") == F.col("top.class_id")
+    inner_tiles, outer_tiles = F.ceil(F.col("all") / TILE_ROWS), F.ceil((F.col("all") - F.col("top.n")) / TILE_ROWS)
+    upto = lambda n: F.sequence(F.lit(0).cast("long"), n - 1)
+    own = lambda n: F.pmod(F.xxhash64("doc_id"), n)
+    tile = lambda x, y, outer: F.struct(x.alias("x"), y.alias("y"), F.lit(outer).alias("outer"))
+    inner = F.transform(upto(outer_tiles), lambda y: tile(own(inner_tiles), y, False))
+    outer = F.transform(upto(inner_tiles), lambda x: tile(x, own(outer_tiles), True))
+    tiles = F.when(largest, inner).otherwise(F.concat(inner, outer))
+    rows = rows.join(sizes, "band").select("doc_id", "class_id", "number", "band", largest.alias("largest"), F.inline(tiles))
+    rows = checkpointed(rows)
+    texts = rows_in(texts, "doc_id", member_table(rows.select(F.xxhash64("doc_id").alias("id")), "id"))
+    texts = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
+    rows = rows.join(signatures.select("doc_id", "registers").join(texts, "doc_id"), "doc_id")
+    return rows.groupBy("band", "x", "y").applyInArrow(_near_in_tile, "a long, b long")
+
+
 def band_pairs(signatures: DataFrame, neighbours: int) -> DataFrame:
     """Pairs ``a`` < ``b`` of different ``class_id`` with a common band whose signatures agree well enough, and that agreement.
 
     Each document meets the first of its band and ``neighbours`` others.
     """
-    bands = F.transform(
-        F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.slice("registers", i * ROWS + 1, F.lit(ROWS)))
-    )
     own = F.struct("doc_id", "class_id")
-    rows = signatures.select("doc_id", "class_id", F.explode(bands).alias("band"))
+    rows = band_rows(signatures)
     shared = rows.groupBy("band").agg(F.min(own).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     rows, others = rows.join(shared, "band"), ["first"]
     if neighbours:
@@ -162,6 +238,13 @@ def band_pairs(signatures: DataFrame, neighbours: int) -> DataFrame:
     return pairs.select("a", "b", (F.size(same) / (BANDS * ROWS)).alias("agree")).where(F.col("agree") >= AGREEMENT)
 
 
+def classed(firsts: DataFrame, links: DataFrame) -> DataFrame:
+    """``firsts`` with ``class_id``, the smallest document that ``links`` connect each with."""
+    found = components(links)
+    rows = firsts.drop("class_id").join(found, F.col("doc_id") == F.col("id"), "left")
+    return checkpointed(rows.withColumn("class_id", F.coalesce("component", "doc_id")).drop("id", "component"))
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest ``doc_id`` of its class, for every document."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -174,17 +257,17 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     text = ["text_hash", "signature_hash"]
     firsts = signatures.groupBy(text).agg(F.min("doc_id").alias("doc_id"), F.any_value("registers").alias("registers"))
     firsts = checkpointed(firsts)
-    # The closest first document of a band settles most classes; all other pairs are verified only between classes.
+    # The closest first document of a band settles most classes.
     pairs = band_pairs(firsts.withColumn("class_id", F.col("doc_id")), 0)
-    closest = checkpointed(pairs.groupBy("b").agg(F.max_by("a", F.struct("agree", -F.col("a"))).alias("a")))
-    links = checkpointed(verified(closest, texts))
-    found = components(links)
-    classed = firsts.join(found, F.col("doc_id") == F.col("id"), "left")
-    classed = checkpointed(classed.select("doc_id", "registers", F.coalesce("component", "doc_id").alias("class_id")))
-    open_pairs = checkpointed(band_pairs(classed, NEIGHBOURS).select("a", "b").join(closest, ["a", "b"], "left_anti"))
-    if not open_pairs.isEmpty():
-        found = components(links.unionByName(verified(open_pairs, texts)))
-    members = signatures.select("doc_id", *text).join(firsts.select(*text, F.col("doc_id").alias("first")), text)
-    members = members.join(found, F.col("first") == F.col("id"), "left")
-    members = members.groupBy("doc_id").agg(F.min(F.coalesce("component", "first")).alias("class_id"))
+    tried = checkpointed(pairs.groupBy("b").agg(F.max_by("a", F.struct("agree", -F.col("a"))).alias("a")).select("a", "b"))
+    links = checkpointed(verified(tried, texts))
+    firsts = classed(firsts, links)
+    pairs = checkpointed(band_pairs(firsts, NEIGHBOURS).select("a", "b").join(tried, ["a", "b"], "left_anti"))
+    for more in (lambda: verified(pairs, texts), lambda: links_between_classes(firsts, texts)):
+        found = checkpointed(more())
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            firsts = classed(firsts, links)
+    members = signatures.select("doc_id", *text).join(firsts.select(*text, "class_id"), text)
+    members = members.groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
     return texts.select("doc_id").join(members, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))

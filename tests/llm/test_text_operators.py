@@ -88,6 +88,30 @@ def test_near_duplicates(docs, empty, texts):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_near_duplicates_between_classes_of_a_frequent_band(spark, monkeypatch):
+    """Versions of one text with different edits: some pairs are near duplicates, others just miss."""
+    monkeypatch.setattr(near_duplicates, "TILE_ROWS", 7)
+    rng = random.Random(5)
+    texts = []
+    for _ in range(40):
+        words = [f"w{i}" for i in range(200)]
+        for at in rng.sample(range(200), rng.randrange(1, 7)):
+            words[at] = f"x{rng.random()}"
+        texts.append(" ".join(words))
+    bags = [Counter(tuple(t.split()[j : j + 5]) for j in range(196)) for t in texts]
+    pairs = [(a, b) for b in range(40) for a in range(b)]
+    want = {(a, b) for a, b in pairs if (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total()}
+    assert 50 < len(want) < len(pairs) - 50
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    signatures = docs.mapInArrow(near_duplicates._signatures, "doc_id long, text_hash long, registers array<int>")
+    for classes in ("doc_id", "doc_id % 2"):
+        rows = signatures.selectExpr("doc_id", "registers", f"{classes} AS class_id")
+        found = [tuple(r) for r in near_duplicates.links_between_classes(rows, docs).collect()]
+        apart = {(a, b) for a, b in want if classes == "doc_id" or a % 2 != b % 2}
+        nearby = {(r.a, r.b) for r in near_duplicates.band_pairs(rows, near_duplicates.NEIGHBOURS).collect()}
+        assert len(found) == len(set(found)) and set(found) <= apart <= set(found) | nearby
+
+
 def test_contamination(spark, docs, empty, texts):
     items = spark.createDataFrame([(1, re.sub("[a-z]", lambda c: c[0].upper(), texts[15])), (2, None), (3, "One"), (3, "one"), (4, "")], "item_id int, text string")
     got = {r.doc_id: r for r in contamination.contamination(docs, items).collect()}
