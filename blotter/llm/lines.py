@@ -1,77 +1,94 @@
-"""Remove repeated groups of lines, cut where their content says so.
+"""Remove repeated groups of lines, however short and wherever they stand.
 
-A text is cut into chunks of lines. A chunk starts where a hash over two
-neighbouring lines hits a fixed pattern, so a passage that was moved, or has lines
-added before it, is cut at the same places. Chunks of two or more lines whose bytes
-stand anywhere else are removed, all but the first of them (smallest ``doc_id``,
-then the earlier in the text).
+The border between two lines is the anchor: every two neighbouring lines whose bytes stand in an
+earlier place too (smaller ``doc_id``, then earlier in the text) are removed there. Neighbouring
+pairs overlap, so a repeated passage goes from its first line to its last, whatever is around it,
+and the earliest copy of each line always stays.
 
-All work is native Spark SQL. Hashes find the chunks that may repeat, and only those
-are shuffled with their text for the byte comparison.
+All work is native Spark SQL. Hashes find the pairs that may repeat, and only those are shuffled
+with their text for the byte comparison.
 
-Defined results: a null text stays null and has no lines; single lines are never
-removed; rows that repeat a ``doc_id`` count as one document and all get its result.
+Defined results: a null text stays null and has no lines; single lines are never removed; blank
+lines don't count as neighbours but belong to the pair around them, and a text of which only blank
+lines are left becomes empty; a pair does not repeat one that it shares a line with; rows that
+repeat a ``doc_id`` count as one document and all get its result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.columns import let
 
-#: One in so many line borders starts a chunk.
-SPACING = 3
+
+def join_by_id(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """``docs`` with what was ``found`` for their ``doc_id``, which holds no null one.
+
+    The null-safe comparison keeps Spark from filtering ``docs`` for one join and not for another,
+    so that joins which need the same columns share one shuffle of the texts.
+    """
+    found = found.withColumnRenamed("doc_id", "_doc")
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_doc")), how).drop("_doc")
 
 
-def line_chunks(text: Column, spacing: int = SPACING) -> Column:
-    """The chunks of a text in order, each a text of one or more lines."""
-    def starts(lines: Column) -> Column:
-        hits = F.transform(
-            lines, lambda line, i: F.pmod(F.xxhash64(line, F.get(lines, i + 1)), F.lit(spacing)) == 0
-        )
-        # Two hits in a row count once, so that chunks inside a text have two lines at least.
-        marked = lambda hits: F.filter(
-            F.sequence(F.lit(0), F.size(lines) - 1), lambda i: (i == 0) | ((i > 1) & F.get(hits, i) & ~F.get(hits, i - 1))
-        )
-        return let(hits, marked)
+def with_lines(text: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """``body(lines, filled)``: the lines of a text, and the numbers of those that are not blank."""
+    filled = lambda lines: F.array_compact(F.transform(lines, lambda line, i: F.when(line.rlike(r"\S"), i)))
+    return let(F.split(text, "\n", -1), lambda lines: let(filled(lines), lambda at: body(lines, at)))
 
-    def cut(lines: Column, marks: Column) -> Column:
-        end = lambda n: F.coalesce(F.get(marks, n + 1), F.size(lines))
-        return F.transform(marks, lambda at, n: F.array_join(F.slice(lines, at + 1, end(n) - at), "\n"))
 
-    return let(F.split(text, "\n", -1), lambda lines: let(starts(lines), lambda marks: cut(lines, marks)))
+def pair_text(lines: Column, filled: Column, pair: Column) -> Column:
+    """The text from one line that is not blank to the next such line."""
+    start, end = F.get(filled, pair), F.get(filled, pair + 1)
+    return F.array_join(F.slice(lines, start + 1, end - start + 1), "\n")
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``chunk`` number of every multi-line chunk that also stands earlier."""
-    several = lambda body: F.contains(body, F.lit("\n"))
-    hashes = F.transform(line_chunks(F.col("text")), lambda body: F.when(several(body), F.xxhash64(body)))
-    places = docs.select("doc_id", F.posexplode(hashes).alias("chunk", "hash")).where(F.col("hash").isNotNull())
-    place = F.struct("doc_id", "chunk")
+def repeated_pairs(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and number of every pair of neighbouring lines that also stands earlier."""
+    hashed = lambda lines, filled: F.transform(
+        F.slice(filled, 2, F.size(filled)), lambda _, pair: F.xxhash64(pair_text(lines, filled, pair))
+    )
+    places = docs.select("doc_id", F.posexplode(with_lines(F.col("text"), hashed)).alias("pair", "hash"))
+    place = F.struct("doc_id", "pair")
     again = places.groupBy("hash").agg(F.min(place).alias("low"), F.max(place).alias("high"))
     again = again.where(F.col("low") != F.col("high")).select("hash")
-    maybe = places.join(again, "hash", "left_semi").groupBy("doc_id").agg(F.collect_set("chunk").alias("maybe"))
-    numbered = F.transform(line_chunks(F.col("text")), lambda body, i: F.struct(i.alias("chunk"), body.alias("body")))
-    wanted = F.filter(numbered, lambda c: F.array_contains("maybe", c["chunk"]))
-    bodies = docs.select("doc_id", "text").join(maybe, "doc_id").select("doc_id", F.inline(wanted))
+    maybe = places.where(F.col("doc_id").isNotNull()).join(again, "hash", "left_semi").groupBy("doc_id").agg(F.collect_set("pair").alias("maybe"))
+    wanted = lambda lines, filled: F.transform(
+        "maybe", lambda pair: F.struct(pair.alias("pair"), pair_text(lines, filled, pair).alias("body"))
+    )
+    bodies = join_by_id(docs.select("doc_id", "text"), maybe, "inner").select("doc_id", F.inline(with_lines(F.col("text"), wanted)))
     first = bodies.groupBy("body").agg(F.min(place).alias("first"))
-    return bodies.join(first, "body").where(place > F.col("first")).select("doc_id", "chunk")
+    apart = ~F.col("doc_id").eqNullSafe(F.col("first.doc_id")) | (F.col("pair") > F.col("first.pair") + 1)
+    return bodies.join(first, "body").where((place > F.col("first")) & apart).select("doc_id", "pair")
+
+
+def without_pairs(text: Column, pairs: Column) -> Column:
+    """The lines of a text that are in none of the ``pairs``, given in order."""
+    def kept(lines: Column, filled: Column) -> Column:
+        ends = F.concat(F.array(F.lit(-1)), F.transform(pairs, lambda pair: F.get(filled, pair + 1)))
+        starts = F.concat(F.transform(pairs, lambda pair: F.get(filled, pair)), F.array(F.size(lines)))
+        return F.flatten(F.zip_with(ends, starts, lambda end, start: F.slice(lines, end + 2, F.greatest(start - end - 1, F.lit(0)))))
+
+    return with_lines(text, kept)
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated chunks taken out of ``text``, and the new columns ``n_lines`` and ``n_removed``."""
-    dropped = repeated_chunks(docs).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("chunk").alias("_drop"))
-    rows = docs.drop("n_lines", "n_removed").join(dropped, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
-    kept = F.filter(line_chunks(F.col("text")), lambda body, i: ~F.array_contains("_drop", i))
-    short = F.when(F.col("_drop").isNotNull(), F.struct(F.array_join(kept, "\n").alias("text"), F.size(kept).alias("n")))
-    rows = rows.withColumn("_short", short)
-    lines = lambda text: F.coalesce(F.length(text) - F.length(F.replace(text, F.lit("\n"))) + 1, F.lit(0)).cast("long")
-    left = F.when(F.col("_short.n") == 0, F.lit(0)).otherwise(lines(F.col("_short.text")))
+    """``docs`` with repeated groups of lines taken out of ``text``, and the new columns ``n_lines`` and ``n_removed``."""
+    dropped = repeated_pairs(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set("pair")).alias("_drop"))
+    rows = join_by_id(docs.drop("n_lines", "n_removed"), dropped, "left")
+    left = lambda kept: F.when(F.exists(kept, lambda line: line.rlike(r"\S")), kept).otherwise(F.array().cast("array<string>"))
+    short = lambda kept: F.struct(F.array_join(kept, "\n").alias("text"), F.size(kept).alias("n"))
+    rows = rows.withColumn(
+        "_short", F.when(F.col("_drop").isNotNull(), let(let(without_pairs(F.col("text"), F.col("_drop")), left), short))
+    )
+    lines = F.coalesce(F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1, F.lit(0)).cast("long")
     return rows.withColumns(
         {
-            "n_lines": lines(F.col("text")),
-            "n_removed": F.when(F.col("_short").isNull(), F.lit(0)).otherwise(lines(F.col("text")) - left).cast("long"),
+            "n_lines": lines,
+            "n_removed": F.when(F.col("_short").isNull(), F.lit(0)).otherwise(lines - F.col("_short.n")).cast("long"),
             "text": F.coalesce("_short.text", "text"),
         }
     ).drop("_drop", "_short")

@@ -134,6 +134,29 @@ def test_line_groups_go_but_for_the_first(spark, empty):
     assert lines.dedup_lines(empty).count() == 0
 
 
+@pytest.mark.parametrize("blank", ["", "\n"])
+def test_short_line_groups_go_whole(spark, blank):
+    """Passages of 2 to 6 lines between different surroundings."""
+    own = lambda name, n: f"\n{blank}".join(f"{name} has line {i}" for i in range(n))
+    rows, want = [], {}
+    for n in range(2, 7):
+        for k in range(8):
+            passage = own(f"passage {n} {k}", n)
+            for copy in range(3):
+                around = [own(f"{side} {n} {k} {copy}", 1 + (k + copy) % 3) for side in ("start", "end")]
+                rows.append((len(rows), f"\n{passage}\n".join(around)))
+                want[rows[-1][0]] = "\n".join(around) if copy else rows[-1][1]
+    got = lines.dedup_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == want
+    assert all(r.n_lines - r.n_removed == len(r.text.split("\n")) for r in got)
+
+
+def test_line_groups_within_a_text(spark):
+    rows = [(1, "x\nx\nx"), (2, "a\nb\nc\na\nb\nd"), (3, "y\ny\ny\ny\ny"), (4, "x\n\nb\n"), (5, "\n\nc\na\n\n"), (6, "\n\n"), (None, "a\nb")]
+    got = {r.doc_id: r.text for r in lines.dedup_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert got == {1: "x\nx\nx", 2: "a\nb\nc\nd", 3: "y\ny", 4: "x\n\nb\n", 5: "", 6: "\n\n", None: "a\nb"}
+
+
 def test_licenses(spark, empty):
     notice = next(t for t, label in licenses.NOTICES.items() if label == "bsd").replace("modification", "any change")
     rows = [(1, "The MIT License. mit-license"), (2, None), (3, notice), (4, "general public"), (5, "GENERAL public\nlicense")]
