@@ -151,6 +151,18 @@ def test_short_line_groups_go_whole(spark, blank):
     assert all(r.n_lines - r.n_removed == len(r.text.split("\n")) for r in got)
 
 
+@pytest.mark.parametrize("blank", ["", "\n"])
+def test_copies_of_whole_texts_leave_no_line(spark, blank):
+    rows, want = [], {}
+    for n in range(2, 13):
+        for k in range(4):
+            rows += [(len(rows) + copy, f"\n{blank}".join(f"text {n} {k} has line {i}" for i in range(n))) for copy in range(2)]
+            want |= {rows[-2][0]: rows[-2][1], rows[-1][0]: ""}
+    got = lines.dedup_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == want
+    assert all(r.n_removed == (0 if r.text else r.n_lines) for r in got)
+
+
 def test_line_groups_within_a_text(spark):
     rows = [(1, "x\nx\nx"), (2, "a\nb\nc\na\nb\nd"), (3, "y\ny\ny\ny\ny"), (4, "x\n\nb\n"), (5, "\n\nc\na\n\n"), (6, "\n\n"), (None, "a\nb")]
     got = {r.doc_id: r.text for r in lines.dedup_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
