@@ -8,7 +8,9 @@ comment section is judged by its surroundings and not by its own looks alone.
 
 Potentials are counted on labelled pages: pages whose author marked the content with
 ``article`` or ``main``. At most ``sample`` pages are used. ``NOISE_WORDS`` and ``CONTENT_WORDS``
-have a fixed say, so that parts no labelled page has are still told apart.
+have a fixed say, so that parts no labelled page has are still told apart. What lies in a part with a
+noise word tells that part nothing, else a few long comments would outvote the word; only a part that may
+be the frame of the whole page listens (``shut_parts``).
 
 Defined results: a null or empty page has the text ""; a page without content too; tags that
 are not closed end where their parent does.
@@ -58,6 +60,8 @@ LOOKS_SAY = 4.0
 #: The probability of content inside a part that carries a noise word.
 FENCED = 0.001
 _NAME = re.compile(r"[a-z]+")
+#: Class names that say what a frame has or allows, such as has-sidebar or comments-open, and not what it is.
+_TRAIT = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[-_]\S+|\S+[-_](?:open|closed|enabled|disabled))(?!\S)")
 
 
 @dataclass
@@ -127,7 +131,7 @@ class PageTree(HTMLParser):
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
         if tag == "header" and any(self.nodes[n].tag in CONTENT_WORDS for n in self.open):
             tag = "heading"  # of the article, not of the page
-        node = Node(self.open[-1], tag, frozenset(_NAME.findall(named)))
+        node = Node(self.open[-1], tag, frozenset(() if tag in ("html", "body") else _NAME.findall(_TRAIT.sub("", named))))
         node.fenced = self.nodes[node.parent].fenced or said_by_words(node) < 0
         self.nodes.append(node)
         self.open.append(len(self.nodes) - 1)
@@ -171,6 +175,21 @@ def said_by_words(node: Node) -> float:
     return WORD_SAY if node.tag in CONTENT_WORDS or node.words & CONTENT_WORDS else 0.0
 
 
+def shut_parts(nodes: list[Node]) -> list[bool]:
+    """Whether each element lies in a part with a noise word that can't be a frame around the content.
+
+    A frame has an ``article`` or ``main`` in it, and no other stands outside all such parts.
+    """
+    marks = [node.tag in ("article", "main") for node in nodes]
+    outside = any(mark and not node.fenced for mark, node in zip(marks, nodes, strict=True))
+    for i in range(len(nodes) - 1, 0, -1):
+        marks[nodes[i].parent] |= marks[i]
+    shut = [False] * len(nodes)
+    for i, node in enumerate(nodes[1:], 1):
+        shut[i] = shut[node.parent] or (said_by_words(node) < 0 and (outside or not marks[i]))
+    return shut
+
+
 @dataclass
 class PageModel:
     """Log odds of looks, and the probability that a child is content by its parent's state."""
@@ -178,21 +197,30 @@ class PageModel:
     odds: dict[str, float] = field(default_factory=dict)
     child: tuple[float, float] = (0.02, 0.98)
 
-    def marginals(self, nodes: list[Node]) -> list[float]:
-        """The probability of each element to be content. Children stand after their parents."""
+    def marginals(self, nodes: list[Node], shut: list[bool]) -> list[float]:
+        """The probability of each element to be content. Children stand after their parents.
+
+        A ``shut`` element hears nothing from its children, and gains nothing from a parent that is content.
+        """
         (open0, n1), n = ((1 - p, p) for p in self.child), len(nodes)
-        below = lambda node: (1 - FENCED, FENCED) if nodes[node.parent].fenced else open0
+        fence = (1 - FENCED, FENCED)
+
+        def below(i: int) -> tuple[tuple[float, float], tuple[float, float]]:
+            parent = nodes[i].parent
+            return fence if nodes[parent].fenced or shut[i] else open0, fence if shut[i] and not shut[parent] else n1
+
         up0, up1 = [1.0] * n, [1.0] * n
         sent = [(1.0, 1.0)] * n
         for i in range(n - 1, -1, -1):
             node = nodes[i]
             own = sum(self.odds.get(x, 0.0) for x in looks(node))
-            own = max(-LOOKS_SAY, min(LOOKS_SAY, own)) + said_by_words(node)
+            says = said_by_words(node)
+            own = max(-LOOKS_SAY, min(LOOKS_SAY, own)) + (min(0.0, says) if shut[i] else says)
             a, b = up0[i], up1[i] * math.exp(own)
             up0[i], up1[i] = a / (a + b), b / (a + b)
-            if i:
-                n0 = below(node)
-                sent[i] = (n0[0] * up0[i] + n0[1] * up1[i], n1[0] * up0[i] + n1[1] * up1[i])
+            if i and not shut[node.parent]:
+                by0, by1 = below(i)
+                sent[i] = (by0[0] * up0[i] + by0[1] * up1[i], by1[0] * up0[i] + by1[1] * up1[i])
                 p = node.parent
                 up0[p], up1[p] = up0[p] * sent[i][0], up1[p] * sent[i][1]
                 scale = up0[p] + up1[p]
@@ -202,9 +230,9 @@ class PageModel:
         for i in range(1, n):
             # The parent's belief without what this child told it.
             p = belief[nodes[i].parent]
-            n0 = below(nodes[i])
+            by0, by1 = below(i)
             a, b = (1 - p) / sent[i][0], p / sent[i][1]
-            a, b = (a * n0[0] + b * n1[0]) * up0[i], (a * n0[1] + b * n1[1]) * up1[i]
+            a, b = (a * by0[0] + b * by1[0]) * up0[i], (a * by0[1] + b * by1[1]) * up1[i]
             belief[i] = b / (a + b)
         return belief
 
@@ -241,10 +269,16 @@ def fit_pages(pages: DataFrame, sample: int = 500) -> PageModel:
 
 
 def main_text(html: str, model: PageModel) -> str:
-    """The blocks of a page that are content, one per line."""
+    """The blocks of a page that are content, one per line.
+
+    If a page without ``article`` and ``main`` has none, a part with a noise word may be its frame, and all are heard.
+    """
     tree = PageTree(html)
-    belief = model.marginals(tree.nodes)
-    return "\n".join(text for owner, text in tree.blocks if belief[owner] >= 0.5)
+    found = lambda belief: "\n".join(text for owner, text in tree.blocks if belief[owner] >= 0.5)
+    text = found(model.marginals(tree.nodes, shut_parts(tree.nodes)))
+    if text or any(node.tag in ("article", "main") for node in tree.nodes):
+        return text
+    return found(model.marginals(tree.nodes, [False] * len(tree.nodes)))
 
 
 def extract_main_text(pages: DataFrame, model: PageModel) -> DataFrame:

@@ -44,6 +44,28 @@ def test_pages(spark):
     assert got == {0: want, 1: want, 2: "", 3: ""}
 
 
+def test_parts_around_the_content_stay_out_at_any_length(spark):
+    """Comments, sidebars and notices of 1 to 20 paragraphs, behind and inside the content; frames keep their text."""
+    say = "A sentence that says much about the matter at hand, and goes on for a while. " * 3
+    post = f"<h1>Head</h1><p>{say}</p><p>{say}</p><p>{say}</p>"
+    want = "\n".join(["Head", *[say.strip()] * 3])
+    around = "<header><h1>Site</h1></header><nav><ul><li><a href=x>Home</a></ul></nav>{}<footer>(c)</footer>"
+    bodies = [f"<article>{post}</article>"] * 5
+    for n in range(1, 21):
+        said = f"<p>{say}</p>" * n
+        for part in (f"<div class=comments>{said}</div>", f"<aside>{said}</aside>", f"<div id=notice><div>{said}</div></div>",
+                     f"<section class=comments>{f'<article><p>{say}</p></article>' * n}</section>"):
+            bodies += [f"<article>{post}</article>{part}", f"<article>{post}{part}</article>"]
+        bodies.append(f"<div class=post>{post}</div><div class=comments>{said}</div>")
+    bodies += [f"<div class='sidebar layout'><article>{post}</article></div>", f"<article class='has-sidebar'>{post}</article>",
+               f"<body class='sidebar comments-open'><div>{post}</div><div class=comments>{post}</div>"]
+    table = spark.createDataFrame([(i, "u", around.format(b)) for i, b in enumerate(bodies)], "page_id long, url string, html string")
+    for model in (pages.fit_pages(table), pages.PageModel({"tag p": 3.9})):
+        wrong = [b[:60] + str(len(b)) for b in bodies if pages.main_text(around.format(b), model) != want]
+        assert not wrong
+    assert pages.main_text(around.format(f"<form id=page>{post}{post}</form>"), model) == f"{want}\n{want}"
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(1, i) for i in range(2, 50)] + [(200, 201), (201, 200), (5, 5)]
     got = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
