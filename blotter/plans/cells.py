@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import presets
-from blotter.operators import cleaning, grid, layers, profiles, spatial
+from blotter.functions.dates import report_year
+from blotter.operators import cleaning, forecast, grid, hotspots, layers, profiles, spatial
 from blotter.session import checkpointed
 from blotter.sources.tables import read_complaints, table_path
 
@@ -103,6 +104,17 @@ def cell_profile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.cell_profile_summary(sex, age, race, spec)
 
 
+def complaint_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Preset cells with significantly many clean complaints in and around them, joined into connected hotspots."""
+    return hotspots.find_hotspots(index_complaints_half_open(spark, tables_dir), grid.preset_grid())
+
+
+def cell_danger_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per preset cell, the complaints of the latest report year: foretold from the years before, and counted."""
+    dated = index_complaints_half_open(spark, tables_dir).select("cell_id", report_year("RPT_DT").alias("year"))
+    return forecast.forecast_cells(dated.where(F.col("year").isNotNull()))
+
+
 def grid_whole_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The preset analysis grid's cells (independent of the complaint rows)."""
     return grid.grid_cells(spark, grid.preset_grid())

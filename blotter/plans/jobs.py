@@ -107,7 +107,11 @@ JOBS: dict[str, Job] = {
     "age_class_layer": Job(cells.age_class_layer, write_layer),
     "race_class_layer": Job(cells.race_class_layer, write_layer),
     "join_within_grid": Job(cells.join_within_grid, write_parquet),
+    "complaint_hotspots": Job(cells.complaint_hotspots, write_sorted_by_cell),
+    "cell_danger_forecast": Job(cells.cell_danger_forecast, write_sorted_by_cell),
     "scan_area_features": Job(areas.scan_area_features, write_parquet),
+    "route_area_complaints": Job(areas.route_area_complaints, write_parquet),
+    "area_complaint_profile": Job(areas.area_complaint_profile, write_parquet),
     "route_report": Job(routes.route_report, write_parquet),
     "route_danger_ranking": Job(routes.route_danger_ranking, write_parquet),
 }

@@ -88,3 +88,6 @@ MALFORMED_POLYLINE = "Malformed polyline"
 
 # Offense label the trend charts slice by default.
 DEFAULT_SLICE_LABEL = "ADMINISTRATIVE CODE"
+
+# A cell belongs to a hotspot from this score: 99% confidence, both sides of the normal distribution.
+HOTSPOT_Z = 2.576
