@@ -52,6 +52,16 @@ def filter_valid_date(df: DataFrame, col: str = "CMPLNT_FR_DT") -> DataFrame:
     return df.where(parse_date(col).isNotNull())
 
 
+def in_box(
+    lat: str = "Latitude",
+    lon: str = "Longitude",
+    lat_range: tuple[float, float] = presets.CLEAN_LAT_RANGE,
+    lon_range: tuple[float, float] = presets.CLEAN_LON_RANGE,
+) -> Column:
+    """Whether a position lies inside the inclusive box; NULL for a NULL position."""
+    return F.col(lon).between(*lon_range) & F.col(lat).between(*lat_range)
+
+
 def filter_bbox(
     df: DataFrame,
     lat: str = "Latitude",
@@ -60,7 +70,7 @@ def filter_bbox(
     lon_range: tuple[float, float] = presets.CLEAN_LON_RANGE,
 ) -> DataFrame:
     """Keep positions inside the inclusive box; NULL positions drop."""
-    return df.where(F.col(lon).between(*lon_range) & F.col(lat).between(*lat_range))
+    return df.where(in_box(lat, lon, lat_range, lon_range))
 
 
 def filter_domain(df: DataFrame, col: str, allowed: Iterable[str]) -> DataFrame:

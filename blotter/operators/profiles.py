@@ -121,14 +121,19 @@ def cell_breakdown(indexed: DataFrame, age: str = "VIC_AGE_GROUP", race: str = "
     )
 
 
+def sex_map_from_counts(counts: DataFrame, spec: GridSpec) -> DataFrame:
+    """The cell sex map, summed from counts per cell and any further keys."""
+    sums = counts.groupBy("cell_id").agg(*[F.sum(c).cast("bigint").alias(c)
+                                           for c in ("total_count", "male", "female")])
+    return attach_cell_bounds(sums.withColumn("class_code", sex_ratio_class()), spec)
+
+
 def profiles_from_breakdown(breakdown: DataFrame, spec: GridSpec) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The sex map, age profile and race profile, each summed from :func:`cell_breakdown`."""
-    sums = breakdown.groupBy("cell_id").agg(*[F.sum(c).cast("bigint").alias(c)
-                                              for c in ("total_count", "male", "female")])
-    sex_map = attach_cell_bounds(sums.withColumn("class_code", sex_ratio_class()), spec)
+    sex_map = sex_map_from_counts(breakdown, spec)
 
     def category(col: str, codes: Mapping[str, int]) -> DataFrame:
-        counts = (breakdown.where(F.col(col).isNotNull()).groupBy("cell_id", col)
+        counts = (breakdown.where(F.col(col).isin(list(codes))).groupBy("cell_id", col)
                   .agg(F.sum("total_count").cast("bigint").alias("n")))
         cls = F.when(F.col("n") > 1, category_code(col, codes)).otherwise(F.lit(presets.FALLBACK_CLASS))
         return counts.withColumn("class_code", cls.cast("int"))

@@ -1,9 +1,11 @@
-"""Session-level helpers: the shared checkpoint folder and sized broadcasts."""
+"""Session-level helpers: the shared checkpoint folder, intermediate tables and sized broadcasts."""
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,39 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), *parts, uuid.uuid4().hex)
 
 
+# Folders that this process made and may delete again, and those of the blocks now running under cleared_after.
+_MADE: set[str] = set()
+_HELD: list[list[str]] = []
+
+
+def made(path: str) -> str:
+    """Note that this process makes the folder ``path``, so that :func:`remove_made` may delete it."""
+    _MADE.add(path)
+    return path
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder made in this run; a folder from anywhere else stays."""
+    if path in _MADE:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _MADE.discard(path)
+
+
+@contextmanager
+def cleared_after(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate tables saved inside the block once it ends.
+
+    For work that repeats, such as a stream's batches: nothing that the block leaves behind may still read them.
+    """
+    _HELD.append([])
+    try:
+        yield
+    finally:
+        for path in _HELD.pop():
+            remove_made(spark, path)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once, written under the shared checkpoint folder and read back.
 
@@ -37,7 +72,9 @@ def checkpointed(df: DataFrame) -> DataFrame:
     unless the data was cached first. The folder is new for every call.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, "tables")
+    path = made(scratch_path(spark, "tables"))
+    if _HELD:
+        _HELD[-1].append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 

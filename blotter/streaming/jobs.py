@@ -1,17 +1,13 @@
-"""Streaming versions of the trend, cell-map and route-scoring jobs.
+"""Streaming versions of the trend and route-scoring jobs (those of the cell maps are in :mod:`blotter.streaming.maps`).
 
-All three read files arriving in a table folder with Structured Streaming,
+Both read files arriving in a table folder with Structured Streaming,
 keep their progress (and any state) in a checkpoint folder, and publish
 through ``foreachBatch`` with writes that are idempotent per batch id, so a
 batch replayed after a stop or an executor loss rewrites the same output
 instead of adding to it.
 
 * Yearly offense series: a stateful complete-mode aggregation; the full
-  series is republished after each batch.
-* Cell sex map: the cleaning rules are global (an id repeated in a later
-  batch removes every copy; the two-label rule looks at all rows), so each
-  batch is first appended to a durable raw table and the map is then
-  recomputed from that table and republished.
+  series is published as a new version after each batch.
 * Route report: requests are deduplicated by id in the state store, so a
   request arriving twice, late or not, is scored once; each batch's scored
   routes are appended under the batch id.
@@ -28,6 +24,7 @@ from pyspark.errors import AnalysisException
 from blotter import schema
 from blotter.functions.dates import report_year
 from blotter.operators import cleaning, grid, profiles, routes, spatial
+from blotter.sources import versions
 from blotter.sources.tables import read_complaints, stream_table, table_path
 
 
@@ -42,7 +39,8 @@ def run_yearly_by_offense_stream(spark: SparkSession, source_dir: str, checkpoin
     """Process every complaint file now in ``source_dir`` and stop.
 
     Calling it again with the same checkpoint resumes after the last
-    committed batch, reading only files that arrived since.
+    committed batch, reading only files that arrived since. Readers find the table
+    ``yearly_by_offense`` with :func:`blotter.sources.versions.read_published`.
     """
     stream = stream_table(spark, source_dir, "complaints", schema.COMPLAINTS, max_files_per_batch)
     series = (
@@ -52,7 +50,7 @@ def run_yearly_by_offense_stream(spark: SparkSession, source_dir: str, checkpoin
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_dir)
+        versions.publish(spark, output_dir, batch_id, {"yearly_by_offense": batch})
 
     query = (series.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
@@ -66,28 +64,6 @@ def cell_sex_map_from(raw: DataFrame) -> DataFrame:
     return profiles.cell_sex_map(indexed, spec)
 
 
-def run_cell_sex_map_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str,
-                            max_files_per_batch: int | None = None) -> None:
-    """Keep the cell sex map current over complaint files arriving in ``source_dir``.
-
-    Raw rows are appended to ``<checkpoint_dir>/raw/batch_id=N`` (overwritten
-    if the batch is replayed), then the map is rebuilt from all raw rows so far
-    and republished to ``output_dir``.
-    """
-    stream = stream_table(spark, source_dir, "complaints", schema.COMPLAINTS, max_files_per_batch)
-    raw_dir = os.path.join(checkpoint_dir, "raw")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(raw_dir, f"batch_id={batch_id}"))
-        all_raw = spark.read.schema(schema.COMPLAINTS).parquet(raw_dir)
-        cell_sex_map_from(all_raw).write.mode("overwrite").parquet(output_dir)
-
-    query = (stream.writeStream.foreachBatch(publish)
-             .option("checkpointLocation", os.path.join(checkpoint_dir, "offsets"))
-             .trigger(availableNow=True).start())
-    _run_to_end(query)
-
-
 def run_route_report_stream(spark: SparkSession, source_dir: str, cells: DataFrame, checkpoint_dir: str,
                             output_dir: str, max_files_per_batch: int | None = None) -> None:
     """Score route responses arriving in ``source_dir`` against a fixed cell table.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from blotter.sources.versions import read_published
 from blotter.__main__ import main
 from blotter.plans import reports
 from conftest import rows_of_spark
@@ -24,5 +25,5 @@ def test_stream_command(spark, sf0001):
     run = tempfile.mkdtemp(prefix="cli-stream-")
     out = os.path.join(run, "series")
     main(["stream", "yearly_by_offense", sf0001, os.path.join(run, "ckpt"), out])
-    got = spark.read.parquet(out)
+    got = read_published(spark, out, "yearly_by_offense")
     assert rows_of_spark(got.select("year", "OFNS_DESC", "n")) == rows_of_spark(reports.yearly_by_offense(spark, sf0001))

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
-from blotter import schema
-from blotter.operators import grid, routes, trends
-from blotter.streaming import jobs
+from blotter import presets, schema
+from blotter.operators import cleaning, grid, profiles, routes, spatial, trends
+from blotter.plans import streams
+from blotter.sources.versions import latest_version, publish, read_published
+from blotter.streaming import jobs, maps
 from conftest import rows_of_spark
 
 
@@ -51,21 +55,7 @@ def test_yearly_series_stream_survives_restart(spark, sf0001):
     _arrive(later)
     jobs.run_yearly_by_offense_stream(spark, src, ckpt, out, max_files_per_batch=1)
     want = trends.yearly_by_offense(spark.read.schema(schema.COMPLAINTS).parquet(os.path.join(sf0001, "complaints.parquet")))
-    assert rows_of_spark(spark.read.parquet(out).select(*want.columns)) == rows_of_spark(want)
-
-
-def test_cell_map_stream_follows_whole_table(spark, sf0001):
-    src = tempfile.mkdtemp(prefix="stream-src-")
-    run = tempfile.mkdtemp(prefix="stream-run-")
-    files = _split(os.path.join(sf0001, "complaints.parquet"), "complaints", 3, src)
-    later = _hide(files[1:])
-    ckpt, out = os.path.join(run, "ckpt"), os.path.join(run, "out")
-    jobs.run_cell_sex_map_stream(spark, src, ckpt, out, max_files_per_batch=1)
-    _arrive(later)
-    jobs.run_cell_sex_map_stream(spark, src, ckpt, out, max_files_per_batch=1)
-    raw = spark.read.schema(schema.COMPLAINTS).parquet(os.path.join(sf0001, "complaints.parquet"))
-    want = jobs.cell_sex_map_from(raw)
-    assert rows_of_spark(spark.read.parquet(out).select(*want.columns)) == rows_of_spark(want)
+    assert rows_of_spark(read_published(spark, out, "yearly_by_offense").select(*want.columns)) == rows_of_spark(want)
 
 
 def test_route_stream_scores_each_request_once(spark, odd):
@@ -94,4 +84,106 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001):
     table.repartition(3).write.parquet(os.path.join(src, "complaints.parquet"))
     jobs.run_yearly_by_offense_stream(spark, src, os.path.join(run, "ckpt"), os.path.join(run, "out"))
     want = trends.yearly_by_offense(table)
-    assert rows_of_spark(spark.read.parquet(os.path.join(run, "out")).select(*want.columns)) == rows_of_spark(want)
+    assert rows_of_spark(read_published(spark, os.path.join(run, "out"), "yearly_by_offense").select(*want.columns)) == rows_of_spark(want)
+
+
+def _batch_tables(raw):
+    """The published tables as the batch jobs make them."""
+    spec = grid.preset_grid()
+    indexed = spatial.assign_cells(cleaning.clean_complaints(raw), spec).cache()
+    top = lambda column, codes: profiles.dominant_category(profiles.cell_category_profile(indexed, column, codes), column, codes)
+    return {
+        "cell_sex_map": profiles.cell_sex_map(indexed, spec),
+        "dominant_age_band": top("VIC_AGE_GROUP", presets.AGE_CODES),
+        "dominant_race": top("VIC_RACE", presets.RACE_CODES),
+        "yearly_by_offense": trends.yearly_by_offense(raw),
+    }
+
+
+def _assert_published(spark, out, raw):
+    for name, want in _batch_tables(raw).items():
+        assert rows_of_spark(read_published(spark, out, name).select(*want.columns)) == rows_of_spark(want), name
+
+
+def _made_up_complaints(n: int) -> list[tuple]:
+    # Made-up records: few ids, so that many repeat in later files, and codes whose labels come and go with them.
+    rng = random.Random(n)
+    rows = []
+    for i in range(n):
+        record = {
+            "CMPLNT_NUM": rng.choice([None, "HOT", *[str(k) for k in range(n)], *[f"x{i}"] * n]),
+            "CMPLNT_FR_DT": rng.choice(["03/04/2021"] * 5 + ["02/30/2021", None]),
+            "RPT_DT": rng.choice(["03/05/2021", "01/01/2022", "soon", None]),
+            "KY_CD": rng.choice([None, 101, 102, 103, 104]), "OFNS_DESC": rng.choice(["A", "A", "A", "B", "(null)", None]),
+            "SUSP_AGE_GROUP": rng.choice(["25-44", "(null)", "-962", None]),
+            "Latitude": rng.choice([40.49, 40.6, 40.7, 50.0, None]), "Longitude": rng.choice([-74.27, -74.0, -73.9]),
+            "VIC_AGE_GROUP": rng.choice(["<18", "65+", "UNKNOWN", None]), "VIC_RACE": rng.choice(["BLACK", "WHITE", None]),
+            "VIC_SEX": rng.choice(["M", "F", "E", None]),
+        }
+        rows.append(tuple(record.get(c) for c in presets.RAW_COLUMNS))
+    return rows
+
+
+def test_map_tables_take_back_earlier_counts(spark):
+    src, run = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-run-")
+    ckpt, out = os.path.join(run, "ckpt"), os.path.join(run, "out")
+    rows, so_far = _made_up_complaints(60), []
+    for k in range(4):  # each file is one run of the stream, stopped and started again
+        part = rows[k * 15 : k * 15 + 15]
+        so_far += part + part[:1]
+        frame = spark.createDataFrame(part + part[:1], schema.COMPLAINTS).toPandas()
+        frame = frame.astype({"KY_CD": "Int32", "PD_CD": "Int32", "ADDR_PCT_CD": "Int32"})
+        frame.to_parquet(os.path.join(src, f"complaints-{k}.parquet"), coerce_timestamps="us")
+        maps.run_map_tables_stream(spark, src, ckpt, out)
+        _assert_published(spark, out, spark.createDataFrame(so_far, schema.COMPLAINTS))
+
+
+@pytest.mark.parametrize("table", ["sf0001", "odd"])
+def test_cell_map_stream_equals_the_batch_job(spark, request, table):
+    path = os.path.join(request.getfixturevalue(table), "complaints.parquet")
+    src, run = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-run-")
+    files = _split(path, "complaints", 3, src)
+    later = _hide(files[1:])
+    ckpt, out = os.path.join(run, "ckpt"), os.path.join(run, "out")
+    maps.run_cell_sex_map_stream(spark, src, ckpt, out, max_files_per_batch=1)
+    _hide(files[:1])  # what a finished batch has read is never read again
+    _arrive(later)
+    maps.run_cell_sex_map_stream(spark, src, ckpt, out, max_files_per_batch=1)
+    want = _batch_tables(spark.read.schema(schema.COMPLAINTS).parquet(path))["cell_sex_map"]
+    assert rows_of_spark(read_published(spark, out, "cell_sex_map").select(*want.columns)) == rows_of_spark(want)
+
+
+def test_published_tables_are_counted(spark, sf0001):
+    got = {r["table_name"]: (r["n_rows"], r["n_complaints"]) for r in streams.publish_map_tables(spark, sf0001).collect()}
+    raw = spark.read.schema(schema.COMPLAINTS).parquet(os.path.join(sf0001, "complaints.parquet"))
+    for name, want in _batch_tables(raw).items():
+        rows = want.collect()
+        assert got[name] == (len(rows), sum(r["total_count" if name == "cell_sex_map" else "n"] for r in rows))
+
+
+def test_readers_always_find_one_whole_version(spark):
+    root = tempfile.mkdtemp(prefix="versions-")
+    numbers = lambda n: {"a": spark.range(n), "b": spark.range(2 * n)}
+    assert latest_version(spark, root) is None
+    publish(spark, root, 0, numbers(1))
+    reader = read_published(spark, root, "a")
+
+    class Stop(Exception):
+        pass
+
+    class Interrupted(dict):
+        def items(self):
+            yield "a", spark.range(99)
+            raise Stop
+
+    with pytest.raises(Stop):  # the writer is lost before the second table
+        publish(spark, root, 1, Interrupted())
+    assert [read_published(spark, root, t).count() for t in "ab"] == [1, 2]
+    publish(spark, root, 1, numbers(5))
+    publish(spark, root, 1, numbers(7))  # a repeated batch changes nothing
+    assert [read_published(spark, root, t).count() for t in "ab"] == [5, 10]
+    assert reader.count() == 1
+    for n in range(2, 6):
+        publish(spark, root, n, numbers(n))
+    kept = [x for x in sorted(os.listdir(root)) if x.startswith("version=")]
+    assert kept == ["version=3", "version=4", "version=5"]
