@@ -19,11 +19,14 @@ import re
 import sys
 
 import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter.operators.grid import GridSpec
+
 # The batch decoder runs in Python workers; shipping this module's code with
 # the task (by value) means executors need the library's dependencies only,
 # not the library itself on their path.
@@ -116,6 +119,73 @@ def _decode_chunks(texts: list[str]):
         yield np.array(held)[of], *points
 
 
+def cell_lengths(df: DataFrame, spec: GridSpec, text: str = "points", km_per_degree: tuple[float, float] = (1.0, 1.0)) -> DataFrame:
+    """The length of each row's polyline in every grid cell that it crosses.
+
+    ``text`` is replaced by ``cell_id`` and ``km``; a row gives one row per cell, and one with a NULL cell for
+    what lies outside the grid. Points are joined by straight lines in latitude and longitude, whose degrees
+    are ``km_per_degree`` long. A stretch along an edge between cells counts in the one north or east of it.
+    Malformed, empty and NULL texts and single points give no rows.
+
+    Each segment is cut where it crosses a grid line, for all segments of a batch at once, inside the tasks that
+    decode the texts; only the sums per cell leave them.
+    """
+    good = df.where(F.col(text).isNotNull() & (F.length(text) > 0) & ~polyline_malformed(text))
+    keep = [f for f in df.schema.fields if f.name != text]
+    names = [f.name for f in keep]
+    out_schema = T.StructType([*keep, T.StructField("cell_id", T.LongType()), T.StructField("km", T.DoubleType())])
+
+    south = spec.lat0 + np.arange(spec.rows + 1) * spec.dlat
+    west = spec.lon0 + np.arange(spec.cols + 1) * spec.dlon
+
+    def measure(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            for rows, _, lat, lng in _decode_chunks(pdf[text].tolist()):
+                same = np.flatnonzero(rows[1:] == rows[:-1])
+                for at in range(0, len(same), CHUNK_POINTS):
+                    a = same[at : at + CHUNK_POINTS]
+                    of, cell, km = _cut_segments(lat[a], lng[a], lat[a + 1], lng[a + 1], south, west, km_per_degree)
+                    keys, place = np.unique(np.stack((rows[a][of], cell)), axis=1, return_inverse=True)
+                    out = pdf[names].iloc[keys[0]].reset_index(drop=True)
+                    out["cell_id"] = pd.array(np.where(keys[1] < 0, 0, keys[1]), "Int64")
+                    out.loc[keys[1] < 0, "cell_id"] = pd.NA
+                    out["km"] = np.bincount(place.ravel(), km, keys.shape[1])
+                    yield out
+
+    return good.mapInPandas(measure, out_schema)
+
+
+def _crossings(a: np.ndarray, b: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where segments from ``a`` to ``b`` on one axis cross grid lines: segment numbers and fractions of the way."""
+    first = np.searchsorted(edges, np.minimum(a, b), side="right")
+    count = np.maximum(0, np.searchsorted(edges, np.maximum(a, b), side="left") - first)
+    of = np.repeat(np.arange(len(a)), count)
+    line = edges[first[of] + np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)]
+    return of, (line - a[of]) / (b[of] - a[of])
+
+
+def _cut_segments(lat0: np.ndarray, lng0: np.ndarray, lat1: np.ndarray, lng1: np.ndarray, south: np.ndarray,
+                  west: np.ndarray, km_per_degree: tuple[float, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Segments cut at the grid's lines: segment number, cell id (-1 outside the grid) and length of each piece."""
+    n = np.arange(len(lat0))
+    by_row, by_col = _crossings(lat0, lat1, south), _crossings(lng0, lng1, west)
+    of = np.concatenate((n, by_row[0], by_col[0], n))
+    way = np.concatenate((np.zeros(len(n)), by_row[1], by_col[1], np.ones(len(n))))
+    order = np.lexsort((way, of))
+    of, way = of[order], way[order]
+    piece = np.flatnonzero(of[1:] == of[:-1])
+    of, middle, part = of[piece], (way[piece] + way[piece + 1]) / 2, way[piece + 1] - way[piece]
+    high, wide = lat1 - lat0, lng1 - lng0
+    row = np.searchsorted(south, lat0[of] + middle * high[of], side="right") - 1
+    col = np.searchsorted(west, lng0[of] + middle * wide[of], side="right") - 1
+    cols = len(west) - 1
+    inside = (row >= 0) & (row < len(south) - 1) & (col >= 0) & (col < cols)
+    km = np.hypot(high * km_per_degree[0], wide * km_per_degree[1])
+    return of, np.where(inside, row * cols + col, -1), part * km[of]
+
+
 def explode_points(df: DataFrame, text: str = "points", stride: int = 1) -> DataFrame:
     """One row per decoded point (every ``stride``-th) of each row's polyline.
 

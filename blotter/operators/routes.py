@@ -10,11 +10,13 @@ grid size, so it is the only side ever broadcast.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter import presets
-from blotter.functions.polyline import explode_points, polyline_malformed
+from blotter.functions.polyline import cell_lengths, explode_points, polyline_malformed
 from blotter.operators.grid import GridSpec, per_cell
 from blotter.operators.spatial import assign_cells
 
@@ -92,6 +94,15 @@ def route_steps(directions: DataFrame) -> DataFrame:
     )
 
 
+def _step_texts() -> Column:
+    """The encoded texts of all steps of ``route``, in leg order."""
+    return F.flatten(F.transform(
+        F.coalesce(F.col("route.legs"), F.array()),
+        lambda leg: F.transform(F.coalesce(leg.getField("steps"), F.array()),
+                                lambda s: s.getField("polyline").getField("points")),
+    ))
+
+
 def decode_paths(steps: DataFrame, points: str = "points") -> DataFrame:
     """Every decoded point of every well-formed step, ``point_idx`` from 0.
 
@@ -142,16 +153,10 @@ def route_report(directions: DataFrame, cells: DataFrame, spec: GridSpec,
     routes = route_rows(reqs.where(F.col("error").isNull()).drop("error"))
     route_cols = ["request_id", "route_idx", "origin", "destination", "travelMode",
                   "south", "west", "north", "east"]
-    # All steps of the route, in leg order, as their encoded texts; a route
-    # without steps keeps one row with a NULL text so that it is reported.
-    texts = F.flatten(F.transform(
-        F.coalesce(F.col("route.legs"), F.array()),
-        lambda leg: F.transform(F.coalesce(leg.getField("steps"), F.array()),
-                                lambda s: s.getField("polyline").getField("points")),
-    ))
+    # A route without steps keeps one row with a NULL text so that it is reported.
     steps = routes.select("request_id", "route_idx", "origin", "destination", "travelMode",
                           *[v.alias(k) for k, v in flatten_bounds().items()],
-                          F.posexplode_outer(texts).alias("_step", "_text"))
+                          F.posexplode_outer(_step_texts()).alias("_step", "_text"))
     flags = steps.select(*route_cols, polyline_malformed("_text").alias("_bad"),
                          F.lit(0).alias("_first"), F.lit(None).cast("bigint").alias("total_count"))
 
@@ -177,6 +182,32 @@ def route_report(directions: DataFrame, cells: DataFrame, spec: GridSpec,
     return good.unionByName(invalid)
 
 
+def length_exposure(directions: DataFrame, cells: DataFrame, spec: GridSpec) -> DataFrame:
+    """How many complaints each route of the valid requests passes, weighed by the way through their cells.
+
+    ``request_id, route_idx, length_km, exposure, mean_count``: the length of all steps, the sum over the grid
+    cells of the route's km inside times the cell's complaints, and the one divided by the other. Unlike sampled
+    points, this changes neither with the direction nor with how densely a path is drawn. Steps aren't joined to each
+    other. All three are NULL when a step is malformed, the mean also for a route without length.
+    """
+    valid = distinct_requests(directions).where(request_error().isNull())
+    routes = route_rows(valid.select("request_id", "routes"))
+    steps = routes.select("request_id", F.col("route_idx").cast("int"), F.posexplode_outer(_step_texts()).alias("_step", "_text"))
+    bad = steps.groupBy("request_id", "route_idx").agg(F.bool_or(polyline_malformed("_text")).alias("_bad"))
+
+    degree = math.pi / 180 * presets.EARTH_RADIUS_KM
+    middle = math.radians((presets.GRID_SOUTH + presets.GRID_NORTH) / 2)
+    lengths = cell_lengths(steps, spec, "_text", (degree, degree * math.cos(middle)))
+    passed = lengths.groupBy("request_id", "route_idx", "cell_id").agg(F.sum("km").alias("km"))
+    weighed = passed.join(_cell_weights(cells, spec), "cell_id", "left").groupBy("request_id", "route_idx").agg(
+        F.sum("km").alias("length_km"), F.sum(F.col("km") * F.coalesce("total_count", F.lit(0))).alias("exposure"))
+
+    known = lambda c: F.when(~F.col("_bad"), F.coalesce(F.col(c), F.lit(0.0)))
+    scored = bad.join(weighed, ["request_id", "route_idx"], "left").select(
+        "request_id", "route_idx", known("length_km").alias("length_km"), known("exposure").alias("exposure"))
+    return scored.withColumn("mean_count", F.when(F.col("length_km") > 0, F.col("exposure") / F.col("length_km")))
+
+
 def rank_routes(report: DataFrame) -> DataFrame:
     """The routes of a route report, ranked within their request by score per sampled point.
 

@@ -114,6 +114,7 @@ JOBS: dict[str, Job] = {
     "area_complaint_profile": Job(areas.area_complaint_profile, write_parquet),
     "route_report": Job(routes.route_report, write_parquet),
     "route_danger_ranking": Job(routes.route_danger_ranking, write_parquet),
+    "route_length_exposure": Job(routes.route_length_exposure, write_parquet),
 }
 
 

@@ -56,3 +56,8 @@ def route_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_danger_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each request's routes ordered by danger per sampled point, so that long and short ones compare fairly."""
     return routes.rank_routes(route_report(spark, tables_dir))
+
+
+def route_length_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each route of the valid requests followed through the cells it crosses, weighed by their complaints."""
+    return routes.length_exposure(_directions(spark, tables_dir), cells.cell_sex_map(spark, tables_dir), grid.preset_grid())

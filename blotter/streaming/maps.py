@@ -35,8 +35,8 @@ _COUNTS = ("total_count", "male", "female")
 _DETAILS = ("KY_CD", "OFNS_DESC", "SUSP_AGE_GROUP", "Latitude", "Longitude", "VIC_SEX", "VIC_AGE_GROUP", "VIC_RACE")
 
 
-def _grouped_arrivals(records: DataFrame) -> DataFrame:
-    """The stream's keyed state: one entry per complaint id, and one per year and label of the offense series.
+def _grouped_arrivals(records: DataFrame, with_series: bool) -> DataFrame:
+    """The stream's keyed state: one entry per complaint id and, if asked for, per year and label of the offense series.
 
     Both kinds share one aggregation, so that one batch updates all tables. ``batch`` is the time that Spark
     gave to the running batch; it is the same if the batch is repeated. The stamps of an id's records tell how
@@ -45,12 +45,12 @@ def _grouped_arrivals(records: DataFrame) -> DataFrame:
     detail = F.when(is_valid_date("CMPLNT_FR_DT") & in_box() & F.col("KY_CD").isNotNull(), F.struct(*_DETAILS))
     entry = lambda kind, key, year, what: F.struct(
         F.lit(kind).alias("kind"), F.col(key).alias("key"), year.alias("year"), what.alias("detail"))
-    entries = F.array(
-        F.when(F.col("CMPLNT_NUM").isNotNull(), entry("id", "CMPLNT_NUM", F.lit(None).cast("int"), detail)),
-        F.when(F.col("RPT_DT").isNotNull(), entry("series", "OFNS_DESC", report_year("RPT_DT"), F.when(F.lit(False), detail))),
-    )
+    entries = [F.when(F.col("CMPLNT_NUM").isNotNull(), entry("id", "CMPLNT_NUM", F.lit(None).cast("int"), detail))]
+    if with_series:
+        of_series = entry("series", "OFNS_DESC", report_year("RPT_DT"), F.when(F.lit(False), detail))
+        entries.append(F.when(F.col("RPT_DT").isNotNull(), of_series))
     now = F.unix_micros(F.current_timestamp())
-    keyed = records.select(F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"), now.alias("stamp"))
+    keyed = records.select(F.explode(F.array(*entries)).alias("e"), now.alias("stamp")).where("e is not null")
     stamped = F.struct(F.col("stamp"), F.col("e.detail").alias("detail"))
     grouped = keyed.groupBy(*[F.col(f"e.{c}").alias(c) for c in ("kind", "key", "year")]).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("stamp").cast("decimal(20,0)")).alias("stamps"),
@@ -83,7 +83,7 @@ def _counted_cells(labels: DataFrame, cells: DataFrame) -> DataFrame:
     return cells.join(codes, "KY_CD", "left_semi")
 
 
-def _run(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str, by: Sequence[str],
+def _run(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str, by: Sequence[str], with_series: bool,
          tables: Callable[[DataFrame, DataFrame], dict[str, DataFrame]], max_files_per_batch: int | None) -> None:
     spec, state = grid.preset_grid(), os.path.join(checkpoint_dir, "state")
     records = stream_table(spark, source_dir, "complaints", schema.COMPLAINTS, max_files_per_batch)
@@ -109,7 +109,7 @@ def _run(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir:
             publish(spark, output_dir, batch_id, tables(_counted_cells(labels, cells), series))
         batch.unpersist()
 
-    query = (_grouped_arrivals(records).writeStream.outputMode("update").foreachBatch(update)
+    query = (_grouped_arrivals(records, with_series).writeStream.outputMode("update").foreachBatch(update)
              .option("checkpointLocation", os.path.join(checkpoint_dir, "offsets")).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -123,7 +123,7 @@ def run_cell_sex_map_stream(spark: SparkSession, source_dir: str, checkpoint_dir
     """
     spec = grid.preset_grid()
     tables = lambda cells, series: {"cell_sex_map": profiles.sex_map_from_counts(cells, spec)}
-    _run(spark, source_dir, checkpoint_dir, output_dir, (), tables, max_files_per_batch)
+    _run(spark, source_dir, checkpoint_dir, output_dir, (), False, tables, max_files_per_batch)
 
 
 def run_map_tables_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str,
@@ -144,4 +144,4 @@ def run_map_tables_stream(spark: SparkSession, source_dir: str, checkpoint_dir:
             "yearly_by_offense": series.select("year", "OFNS_DESC", "n"),
         }
 
-    _run(spark, source_dir, checkpoint_dir, output_dir, ("VIC_AGE_GROUP", "VIC_RACE"), tables, max_files_per_batch)
+    _run(spark, source_dir, checkpoint_dir, output_dir, ("VIC_AGE_GROUP", "VIC_RACE"), True, tables, max_files_per_batch)

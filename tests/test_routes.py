@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.functions.polyline import explode_points, polyline_malformed
+from blotter.functions.polyline import cell_lengths, explode_points, polyline_malformed
+from blotter.operators import grid
 from blotter.operators import routes as route_ops
-from blotter.plans import cells_sql, routes, routes_sql
+from blotter.plans import cells, cells_sql, routes, routes_sql
 from conftest import assert_same, duck, rows_of_spark
 
 DLAT = 0.0013970348184950516
@@ -191,3 +193,67 @@ def test_routes_rank_by_score_per_sample(spark):
     got = {(r.request_id, r.route_idx): (r.score_per_sample, r.danger_rank) for r in route_ops.rank_routes(report).collect()}
     assert got == {(1, 0): (5.0, 1), (1, 2): (5.0, 2), (1, 1): (20.0, 3), (1, 3): (None, None), (1, 4): (None, None),
                    (2, 0): (0.0, 1)}
+
+
+def encode(points):
+    """Plain encoder of the public polyline format, for made-up paths."""
+    out, last = [], (0, 0)
+    for point in points:
+        now = tuple(round(x * 100000) for x in point)
+        for a, b in zip(now, last):
+            value = (a - b) << 1 if a >= b else ~((a - b) << 1)
+            while value >= 32:
+                out.append(chr((value & 31 | 32) + 63))
+                value >>= 5
+            out.append(chr(value + 63))
+        last = now
+    return "".join(out)
+
+
+SMALL = grid.GridSpec(lat0=0.0, lon0=0.0, dlat=0.25, dlon=0.5, rows=4, cols=3)
+
+
+@pytest.mark.parametrize("path,want", [
+    ([(0.1, 0.1), (0.1, 1.1)], {0: 0.4, 1: 0.5, 2: 0.1}),
+    ([(0.1, 1.1), (0.1, 0.7), (0.1, 0.1)], {0: 0.4, 1: 0.5, 2: 0.1}),           # turned round, a further point
+    ([(0.25, 0.0), (0.25, 0.5)], {3: 0.5}),                                      # along an edge: the cell north of it
+    ([(0.0, 0.5), (0.25, 0.5)], {1: 0.25}),                                      # the cell east of it
+    ([(0.0, 0.0), (0.5, 1.0)], {0: 0.3125**0.5, 4: 0.3125**0.5}),                # through a corner
+    ([(-1.0, 0.1), (0.1, 0.1)], {None: 1.0, 0: 0.1}),                            # from outside
+    ([(0.9, 1.4), (5.0, 1.4)], {11: 0.1, None: 4.0}),
+    ([(0.1, 0.1), (0.1, 0.1)], {0: 0.0}),
+    ([(0.1, 0.1)], {}),
+])
+def test_lengths_per_cell(spark, path, want):
+    got = cell_lengths(spark.createDataFrame([(encode(path),)], "points string"), SMALL)
+    assert {r["cell_id"]: r["km"] for r in got.collect()} == pytest.approx(want)
+
+
+def test_exposure_adds_up_on_stored_routes(spark, odd):
+    found = {(r["request_id"], r["route_idx"]): r for r in routes.route_length_exposure(spark, odd).collect()}
+    report = routes.route_report(spark, odd).where("route_idx is not null").collect()
+    assert set(found) == {(r["request_id"], r["route_idx"]) for r in report}
+    counts = {r["cell_id"]: r["total_count"] for r in cells.cell_sex_map(spark, odd).collect()}
+    km = math.pi / 180 * 6371
+    wide = math.cos(math.radians(40.705))
+    lengths, exposures, bad = {}, {}, set()
+    for request, route, _, _, text in plain_steps(odd):
+        points = decode_plain(text)
+        if points is None:
+            bad.add((request, route))
+        for (a, b), (c, d) in zip(points or [], (points or [])[1:]):
+            length = km * math.hypot(c - a, (d - b) * wide)
+            lengths[request, route] = lengths.get((request, route), 0) + length
+            parts = 400  # the way through each cell, by many small steps
+            for i in range(parts):
+                lat, lng = a + (c - a) * (i + 0.5) / parts, b + (d - b) * (i + 0.5) / parts
+                r, q = math.floor((lat - 40.49) / DLAT), math.floor((lng + 74.27) / DLON)
+                n = counts.get(r * 320 + q, 0) if 0 <= r < 307 and 0 <= q < 320 else 0
+                exposures[request, route] = exposures.get((request, route), 0) + n * length / parts
+    for key, row in found.items():
+        if key in bad:
+            assert (row["length_km"], row["exposure"], row["mean_count"]) == (None, None, None)
+        else:
+            assert row["length_km"] == pytest.approx(lengths.get(key, 0))
+            assert row["exposure"] == pytest.approx(exposures.get(key, 0), rel=0.02, abs=0.5)
+            assert row["mean_count"] == (pytest.approx(row["exposure"] / row["length_km"]) if row["length_km"] else None)
