@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import contamination, language, licenses, lines, mixing, near_duplicates, neighbours, pages, phrases, suffixes
+from blotter.llm import contamination, language, licenses, lines, mixing, near_duplicates, neighbours, pages, phrases, suffixes, warc
+from blotter.session import scratch_path
 from blotter.sources.tables import table_path
 
 
@@ -80,3 +81,10 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = read(spark, tables_dir, "pages")
     found = pages.extract_main_text(table, pages.fit_pages(table))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page written to archives and read back through their index: its payload and how it is stored."""
+    table, folder = read(spark, tables_dir, "pages"), scratch_path(spark, "archives")
+    warc.write_archives(table, folder)
+    return warc.captured_payloads(warc.index_archives(spark, folder), table.select("url")).drop("url")
