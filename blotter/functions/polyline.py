@@ -20,6 +20,8 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -186,6 +188,38 @@ def _cut_segments(lat0: np.ndarray, lng0: np.ndarray, lat1: np.ndarray, lng1: np
     return of, np.where(inside, row * cols + col, -1), part * km[of]
 
 
+def with_paths(df: DataFrame, texts: str = "texts", out: str = "paths") -> DataFrame:
+    """Add the decoded points of every text in the array column ``texts``, as one array of points per text.
+
+    An empty text has no points; a NULL or malformed one gives NULL. Batches are decoded as whole Arrow arrays,
+    so rows keep their other columns without a shuffle.
+    """
+    point = T.StructType([T.StructField("lat", T.DoubleType()), T.StructField("lng", T.DoubleType())])
+    good = F.transform(texts, lambda t: F.when(~polyline_malformed(t), t))
+    schema = T.StructType([*df.schema.fields, T.StructField(out, T.ArrayType(T.ArrayType(point)))])
+
+    def decode(batches):
+        for batch in batches:
+            lists = batch.column(batch.num_columns - 1)
+            listed = lists.flatten()
+            held = listed.to_pylist()
+            full = [i for i, text in enumerate(held) if text]
+            pieces = list(_decode_chunks([held[i] for i in full]))
+            of, _, lat, lng = (np.concatenate(x) for x in zip(*pieces)) if pieces else [np.zeros(0)] * 4
+            order = np.argsort(of, kind="stable")  # texts with long values are decoded apart from the others
+            sizes = np.zeros(len(held), np.int64)
+            sizes[full] = np.bincount(of.astype(np.int64), minlength=len(full))
+            points = pa.StructArray.from_arrays([pa.array(lat[order], pa.float64()), pa.array(lng[order], pa.float64())], ["lat", "lng"])
+            ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+            missing = np.array([text is None for text in held], bool)
+            paths = pa.ListArray.from_arrays(pa.array(ends), points, mask=pa.array(missing))
+            rows = np.concatenate(([0], np.cumsum(pc.list_value_length(lists).fill_null(0)))).astype(np.int32)
+            whole = pa.ListArray.from_arrays(pa.array(rows), paths, mask=lists.is_null())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], whole], [*batch.schema.names[:-1], out])
+
+    return df.withColumn("_good", good).mapInArrow(decode, schema)
+
+
 def explode_points(df: DataFrame, text: str = "points", stride: int = 1) -> DataFrame:
     """One row per decoded point (every ``stride``-th) of each row's polyline.
 

@@ -37,14 +37,18 @@ def keep_unique_keys(df: DataFrame, key: str = "CMPLNT_NUM") -> DataFrame:
     map side. The repeated keys are few; they are saved once, and while they
     fit a broadcast no row is shuffled to drop them.
     """
+    return df.where(F.col(key).isNotNull()).join(repeated_keys(df, key), on=key, how="left_anti")
+
+
+def repeated_keys(df: DataFrame, key: str = "CMPLNT_NUM") -> DataFrame:
+    """The keys that occur more than once, saved, and marked for broadcast while they are few."""
     repeated = (
         df.select(key).where(F.col(key).isNotNull())
         .groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
         .where(F.col("_copies") > 1)
         .select(key)
     )
-    repeated = broadcast_if_small(repeated, MAX_BROADCAST_KEYS)
-    return df.where(F.col(key).isNotNull()).join(repeated, on=key, how="left_anti")
+    return broadcast_if_small(repeated, MAX_BROADCAST_KEYS)
 
 
 def filter_valid_date(df: DataFrame, col: str = "CMPLNT_FR_DT") -> DataFrame:
@@ -154,9 +158,10 @@ def repair_labels(
     code's canonical label (NULL when it has none) and NULL labels stay NULL.
     The per-code table is broadcast when small, else joined by shuffle.
     """
-    stats = label_stats(df, code, label)
-    if keep_n_labels is not None:
-        stats = stats.where(F.col("n_labels") == keep_n_labels)
+    if keep_n_labels is None:
+        stats = canonical_labels(df, code, label)
+    else:
+        stats = label_stats(df, code, label).where(F.col("n_labels") == keep_n_labels)
     stats = broadcast_if_small(stats.select(code, "canonical"), MAX_BROADCAST_CODES)
     if keep_n_labels is not None:
         joined = df.join(stats, on=code, how="inner")
@@ -196,3 +201,21 @@ def clean_complaints(raw: DataFrame, corrected: bool = False) -> DataFrame:
     df = filter_domain(df, "SUSP_AGE_GROUP", presets.SUSPECT_AGE_ALLOWED)
     df = replace_sentinel(df, ("SUSP_AGE_GROUP", "SUSP_RACE"))
     return df
+
+
+def dropped_complaints(raw: DataFrame) -> DataFrame:
+    """Every raw row that :func:`clean_complaints` drops, unchanged, with the first ``reason`` that applies.
+
+    In order: ``missing id``, ``repeated id``, ``start date``, ``position``, ``offense code`` (none, or not exactly two
+    labels among the rows left so far) and ``suspect age``. Together with the clean rows they are all raw rows.
+    """
+    marked = raw.join(repeated_keys(raw).withColumn("_repeated", F.lit(True)), "CMPLNT_NUM", "left")
+    marked = marked.withColumn("_early", F.when(F.col("CMPLNT_NUM").isNull(), "missing id")
+                               .when(F.col("_repeated"), "repeated id")
+                               .when(parse_date("CMPLNT_FR_DT").isNull(), "start date")
+                               .when(~F.coalesce(in_box(), F.lit(False)), "position"))
+    codes = label_stats(marked.where("_early is null")).where("n_labels = 2 and KY_CD is not null")
+    codes = broadcast_if_small(codes.select("KY_CD", F.lit(True).alias("_kept")), MAX_BROADCAST_CODES)
+    allowed = F.coalesce(F.col("SUSP_AGE_GROUP").isin(list(presets.SUSPECT_AGE_ALLOWED)), F.lit(False))
+    reason = F.coalesce("_early", F.when(F.col("_kept").isNull(), "offense code").when(~allowed, "suspect age"))
+    return marked.join(codes, "KY_CD", "left").select(*raw.columns, reason.alias("reason")).where("reason is not null")

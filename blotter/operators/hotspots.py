@@ -15,7 +15,7 @@ from blotter.session import checkpointed
 _AROUND = [(r, c) for r in (-1, 0, 1) for c in (-1, 0, 1)]
 
 
-def _spread(cells: DataFrame, spec: GridSpec) -> DataFrame:
+def spread_cells(cells: DataFrame, spec: GridSpec) -> DataFrame:
     """Each row once for its own cell and each of the up to eight cells around it (``near``), with ``own`` on its own."""
     steps = F.array(*[F.struct(F.lit(r).alias("r"), F.lit(c).alias("c")) for r, c in _AROUND])
     row, col = spec.row_of(F.col("cell_id")) + F.col("_s.r"), spec.col_of(F.col("cell_id")) + F.col("_s.c")
@@ -36,7 +36,7 @@ def hotspot_scores(counts: DataFrame, spec: GridSpec) -> DataFrame:
     cells = spec.n_cells
     mean = (total["n"] or 0) / cells
     deviation = math.sqrt(max(0.0, (total["squares"] or 0) / cells - mean * mean))
-    near = _spread(counts.select("cell_id", "n"), spec)
+    near = spread_cells(counts.select("cell_id", "n"), spec)
     blocks = near.groupBy("near").agg(F.sum("n").alias("_sum"), F.sum(F.when(F.col("own"), F.col("n"))).alias("n"))
     blocks = blocks.withColumnRenamed("near", "cell_id").where(F.lit(deviation > 0))
     span = lambda at, last: 3 - (at == 0).cast("int") - (at == last).cast("int")
@@ -55,7 +55,7 @@ def find_hotspots(indexed: DataFrame, spec: GridSpec, least_z: float = presets.H
     """
     counts = checkpointed(indexed.groupBy("cell_id").agg(F.count(F.lit(1)).alias("n")))
     hot = checkpointed(hotspot_scores(counts, spec).where(F.col("z") >= least_z))
-    pairs = _spread(hot.select("cell_id"), spec).where("near <= cell_id")
+    pairs = spread_cells(hot.select("cell_id"), spec).where("near <= cell_id")
     links = pairs.join(hot.select(F.col("cell_id").alias("near")), "near").select(
         F.col("cell_id").alias("a"), F.col("near").alias("b"))
     groups = linked_groups(links).select(F.col("id").alias("cell_id"), F.col("group_id").alias("hotspot_id"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter import presets
-from blotter.functions.polyline import cell_lengths, explode_points, polyline_malformed
+from blotter.functions.polyline import cell_lengths, explode_points, polyline_malformed, with_paths
 from blotter.operators.grid import GridSpec, per_cell
 from blotter.operators.spatial import assign_cells
 
@@ -64,9 +64,9 @@ def route_rows(requests: DataFrame) -> DataFrame:
     return requests.select("*", F.posexplode("routes").alias("route_idx", "route")).drop("routes")
 
 
-def flatten_bounds(route: str = "route") -> dict[str, Column]:
+def flatten_bounds(route: str | Column = "route") -> dict[str, Column]:
     """The route's south-west / north-east corners as four edges."""
-    b = F.col(route).getField("bounds")
+    b = (F.col(route) if isinstance(route, str) else route).getField("bounds")
     return {
         "south": b.getField("southwest").getField("lat"),
         "west": b.getField("southwest").getField("lng"),
@@ -182,6 +182,33 @@ def route_report(directions: DataFrame, cells: DataFrame, spec: GridSpec,
     return good.unionByName(invalid)
 
 
+def route_responses(directions: DataFrame, cells: DataFrame, spec: GridSpec) -> DataFrame:
+    """The whole answer to each stored request: ``request_id, error, status, request, routes, scores``.
+
+    Routes keep their order and nesting; their bounds are flat and every step has its decoded ``path`` (NULL when
+    malformed). ``scores`` has each route's score of :func:`route_report`. Empty lists stay empty and NULL ones
+    NULL. An invalid request has nothing but its ``error``.
+    """
+    requests = distinct_requests(directions).withColumn("error", request_error())
+    valid = with_request(requests.where("error is null"))
+    texts = lambda route: F.flatten(F.transform(F.coalesce(route["legs"], F.array()), lambda leg: F.transform(
+        F.coalesce(leg["steps"], F.array()), lambda step: step["polyline"]["points"])))
+    every = F.array_compact(F.array_distinct(F.flatten(F.transform(F.coalesce("routes", F.array()), texts))))
+    decoded = with_paths(valid.withColumn("texts", every)).withColumn("paths", F.map_from_arrays("texts", "paths"))
+    step = lambda s: F.struct(s["polyline"].alias("polyline"), F.try_element_at("paths", s["polyline"]["points"]).alias("path"))
+    leg = lambda x: F.struct(F.transform(x["steps"], step).alias("steps"))
+    route = lambda r: F.struct(F.struct(*[v.alias(k) for k, v in flatten_bounds(r).items()]).alias("bounds"),
+                               F.transform(r["legs"], leg).alias("legs"))
+
+    scored = route_report(valid.select(*directions.columns), cells, spec, deduplicate=False)
+    scores = scored.groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct("route_idx", "score")))["score"].alias("_scores"))
+    whole = decoded.join(scores, "request_id", "left").select(
+        "request_id", "error", "status", "request", F.transform("routes", route).alias("routes"),
+        F.when(F.size("routes") > 0, F.col("_scores")).when(F.col("routes").isNotNull(), F.array().cast("array<bigint>")).alias("scores"))
+    invalid = requests.where("error is not null").select("request_id", "error")
+    return whole.unionByName(invalid, allowMissingColumns=True)
+
+
 def length_exposure(directions: DataFrame, cells: DataFrame, spec: GridSpec) -> DataFrame:
     """How many complaints each route of the valid requests passes, weighed by the way through their cells.
 

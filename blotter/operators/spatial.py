@@ -130,7 +130,7 @@ def join_within(polygons: DataFrame, boxes: DataFrame, spec: GridSpec,
     polygon lies within a box when its envelope's smallest and largest
     longitude and latitude all fall inside the box's closed bounds (widened
     by ``tolerance``). A containing box must contain the envelope's south-west
-    corner, so the polygons are bucketed by the grid cells holding that
+    corner, so the polygons are bucketed by the grid cells that can hold that
     corner and equi-joined on the cell id before the exact test: no nested
     loop, and the box side is bounded by the grid size.
     """
@@ -141,11 +141,15 @@ def join_within(polygons: DataFrame, boxes: DataFrame, spec: GridSpec,
         "_env_s": F.array_min(lats), "_env_n": F.array_max(lats),
     })
     if tolerance:
-        corner_lat = F.col("_env_s") + F.lit(tolerance)
-        corner_lon = F.col("_env_w") + F.lit(tolerance)
+        # With room to spare, a box may hold the corner from any cell that close to it.
+        near = lambda x, origin, step, n: F.sequence(
+            F.greatest(F.lit(0), F.least(F.lit(n), F.floor((x - tolerance - origin) / step) - 1)),
+            F.least(F.lit(n), F.greatest(F.lit(0), F.floor((x + tolerance - origin) / step) + 1)))
+        env = env.withColumn("_row", F.explode(near(F.col("_env_s"), spec.lat0, spec.dlat, spec.rows - 1)))
+        env = env.withColumn("_col", F.explode(near(F.col("_env_w"), spec.lon0, spec.dlon, spec.cols - 1)))
+        env = env.withColumn("_bucket", F.col("_row") * spec.cols + F.col("_col")).drop("_row", "_col")
     else:
-        corner_lat, corner_lon = F.col("_env_s"), F.col("_env_w")
-    env = assign_cells(env, spec, corner_lat, corner_lon, "closed", out="_bucket")
+        env = assign_cells(env, spec, "_env_s", "_env_w", "closed", out="_bucket")
     b = boxes.withColumnRenamed("cell_id", "_bucket")
     t = F.lit(tolerance)
     within = (

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import report_year
+from blotter.functions.dates import parse_date, report_year
 from blotter.session import checkpointed
 
 
@@ -108,3 +108,27 @@ def pivot_series(series: DataFrame, category: str, values: Sequence[str] | None
     wide = wide.toDF(*[f"_c{i}" for i in range(len(names))])
     values_out = [F.coalesce(F.col(f"_c{i}"), F.lit(0)).cast("bigint").alias(names[i]) for i in range(1, len(names))]
     return wide.select(F.col("_c0").alias("year"), *values_out)
+
+
+def monthly_surges(complaints: DataFrame, by: Sequence[str] = ("ADDR_PCT_CD", "KY_CD"), date_col: str = "RPT_DT") -> DataFrame:
+    """``by..., month, n, expected, surge`` for every month in which a precinct has complaints of an offense.
+
+    ``expected`` is the mean of the twelve months before. A month surges when its number lies more than three
+    standard errors above that: ``n > expected + 3 * sqrt(expected + 1)``, worked out in whole numbers. Months count only
+    if the twelve before them have complaints of any kind, so the first year gives no rows. Rows without a
+    valid date or one of the keys are left out.
+    """
+    day = parse_date(date_col)
+    known = day.isNotNull()
+    for key in by:
+        known = known & F.col(key).isNotNull()
+    counts = checkpointed(complaints.where(known).groupBy(*by, (F.year(day) * 12 + F.month(day) - 1).alias("_m")).agg(
+        F.count(F.lit(1)).alias("n")))
+    year_before = lambda w: w.orderBy("_m").rangeBetween(-12, -1)
+    # One row per calendar month: their number is bounded by the calendar.
+    months = counts.select("_m").distinct().withColumn("_k", F.count(F.lit(1)).over(year_before(Window.partitionBy())))
+    before = F.coalesce(F.sum("n").over(year_before(Window.partitionBy(*by))), F.lit(0))
+    rows = counts.withColumn("_s", before).join(F.broadcast(months.where("_k = 12").select("_m")), "_m")
+    over = 12 * F.col("n") - F.col("_s")
+    return rows.select(*by, F.make_date(F.floor(F.col("_m") / 12).cast("int"), (F.col("_m") % 12 + 1).cast("int"), F.lit(1)).alias("month"),
+                       "n", (F.col("_s") / 12).alias("expected"), ((over > 0) & (over * over > 108 * (F.col("_s") + 12))).alias("surge"))

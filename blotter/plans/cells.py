@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import presets
-from blotter.functions.dates import report_year
-from blotter.operators import cleaning, forecast, grid, hotspots, layers, profiles, spatial
+from blotter.functions.dates import parse_date, report_year
+from blotter.operators import cleaning, forecast, grid, hotspots, layers, near_repeats, profiles, spatial
 from blotter.session import checkpointed
 from blotter.sources.tables import read_complaints, table_path
 
@@ -56,6 +56,19 @@ def cell_sex_map_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.cell_sex_map(index_complaints_to_cells(spark, tables_dir), grid.preset_grid(), corrected=True)
 
 
+def quarantine_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw record that the full cleaning drops, with the reason."""
+    return cleaning.dropped_complaints(_raw(spark, tables_dir))
+
+
+def near_repeat_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per offense code, whether complaints draw further ones close by and soon after."""
+    spec = grid.preset_grid()
+    clean = clean_complaints_corrected(spark, tables_dir).where("KY_CD is not null")
+    placed = spatial.assign_cells(clean, spec, edges="half_open")
+    return near_repeats.near_repeat_profile(placed.withColumn("day", F.unix_date(parse_date("CMPLNT_FR_DT"))), spec)
+
+
 def cell_yearly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per occupied preset cell and report year, the clean complaints: where incidents grow or shrink."""
     return profiles.cell_yearly_counts(index_complaints_to_cells(spark, tables_dir))

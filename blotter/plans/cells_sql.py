@@ -322,3 +322,54 @@ FROM indexed GROUP BY ALL"""
 
 PRECINCT_CELL_OVERLAP_SQL = f"""WITH {INDEXED_CTE}
 SELECT ADDR_PCT_CD, cell_id, count(*) AS n FROM indexed GROUP BY ALL"""
+
+QUARANTINE_COMPLAINTS_SQL = f"""
+WITH marked AS (
+  SELECT *, CASE
+    WHEN CMPLNT_NUM IS NULL THEN 'missing id'
+    WHEN count(*) OVER (PARTITION BY CMPLNT_NUM) > 1 THEN 'repeated id'
+    WHEN NOT coalesce({_VALID_FR_DT}, false) THEN 'start date'
+    WHEN NOT coalesce(Longitude BETWEEN -76 AND -70 AND Latitude BETWEEN 40 AND 42, false) THEN 'position'
+  END AS early
+  FROM complaints
+),
+codes AS (
+  SELECT KY_CD FROM marked WHERE early IS NULL AND OFNS_DESC IS NOT NULL AND KY_CD IS NOT NULL
+  GROUP BY KY_CD HAVING count(DISTINCT OFNS_DESC) = 2
+)
+SELECT * FROM (
+  SELECT * EXCLUDE (early), CASE
+    WHEN early IS NOT NULL THEN early
+    WHEN KY_CD IS NULL OR KY_CD NOT IN (SELECT KY_CD FROM codes) THEN 'offense code'
+    WHEN SUSP_AGE_GROUP IS NULL
+      OR SUSP_AGE_GROUP NOT IN ('<18', '18-24', '25-44', '45-64', '65+', 'UNKNOWN', '(null)') THEN 'suspect age'
+  END AS reason
+  FROM marked
+) WHERE reason IS NOT NULL"""
+
+# Every pair of complaints of a code, compared one by one.
+NEAR_REPEAT_PROFILE_SQL = f"""
+WITH clean AS ({CLEAN_COMPLAINTS_CORRECTED_SQL}),
+{_GRID_CTE},
+placed AS (
+  SELECT CMPLNT_NUM, KY_CD, strptime(CMPLNT_FR_DT, '%m/%d/%Y') AS day, cell_id // 320 AS r, cell_id % 320 AS c
+  FROM clean JOIN grid
+    ON Latitude >= min_lat AND Latitude < max_lat AND Longitude >= min_lon AND Longitude < max_lon
+  WHERE KY_CD IS NOT NULL
+),
+pairs AS (
+  SELECT a.KY_CD, count(*) FILTER (near) AS near_pairs, count(*) FILTER (soon) AS soon_pairs,
+         count(*) FILTER (near AND soon) AS both_pairs
+  FROM (
+    SELECT a.KY_CD, abs(a.r - b.r) <= 1 AND abs(a.c - b.c) <= 1 AS near,
+           abs(date_diff('day', a.day, b.day)) <= 14 AS soon
+    FROM placed a JOIN placed b ON a.KY_CD = b.KY_CD AND a.CMPLNT_NUM < b.CMPLNT_NUM
+  ) a GROUP BY a.KY_CD
+),
+counted AS (
+  SELECT KY_CD, n, coalesce(near_pairs, 0) AS near_pairs, coalesce(soon_pairs, 0) AS soon_pairs,
+         coalesce(both_pairs, 0) AS both_pairs,
+         CASE WHEN n > 1 THEN CAST(near_pairs AS DOUBLE) * soon_pairs / (n * (n - 1) / 2) END AS expected
+  FROM (SELECT KY_CD, count(*) AS n FROM placed GROUP BY KY_CD) LEFT JOIN pairs USING (KY_CD)
+)
+SELECT *, CASE WHEN expected > 0 THEN both_pairs / expected END AS ratio FROM counted"""

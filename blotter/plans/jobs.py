@@ -33,6 +33,11 @@ def write_csv(df: DataFrame, path: str, mode: str) -> None:
     sink_csv(df, path, header=True, mode=mode)
 
 
+def write_json(df: DataFrame, path: str, mode: str) -> None:
+    """One JSON object per row, NULL fields included."""
+    df.write.mode(mode).option("ignoreNullFields", False).json(path)
+
+
 def write_sorted_by_cell(df: DataFrame, path: str, mode: str) -> None:
     """Cell tables, globally ordered by cell id (range-partitioned, then sorted)."""
     df.orderBy("cell_id").write.mode(mode).parquet(path)
@@ -107,6 +112,10 @@ JOBS: dict[str, Job] = {
     "age_class_layer": Job(cells.age_class_layer, write_layer),
     "race_class_layer": Job(cells.race_class_layer, write_layer),
     "join_within_grid": Job(cells.join_within_grid, write_parquet),
+    "quarantine_complaints": Job(cells.quarantine_complaints, write_partitioned("reason")),
+    "near_repeat_profile": Job(cells.near_repeat_profile, write_parquet),
+    "precinct_surges": Job(reports.precinct_surges, write_parquet),
+    "label_code_book": Job(reports.label_code_book, write_csv),
     "complaint_hotspots": Job(cells.complaint_hotspots, write_sorted_by_cell),
     "cell_danger_forecast": Job(cells.cell_danger_forecast, write_sorted_by_cell),
     "scan_area_features": Job(areas.scan_area_features, write_parquet),
@@ -114,6 +123,7 @@ JOBS: dict[str, Job] = {
     "area_complaint_profile": Job(areas.area_complaint_profile, write_parquet),
     "route_report": Job(routes.route_report, write_parquet),
     "route_danger_ranking": Job(routes.route_danger_ranking, write_parquet),
+    "route_responses": Job(routes.route_responses, write_json),
     "route_length_exposure": Job(routes.route_length_exposure, write_parquet),
 }
 

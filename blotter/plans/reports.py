@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter import presets
-from blotter.operators import audit, trends
+from blotter.operators import audit, cleaning, labels, trends
 from blotter.session import scratch_path
 from blotter.sources.csv import scan_result_csv, sink_csv
 from blotter.sources.tables import read_complaints, table_path
@@ -159,3 +159,13 @@ def reload_series_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def precinct_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each precinct's monthly complaints of an offense against the year before, with the months that surge."""
+    return trends.monthly_surges(cleaning.clean_complaints(_raw(spark, tables_dir), corrected=True))
+
+
+def label_code_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The spelling variants of all offense and classification labels, with one standard label per group."""
+    return labels.label_code_book(_raw(spark, tables_dir))

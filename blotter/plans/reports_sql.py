@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the audit and trend jobs, over a view ``complaints``."""
 
+from blotter.plans.cells_sql import CLEAN_COMPLAINTS_CORRECTED_SQL
+
 
 def _parsed(col: str) -> str:
     """The date of ``col`` when it is exactly MM/dd/yyyy and real, else NULL."""
@@ -98,3 +100,26 @@ SELECT year,
        CAST(coalesce(sum(n) FILTER (WHERE VIC_SEX = 'F'), 0) AS BIGINT) AS F,
        CAST(coalesce(sum(n) FILTER (WHERE VIC_SEX = 'M'), 0) AS BIGINT) AS M
 FROM ({YEARLY_BY_VICTIM_SEX_SQL}) WHERE year IS NOT NULL GROUP BY year"""
+
+PRECINCT_SURGES_SQL = f"""
+WITH clean AS ({CLEAN_COMPLAINTS_CORRECTED_SQL}),
+dated AS (
+  SELECT ADDR_PCT_CD, KY_CD, date_trunc('month', {_parsed('RPT_DT')}) AS month
+  FROM clean WHERE ADDR_PCT_CD IS NOT NULL AND KY_CD IS NOT NULL AND ({_parsed('RPT_DT')}) IS NOT NULL
+),
+counts AS (SELECT ADDR_PCT_CD, KY_CD, month, count(*) AS n FROM dated GROUP BY ALL),
+months AS (SELECT DISTINCT month FROM counts),
+full_years AS (
+  SELECT a.month FROM months a JOIN months b ON b.month < a.month AND b.month >= a.month - INTERVAL 12 MONTH
+  GROUP BY a.month HAVING count(*) = 12
+),
+before AS (
+  SELECT a.ADDR_PCT_CD, a.KY_CD, a.month, a.n, CAST(coalesce(sum(b.n), 0) AS BIGINT) AS s
+  FROM counts a LEFT JOIN counts b ON a.ADDR_PCT_CD = b.ADDR_PCT_CD AND a.KY_CD = b.KY_CD
+    AND b.month < a.month AND b.month >= a.month - INTERVAL 12 MONTH
+  WHERE a.month IN (SELECT month FROM full_years)
+  GROUP BY ALL
+)
+SELECT ADDR_PCT_CD, KY_CD, CAST(month AS DATE) AS month, n, s / 12 AS expected,
+       12 * n > s AND (12 * n - s) * (12 * n - s) > 108 * (s + 12) AS surge
+FROM before"""

@@ -61,3 +61,8 @@ def route_danger_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_length_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each route of the valid requests followed through the cells it crosses, weighed by their complaints."""
     return routes.length_exposure(_directions(spark, tables_dir), cells.cell_sex_map(spark, tables_dir), grid.preset_grid())
+
+
+def route_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole answer to each stored request: its routes with flat bounds, decoded paths and danger scores."""
+    return routes.route_responses(_directions(spark, tables_dir), cells.cell_sex_map(spark, tables_dir), grid.preset_grid())

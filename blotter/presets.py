@@ -91,3 +91,9 @@ DEFAULT_SLICE_LABEL = "ADMINISTRATIVE CODE"
 
 # A cell belongs to a hotspot from this score: 99% confidence, both sides of the normal distribution.
 HOTSPOT_Z = 2.576
+
+# Columns in which two reports of the same incident agree.
+SAME_INCIDENT = ("KY_CD", "CMPLNT_FR_DT", "VIC_AGE_GROUP", "VIC_RACE", "VIC_SEX")
+
+# Code columns and the columns that hold their labels.
+CODED_LABELS = {"KY_CD": "OFNS_DESC", "PD_CD": "PD_DESC"}

@@ -31,9 +31,17 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType | None =
     """
     if schema is None:
         return spark.read.csv(path, header=True, inferSchema=True)
+    return _typed(scan_csv_strings(spark, path), schema)
+
+
+def scan_csv_strings(spark: SparkSession, path: str) -> DataFrame:
+    """Header CSV with every column as text. A missing value is NULL, a quoted empty one an empty text."""
     raw = spark.read.options(**_EXACT, multiLine=True, emptyValue=_EMPTY).csv(path)
-    value = lambda name: F.when(F.col(f"`{name}`") == _EMPTY, "").otherwise(F.col(f"`{name}`"))
-    return raw.select(*[value(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    return raw.select(*[F.when(F.col(f"`{c}`") == _EMPTY, "").otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns])
+
+
+def _typed(raw: DataFrame, schema: T.StructType) -> DataFrame:
+    return raw.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def import_complaints(spark: SparkSession, path: str) -> DataFrame:
@@ -45,26 +53,21 @@ def import_complaints(spark: SparkSession, path: str) -> DataFrame:
     return scan_csv_typed(spark, path, COMPLAINTS)
 
 
-def scan_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """Header CSV with every column as text."""
-    return spark.read.options(**_EXACT, multiLine=True).csv(path)
-
-
 def scan_result_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reload a result table written as header CSV part files, typed by ``schema``.
 
     Header lines repeated inside a file (as when part files were concatenated)
     are dropped: a row whose every field equals its column name is a header.
     Repeated headers are detected before casting, so they cannot turn into
-    rows of NULLs.
+    rows of NULLs. An empty text and a missing value stay two things.
     """
-    raw = spark.read.options(**_EXACT, multiLine=True).csv(path)
+    raw = scan_csv_strings(spark, path)
     names = [f.name for f in schema.fields]
     is_header = F.lit(True)
     for n in names:
         is_header = is_header & (F.col(f"`{n}`") == F.lit(n))
     kept = raw.where(~F.coalesce(is_header, F.lit(False)))
-    return kept.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    return _typed(kept, schema)
 
 
 def sink_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:

@@ -111,7 +111,7 @@ def test_yearly_matrix_fills_gaps_with_zero(spark):
 
 def test_csv_keeps_labels_exactly(spark, tmp_path):
     # Made-up labels with what CSV readers tend to change.
-    labels = [" outer spaces ", 'a "quoted" word', "two\nlines", "comma, inside", "back\\slash", None]
+    labels = [" outer spaces ", 'a "quoted" word', "two\nlines", "comma, inside", "back\\slash", "", None]
     df = spark.createDataFrame([(2019, label, 1) for label in labels], "year int, label string, n long")
     sink_csv(df, str(tmp_path / "series"))
     back = scan_result_csv(spark, str(tmp_path / "series"), df.schema)

@@ -123,6 +123,18 @@ def test_join_within_exact_and_overlap(spark):
     assert got == [(10, 0)]
 
 
+def test_join_within_with_tolerance_equals_testing_every_box(spark):
+    spec, t = GridSpec(0.0, 0.0, 1.0, 1.0, 3, 4), 0.1
+    boxes = grid.grid_cells(spark, spec)
+    spots = [(x, y, d) for x in (-0.15, -0.05, 0.5, 0.95, 1.05, 3.95, 4.05) for y in (-0.1, 0.92, 2.0, 3.05) for d in (0.05, 0.2, 1.15)]
+    polys = spark.createDataFrame(
+        [(i, [[x, y], [x, y + d], [x + d, y + d], [x, y]]) for i, (x, y, d) in enumerate(spots)], "polygon_id int, coordinates array<array<double>>")
+    want = sorted((i, b.cell_id) for i, (x, y, d) in enumerate(spots) for b in boxes.collect()
+                  if b.min_lon - t <= x and x + d <= b.max_lon + t and b.min_lat - t <= y and y + d <= b.max_lat + t)
+    got = spatial.join_within(polys, boxes, spec, tolerance=t)
+    assert sorted((r.polygon_id, r.cell_id) for r in got.collect()) == want
+
+
 def test_sex_ratio_classes(spark):
     pairs = [(3, 2), (5, 4), (1, 1), (4, 5), (2, 3), (0, 0)]
     df = spark.createDataFrame(pairs, "female long, male long")

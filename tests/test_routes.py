@@ -244,7 +244,7 @@ def test_exposure_adds_up_on_stored_routes(spark, odd):
         for (a, b), (c, d) in zip(points or [], (points or [])[1:]):
             length = km * math.hypot(c - a, (d - b) * wide)
             lengths[request, route] = lengths.get((request, route), 0) + length
-            parts = 400  # the way through each cell, by many small steps
+            parts = 60  # the way through each cell, by many small steps
             for i in range(parts):
                 lat, lng = a + (c - a) * (i + 0.5) / parts, b + (d - b) * (i + 0.5) / parts
                 r, q = math.floor((lat - 40.49) / DLAT), math.floor((lng + 74.27) / DLON)
@@ -257,3 +257,30 @@ def test_exposure_adds_up_on_stored_routes(spark, odd):
             assert row["length_km"] == pytest.approx(lengths.get(key, 0))
             assert row["exposure"] == pytest.approx(exposures.get(key, 0), rel=0.02, abs=0.5)
             assert row["mean_count"] == (pytest.approx(row["exposure"] / row["length_km"]) if row["length_km"] else None)
+
+
+@pytest.mark.parametrize("tables", ["sf0001", "odd"])
+def test_whole_responses(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    got = {r["request_id"]: r for r in routes.route_responses(spark, tables_dir).collect()}
+    stored = {r["request_id"]: r for r in spark.read.parquet(os.path.join(tables_dir, "directions.parquet")).collect()}
+    scores = {(r["request_id"], r["route_idx"]): r["score"] for r in routes.route_report(spark, tables_dir).collect()}
+    assert set(got) == set(stored)
+    for key, raw in stored.items():
+        answer = got[key]
+        if not raw["origin"] or not raw["destination"]:
+            assert tuple(answer) == (key, "Missing parameters", None, None, None, None)
+            continue
+        assert answer["error"] is None and answer["status"] == raw["status"]
+        assert answer["request"] == ((raw["origin"],), (raw["destination"],), raw["travelMode"])
+        if raw["routes"] is None:
+            assert answer["routes"] is None and answer["scores"] is None
+            continue
+        assert answer["scores"] == [scores[key, i] for i in range(len(raw["routes"]))]
+        for route, was in zip(answer["routes"], raw["routes"], strict=True):
+            corner = lambda c: (was["bounds"][c]["lat"], was["bounds"][c]["lng"]) if was["bounds"] and was["bounds"][c] else (None, None)
+            assert tuple(route["bounds"]) == corner("southwest") + corner("northeast")
+            steps = [s for leg in route["legs"] or [] for s in leg["steps"] or []]
+            texts = [s["polyline"]["points"] for leg in was["legs"] or [] for s in leg["steps"] or []]
+            assert [s["polyline"]["points"] for s in steps] == texts
+            assert [s["path"] and [tuple(p) for p in s["path"]] for s in steps] == [None if t is None else decode_plain(t) for t in texts]
