@@ -57,21 +57,22 @@ def dense_ranks(*keys: np.ndarray) -> np.ndarray:
     if sum(bits) <= 64:
         packed = keys[0].astype(np.uint64)
         for key, width in zip(keys[1:], bits[1:], strict=True):
-            packed = (packed << np.uint64(width)) | key.astype(np.uint64)
+            packed <<= np.uint64(width)
+            packed |= key.astype(np.uint64)
         keys = (packed,)
     order = np.argsort(keys[0]) if len(keys) == 1 else np.lexsort(keys[::-1])
     new = np.zeros(len(order), bool)
     for key in keys:
         new[1:] |= key[order[1:]] != key[order[:-1]]
-    ranks = np.empty(len(order), np.int64)
-    ranks[order] = np.cumsum(new) + 1
+    ranks = np.empty(len(order), np.int32)
+    ranks[order] = np.cumsum(new, dtype=np.int32) + 1
     return ranks
 
 
 def smaller(ranks: np.ndarray, counted: np.ndarray) -> np.ndarray:
     """For each row, how many of the ``counted`` rows have a smaller rank."""
     per_rank = np.bincount(ranks[counted], minlength=int(ranks.max(initial=0)) + 2)
-    return (np.cumsum(per_rank) - per_rank)[ranks]
+    return (np.cumsum(per_rank) - per_rank).astype(np.int32)[ranks]
 
 
 def suffix_ranks(letters: np.ndarray, depth: int) -> np.ndarray:
@@ -87,13 +88,13 @@ def suffix_ranks(letters: np.ndarray, depth: int) -> np.ndarray:
         deeper = suffix_ranks(joined + 1, -(-depth // 3))
         names = np.delete(deeper, len(one))
         names = dense_ranks(names)
-    rank = np.zeros(n + 5, np.int64)
+    rank = np.zeros(n + 5, np.int32)
     rank[sample] = names
     with_one, with_two = np.concatenate([zero, one]), np.concatenate([zero, two])
     by_one = dense_ranks(s[with_one], rank[with_one + 1])
     by_two = dense_ranks(s[with_two], s[with_two + 1], rank[with_two + 2])
     is_zero_one, is_zero_two = np.arange(len(with_one)) < len(zero), np.arange(len(with_two)) < len(zero)
-    place = np.zeros(n, np.int64)
+    place = np.zeros(n, np.int32)
     among = smaller(names, np.ones(len(names), bool))
     place[one] = among[: len(one)] + smaller(by_one, is_zero_one)[len(zero) :]
     place[two] = among[len(one) :] + smaller(by_two, is_zero_two)[len(zero) :]
@@ -112,6 +113,7 @@ def byte_suffix_order(data: np.ndarray, length: int) -> np.ndarray:
         strip[: len(padded[r : r + n * STRIDE])] = padded[r : r + n * STRIDE]
         strings.append(np.append(strip.view(">u8").astype(np.uint64), np.uint64(0)))
     letters = dense_ranks(np.concatenate(strings))
+    del strings
     ranks = suffix_ranks(letters, -(-length // STRIDE) + 1)
     at = np.arange(len(data))
     return np.argsort(ranks[(at % STRIDE) * (n + 1) + at // STRIDE])
@@ -250,6 +252,8 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     sorted_out = borders.repartition("mark").sortWithinPartitions("mark").mapInArrow(
         _sort, "doc_id long, low long, high long"
     )
+    # Saved first, so that no task holds the sorter's arrays and the lists of ranges at once.
+    sorted_out = checkpointed(sorted_out)
     copied = spans.join(bodies.where("copies > 1").select("mark", "body"), ["mark", "body"], "left_semi").select(
         "doc_id", F.col("start").alias("low"), (F.col("start") + F.col("width") - 1 + LENGTH).alias("high")
     )
