@@ -52,6 +52,11 @@ NOISE_WORDS = frozenset(
     "notice notices pagination pager popup promo promoted promotion recommended related replies reply respond search share sharing sidebar signup social "
     "sponsor sponsored subscribe tags toolbar widget".split()
 )
+#: Noise words that also name sections of an article; they don't count for a part that reads like prose.
+SECTION_WORDS = frozenset("discussion related".split())
+PROSE_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p ul ol dl figure table blockquote pre".split())
+#: Noise words that page builders give to any box; one that holds nearly all of an article is its frame.
+BOX_WORDS = frozenset("banner dialog form modal toolbar widget".split())
 #: Tags and class words of the content itself.
 CONTENT_WORDS = frozenset("article main story".split())
 
@@ -68,12 +73,13 @@ _TRAIT = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[-_]\S+|\S+[-_](?:open|cl
 class Node:
     """One element: its parent's number, its looks, and how much text and linked text it holds.
 
-    ``fenced`` says that it or an element around it carries a noise word.
+    ``noise`` says that it carries a noise word, ``fenced`` that it or an element around it does.
     """
 
     parent: int
     tag: str
     words: frozenset[str]
+    noise: bool = False
     fenced: bool = False
     text: int = 0
     linked: int = 0
@@ -93,6 +99,7 @@ class PageTree(HTMLParser):
         self.feed(html)
         self.close()
         self.end_block()
+        find_noise(self.nodes)
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
@@ -132,7 +139,6 @@ class PageTree(HTMLParser):
         if tag == "header" and any(self.nodes[n].tag in CONTENT_WORDS for n in self.open):
             tag = "heading"  # of the article, not of the page
         node = Node(self.open[-1], tag, frozenset(() if tag in ("html", "body") else _NAME.findall(_TRAIT.sub("", named))))
-        node.fenced = self.nodes[node.parent].fenced or said_by_words(node) < 0
         self.nodes.append(node)
         self.open.append(len(self.nodes) - 1)
         self.hidden += tag in HIDDEN
@@ -161,6 +167,34 @@ class PageTree(HTMLParser):
         node.linked += size if self.links else 0
 
 
+def find_noise(nodes: list[Node]) -> None:
+    """Mark the elements with noise words, once the whole page is known.
+
+    Inside an article a header is the article's own, a section may be called discussion or related work, and a
+    box around nearly all of its text is no noise, whatever its name.
+    """
+    n = len(nodes)
+    held, linked, article = [x.text for x in nodes], [x.linked for x in nodes], [0] * n
+    prose, other = [False] * n, [False] * n
+    for i in range(n - 1, 0, -1):
+        node, up = nodes[i], nodes[i].parent
+        held[up] += held[i]
+        linked[up] += linked[i]
+        prose[up] |= node.tag == "p" and held[i] > 0
+        other[up] |= node.tag not in PROSE_TAGS and node.tag not in INLINE
+    for i, node in enumerate(nodes[1:], 1):
+        article[i] = article[node.parent] or (i if node.tag in ("article", "main") else 0)
+        words = node.words & NOISE_WORDS
+        if words and article[node.parent]:
+            words -= {"header"}
+            if prose[i] and not other[i] and linked[i] * 2 < held[i]:
+                words -= SECTION_WORDS
+            if words <= BOX_WORDS and held[i] * 10 > held[article[i]] * 9:
+                words = frozenset()
+        node.noise = node.tag in NOISE_WORDS or bool(words)
+        node.fenced = nodes[node.parent].fenced or node.noise
+
+
 def looks(node: Node) -> tuple[str, ...]:
     """What the counted potentials see of an element; one without text of its own only holds others."""
     if not node.text:
@@ -170,7 +204,7 @@ def looks(node: Node) -> tuple[str, ...]:
 
 def said_by_words(node: Node) -> float:
     """What the tag and class words say: positive for content."""
-    if node.tag in NOISE_WORDS or node.words & NOISE_WORDS:
+    if node.noise:
         return -WORD_SAY
     return WORD_SAY if node.tag in CONTENT_WORDS or node.words & CONTENT_WORDS else 0.0
 

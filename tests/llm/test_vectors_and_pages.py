@@ -66,6 +66,28 @@ def test_parts_around_the_content_stay_out_at_any_length(spark):
     assert pages.main_text(around.format(f"<form id=page>{post}{post}</form>"), model) == f"{want}\n{want}"
 
 
+def test_an_article_keeps_its_title_boxes_and_sections():
+    say = "A sentence that says much about the matter at hand, and goes on for a while. " * 3
+    links = "".join(f"<li><a href=/{i}>Another post {i}</a></li>" for i in range(9))
+    around = "<header><h1>Site</h1></header><nav><ul><li><a href=x>Home</a></ul></nav>{}<footer>(c)</footer>"
+    want = "\n".join(["Head", say.strip(), "Part", say.strip()])
+    text = f"<p>{say}</p><h2>Part</h2><p>{say}</p>"
+    for body in (
+        f'<header class="entry-header"><h1>Head</h1></header>{text}',
+        f'<div class="entry-header"><h1>Head</h1></div>{text}',
+        f'<div class="elementor-widget-wrap"><div class="elementor-widget-container"><h1>Head</h1>{text}</div></div>',
+        f'<h1>Head</h1><div class="elementor-widget-container">{text}</div>',
+        f'<h1>Head</h1><p>{say}</p><section id="discussion"><h2>Part</h2><p>{say}</p></section>',
+        f'<h1>Head</h1><p>{say}</p><section id="related-work"><h2>Part</h2><p>{say}</p></section>',
+        f'<h1>Head</h1>{text}<div class="related"><h3>Related</h3><ul>{links}</ul></div>',
+        f'<h1>Head</h1>{text}<div class="discussion"><div class="comment"><p>{say}</p></div></div>',
+        f'<h1>Head</h1>{text}<div class="widget"><p>Subscribe now</p></div>',
+    ):
+        html = around.format(f"<article>{body}</article>")
+        for model in (pages.PageModel(), pages.PageModel({"tag p": 3.9})):
+            assert pages.main_text(html, model) == want, body[:80]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(1, i) for i in range(2, 50)] + [(200, 201), (201, 200), (5, 5)]
     got = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
