@@ -220,16 +220,19 @@ def with_paths(df: DataFrame, texts: str = "texts", out: str = "paths") -> DataF
     return df.withColumn("_good", good).mapInArrow(decode, schema)
 
 
-def explode_points(df: DataFrame, text: str = "points", stride: int = 1) -> DataFrame:
+def explode_points(df: DataFrame, text: str = "points", stride: int = 1, outer: bool = False) -> DataFrame:
     """One row per decoded point (every ``stride``-th) of each row's polyline.
 
     The other columns pass through; ``text`` is replaced by ``point_idx``
     (from 0 within each text), ``lat`` and ``lng``. Malformed, empty and NULL
-    texts give no rows. Decoding runs batch-wise on Arrow data inside the
+    texts give no rows; with ``outer`` they give one row with a NULL point. Decoding runs batch-wise on Arrow data inside the
     tasks (``mapInPandas``): Spark has no scan primitive for running sums, and
     a window would shuffle every point.
     """
-    good = df.where(F.col(text).isNotNull() & (F.length(text) > 0) & ~polyline_malformed(text))
+    if outer:
+        good = df.withColumn(text, F.when(~polyline_malformed(text), F.col(text)))
+    else:
+        good = df.where(F.col(text).isNotNull() & (F.length(text) > 0) & ~polyline_malformed(text))
     keep = [f for f in df.schema.fields if f.name != text]
     out_schema = T.StructType(keep + [
         T.StructField("point_idx", T.IntegerType()),
@@ -242,6 +245,11 @@ def explode_points(df: DataFrame, text: str = "points", stride: int = 1) -> Data
         for pdf in batches:
             if pdf.empty:
                 continue
+            has_points = pdf[text].str.len() > 0
+            if outer and not has_points.all():
+                empty = pdf.loc[~has_points, names]
+                yield empty.assign(point_idx=pd.array([pd.NA] * len(empty), "Int32"), lat=np.nan, lng=np.nan)
+            pdf = pdf[has_points]
             for piece in _decode_chunks(pdf[text].tolist()):
                 keep = piece[1] % stride == 0
                 rows, idx, lat, lng = (x[keep] for x in piece)

@@ -157,19 +157,15 @@ def route_report(directions: DataFrame, cells: DataFrame, spec: GridSpec,
     steps = routes.select("request_id", "route_idx", "origin", "destination", "travelMode",
                           *[v.alias(k) for k, v in flatten_bounds().items()],
                           F.posexplode_outer(_step_texts()).alias("_step", "_text"))
-    flags = steps.select(*route_cols, polyline_malformed("_text").alias("_bad"),
-                         F.lit(0).alias("_first"), F.lit(None).cast("bigint").alias("total_count"))
-
-    samples = explode_points(steps, "_text", stride)
-    placed = assign_cells(samples, spec, "lat", "lng", "closed", keep_unassigned=True)
-    # Exactly one row per sample has the first candidate slot; it counts the sample.
+    # A step without points keeps one row with a NULL point, so one pass gives flags, samples and scores.
+    marked = steps.withColumn("_bad", polyline_malformed("_text"))
+    placed = assign_cells(explode_points(marked, "_text", stride, outer=True), spec, "lat", "lng", "closed", keep_unassigned=True)
     placed = placed.join(_cell_weights(cells, spec), on="cell_id", how="left")
-    first = F.when(F.col("_slot") == 0, 1).otherwise(0)
-    weighted = placed.select(*route_cols, F.lit(False).alias("_bad"), first.alias("_first"), "total_count")
-
-    per_route = flags.unionByName(weighted).groupBy(*route_cols).agg(
+    # Exactly one row per sample has the first candidate slot; it counts the sample.
+    sampled = (F.col("_slot") == 0) & F.col("point_idx").isNotNull()
+    per_route = placed.groupBy(*route_cols).agg(
         F.bool_or("_bad").alias("_bad"),
-        F.sum("_first").cast("bigint").alias("_n"),
+        F.count(F.when(sampled, 1)).alias("_n"),
         F.sum("total_count").alias("_score"),
     )
     good = per_route.select(
