@@ -8,8 +8,10 @@ projections to the cell borders that lie between. The order of the costs is work
 out once from their expected values. Candidates of all tables are compared with the
 query by their exact distance.
 
-Every vector is indexed. Buckets meet their queries in cells that also split hot
-buckets and large query sets, so a task holds a bounded block of each.
+Every vector is indexed. Buckets, their sizes and the parts of large ones are settled
+on numbers alone; vectors are sent once for each table, and a query once for each part
+that it visits. How many parts there are depends on shares of the table and not on its
+size. A task keeps the queries of one part and lets its rows stream past in batches.
 
 Defined results: vectors that are null, empty, zero or hold a null or non-finite
 number take no part; vectors of different lengths are never compared; a query
@@ -37,15 +39,25 @@ class Probing:
     """Hash tables, their cell width in units of the typical vector length, and how many buckets of each a query visits.
 
     The defaults find at least nine of ten true neighbours even where vectors are
-    spread evenly over the unit sphere in 64 dimensions, the hardest case.
+    spread evenly over the unit sphere in 64 dimensions, the hardest case. Vectors that
+    form clusters allow more projections, which make a query visit fewer rows.
+
+    ``shares``: a bucket with more than this part of a table's rows is split.
+    ``block_queries``: how many queries one task may hold at a time.
     """
 
-    tables: int = 8
-    projections: int = 8
+    tables: int = 4
+    projections: int = 5
     width: float = 2.0
-    probes: int = 200
+    probes: int = 32
     seed: int = 5
-    block_rows: int = 50_000
+    shares: int = 64
+    block_queries: int = 50_000
+
+    @property
+    def visits(self) -> int:
+        """Buckets that a query visits in each table: no more than there are next to its own."""
+        return min(self.probes, 3**self.projections)
 
     def planes(self, table: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Projections, their shifts, and the odd factors that join cell numbers to a bucket number."""
@@ -57,6 +69,10 @@ class Probing:
         )
 
 
+#: How many distances a task works out at a time.
+BLOCK = 2_000_000
+
+
 def probe_order(projections: int, probes: int) -> np.ndarray:
     """Which borders each probe crosses, cheapest first, as a 0/1 matrix (probes x 2 * projections).
 
@@ -87,78 +103,104 @@ def _matrix(column: pa.Array, rows: np.ndarray, size: int) -> np.ndarray:
     return np.asarray(column.take(pa.array(rows)).flatten(), np.float64).reshape(-1, size)
 
 
-def _hashed(setup: Probing, probing: bool):
-    """Batches of vectors to rows (size, hash_table, bucket, id, vector); with ``probing``, a row per bucket to visit."""
+def _hashed(setup: Probing, probes: int):
+    """Batches of (id, vector) to the same with ``size`` and ``buckets``, ``probes`` of each table in turn."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order = probe_order(setup.projections, setup.probes if probing else 1)
+        order = probe_order(setup.projections, probes)
         for batch in batches:
-            ids, vectors = batch.column(0), batch.column(1)
-            lengths = np.asarray(vectors.value_lengths())
+            lengths = np.asarray(batch.column("vector").value_lengths())
             for size in np.unique(lengths):
-                for rows in np.array_split(found := np.flatnonzero(lengths == size), len(found) // 2000 + 1):
-                    x = _matrix(vectors, rows, size)
-                    for table in range(setup.tables):
-                        plane, shift, factor = setup.planes(table, int(size))
-                        place = (x @ plane + shift) / setup.width
-                        cell = np.floor(place)
-                        down = place - cell
-                        borders = np.argsort(np.concatenate([down, 1 - down], axis=1), axis=1, kind="stable")
-                        step = np.where(borders < setup.projections, -1, 1) * factor[borders % setup.projections]
-                        own = (cell.astype(np.int64) * factor).sum(axis=1)
-                        buckets = own[:, None] + step @ order.T
-                        n = buckets.shape[1]
-                        yield pa.RecordBatch.from_arrays(
-                            [
-                                pa.array(np.full(len(rows), size, np.int32)),
-                                pa.array(np.full(len(rows), table, np.int32)),
-                                pa.ListArray.from_arrays(
-                                    pa.array(np.arange(0, len(rows) * n + 1, n, dtype=np.int32)), pa.array(buckets.ravel())
-                                ),
-                                ids.take(pa.array(rows)),
-                                vectors.take(pa.array(rows)),
-                            ],
-                            names=["size", "hash_table", "buckets", "id", "vector"],
-                        )
+                rows = np.flatnonzero(lengths == size)
+                x = _matrix(batch.column("vector"), rows, size)
+                buckets = []
+                for table in range(setup.tables):
+                    plane, shift, factor = setup.planes(table, int(size))
+                    place = (x @ plane + shift) / setup.width
+                    cell = np.floor(place)
+                    down = place - cell
+                    borders = np.argsort(np.concatenate([down, 1 - down], axis=1), axis=1, kind="stable")
+                    step = np.where(borders < setup.projections, -1, 1) * factor[borders % setup.projections]
+                    buckets.append((cell.astype(np.int64) * factor).sum(axis=1)[:, None] + step @ order.T)
+                found = np.concatenate(buckets, axis=1)
+                ends = np.arange(0, found.size + 1, found.shape[1], dtype=np.int32)
+                kept = batch.take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays(
+                    [*kept.columns, pa.array(np.full(len(rows), size, np.int32)), pa.ListArray.from_arrays(pa.array(ends), pa.array(found.ravel()))],
+                    names=["id", "vector", "size", "buckets"],
+                )
 
     return run
 
 
+class _Part:
+    """The queries that visit one part of a bucket, and the ``k`` nearest rows seen so far."""
+
+    def __init__(self, k: int) -> None:
+        self.k, self.asked, self.queries = k, [], []
+        self.who, self.ids, self.far = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+
+    def ask(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        self.asked.append(ids)
+        self.queries.append(vectors)
+
+    def compare(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Let rows stream past the queries, in blocks of a bounded number of distances."""
+        if not self.asked:
+            return
+        if len(self.asked) > 1 or not len(self.who):
+            self.asked, self.queries = [np.concatenate(self.asked)], [np.concatenate(self.queries)]
+            self.limit = np.full(len(self.asked[0]), np.inf)
+        step = max(1, BLOCK // len(self.asked[0]))
+        for at in range(0, len(ids), step):
+            self._block(ids[at : at + step], vectors[at : at + step])
+
+    def _block(self, ids: np.ndarray, x: np.ndarray) -> None:
+        asked, q = self.asked[0], self.queries[0]
+        squares, lengths = (q * q).sum(axis=1), (x * x).sum(axis=1)
+        about = squares[:, None] + lengths - 2 * (q @ x.T)
+        about[asked[:, None] == ids] = np.inf
+        limit = self.limit**2
+        if len(ids) > self.k:
+            limit = np.minimum(limit, np.partition(about, self.k - 1, axis=1)[:, self.k - 1])
+        # The product rounds; what is near the limit is measured exactly.
+        slack = 1e-12 * (squares + lengths.max())
+        who, row = np.nonzero((about <= (limit + slack)[:, None]) & (about < np.inf))
+        if not len(who):
+            return
+        far = np.concatenate(
+            [np.sqrt(((x[row[i : i + 50_000]] - q[who[i : i + 50_000]]) ** 2).sum(axis=1)) for i in range(0, len(who), 50_000)]
+        )
+        who, ids, far = np.concatenate([self.who, who]), np.concatenate([self.ids, ids[row]]), np.concatenate([self.far, far])
+        order = np.lexsort((ids, far, who))
+        who, ids, far = who[order], ids[order], far[order]
+        place = np.arange(len(who)) - np.searchsorted(who, who)
+        self.limit[who[place == self.k - 1]] = far[place == self.k - 1]
+        self.who, self.ids, self.far = (c[place < self.k] for c in (who, ids, far))
+
+    def found(self) -> pa.RecordBatch:
+        asked = self.asked[0][self.who] if len(self.who) else self.who
+        return pa.RecordBatch.from_arrays([pa.array(asked), pa.array(self.ids), pa.array(self.far)], ["query_id", "vec_id", "score"])
+
+
 def _nearest(k: int):
-    """The ``k`` nearest candidates of each query within one cell of buckets."""
-
-    def run(probes: pa.Table, index: pa.Table) -> pa.Table:
-        found: list[tuple[np.ndarray, ...]] = []
-        if probes.num_rows and index.num_rows:
-            size = index["size"][0].as_py()
-            everything = np.arange(index.num_rows)
-            x = _matrix(index["vector"].combine_chunks(), everything, size)
-            ids = np.asarray(index["id"])
-            bucket = np.asarray(index["buckets"].combine_chunks().flatten())
-            order = np.argsort(bucket, kind="stable")
-            bucket = bucket[order]
-            queries = _matrix(probes["vector"].combine_chunks(), np.arange(probes.num_rows), size)
-            visits = np.asarray(probes["buckets"].combine_chunks().flatten()).reshape(probes.num_rows, -1)
-            for own, q, visit in zip(np.asarray(probes["id"]), queries, visits, strict=True):
-                visit = np.unique(visit)
-                low, high = np.searchsorted(bucket, visit, "left"), np.searchsorted(bucket, visit, "right")
-                hit = np.flatnonzero(high > low)
-                if not len(hit):
+    """Rows sorted by part, queries first, to the ``k`` nearest rows of each query within each part."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_part, part = None, _Part(k)
+        for batch in batches:
+            keys = np.stack([np.asarray(batch.column(c), np.int64) for c in ("size", "part", "is_row")], axis=1)
+            starts = np.flatnonzero(np.r_[len(keys) > 0, (keys[1:] != keys[:-1]).any(axis=1)])
+            for low, high in zip(starts, [*starts[1:], len(keys)], strict=True):
+                size, name, is_row = keys[low]
+                if (size, name) != open_part:
+                    yield part.found()
+                    open_part, part = (size, name), _Part(k)
+                if is_row and not part.asked:
                     continue
-                rows = np.concatenate([order[low[i] : high[i]] for i in hit])
-                rows = rows[ids[rows] != own]
-                gap = x[rows] - q
-                distance = np.sqrt((gap * gap).sum(axis=1))
-                if len(rows) > k:  # ties at the border stay, so that the smaller id can win
-                    near = distance <= np.partition(distance, k - 1)[k - 1]
-                    rows, distance = rows[near], distance[near]
-                best = np.lexsort((ids[rows], distance))[:k]
-                found.append((np.full(len(best), own), ids[rows[best]], distance[best]))
-        columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [[], [], []]
-        return pa.table(
-            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)],
-            names=["query_id", "vec_id", "score"],
-        )
+                ids = np.asarray(batch.column("id"))[low:high]
+                (part.compare if is_row else part.ask)(ids, _matrix(batch.column("vector"), np.arange(low, high), size))
+        yield part.found()
 
     return run
 
@@ -194,34 +236,44 @@ def nearest_neighbours(
     )
 
 
+def spread(vectors: DataFrame, queries: DataFrame, k: int, setup: Probing) -> DataFrame:
+    """Rows and queries (``id``, ``vector``) with the parts of buckets where they meet.
+
+    Returns ``size``, ``part``, ``is_row``, ``id`` and ``vector``. Of equal vectors only those
+    with the ``k + 1`` smallest ids can be among the nearest of any query, so others are left out.
+    """
+    same = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id")
+    rows = vectors.withColumn("place", F.dense_rank().over(same)).where(F.col("place") <= k + 1).drop("place")
+    schema = f"id long, vector {vectors.schema['vector'].dataType.simpleString()}, size int, buckets array<long>"
+    index = checkpointed(rows.mapInArrow(_hashed(setup, 1), schema))
+    probes = queries.mapInArrow(_hashed(setup, setup.visits), schema)
+
+    # Fewer than tables * shares buckets are that large, so their list is small.
+    most = index.count() // setup.shares + 1
+    sizes = index.select("size", F.posexplode("buckets").alias("hash_table", "bucket"))
+    large = sizes.groupBy("size", "hash_table", "bucket").count().where(F.col("count") > most)
+    large = F.broadcast(large.withColumn("parts", F.ceil(F.col("count") / most)).drop("count"))
+
+    blocks = 1 + queries.count() // setup.block_queries
+    parts, every_block = F.coalesce("parts", F.lit(1).cast("long")), F.sequence(F.lit(0), F.lit(blocks - 1))
+    index = index.select("id", "vector", "size", F.posexplode("buckets").alias("hash_table", "bucket"))
+    index = index.join(large, ["size", "hash_table", "bucket"], "left").withColumn("piece", F.pmod(F.xxhash64("id"), parts))
+    index = index.withColumn("block", F.explode(every_block)).withColumn("is_row", F.lit(1))
+    probes = probes.select("id", "vector", "size", F.posexplode("buckets").alias("probe", "bucket"))
+    probes = probes.withColumn("hash_table", F.floor(F.col("probe") / F.lit(setup.visits)).cast("int"))
+    probes = probes.join(large, ["size", "hash_table", "bucket"], "left")
+    probes = probes.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    probes = probes.withColumn("block", F.pmod(F.hash("id"), F.lit(blocks))).withColumn("is_row", F.lit(0))
+    part = F.xxhash64("hash_table", "bucket", "piece", F.col("block").cast("long")).alias("part")
+    return probes.select("size", part, "is_row", "id", "vector").unionByName(index.select("size", part, "is_row", "id", "vector"))
+
+
 def _search(vectors: DataFrame, queries: DataFrame, k: int, setup: Probing, id: str, vector: str) -> DataFrame:
     """The nearest rows in the buckets that ``setup`` lets each query visit."""
-    schema = f"size int, hash_table int, buckets array<long>, id long, vector {vectors.schema[vector].dataType.simpleString()}"
     pick = [F.col(id).cast("long").alias("id"), F.col(vector).alias("vector")]
-    rows, asked = vectors.where(usable(vector)).select(pick), queries.where(usable(vector)).select(pick)
-    n_rows, n_asked = vectors.count(), queries.count()
-    slots = 4 + n_rows // setup.block_rows
-    row_blocks, query_blocks = 1 + n_rows // (4 * setup.block_rows), 1 + n_asked // setup.block_rows
-    index = rows.mapInArrow(_hashed(setup, False), schema)
-    index = index.withColumn("slot", F.pmod(F.hash(F.col("buckets")[0]), F.lit(slots)))
-    index = index.withColumn("row_block", F.pmod(F.hash("id"), F.lit(row_blocks)))
-    index = index.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-    probes = asked.mapInArrow(_hashed(setup, True), schema)
-    probes = probes.withColumn("query_block", F.pmod(F.hash("id"), F.lit(query_blocks)))
-    probes = probes.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
-    probes = probes.withColumn(
-        "buckets", F.filter("buckets", lambda b: F.pmod(F.hash(b), F.lit(slots)) == F.col("slot"))
-    ).where(F.size("buckets") > 0)
-    # Lists of one length again: a bucket visited twice is visited once.
-    probes = probes.withColumn(
-        "buckets",
-        F.concat("buckets", F.array_repeat(F.col("buckets")[0], F.lit(setup.probes) - F.size("buckets"))),
-    )
-    probes = probes.withColumn("row_block", F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1))))
-    cell = ["size", "hash_table", "slot", "row_block", "query_block"]
-    found = probes.groupBy(cell).cogroup(index.groupBy(cell)).applyInArrow(
-        _nearest(k), "query_id long, vec_id long, score double"
-    )
+    met = spread(vectors.where(usable(vector)).select(pick), queries.where(usable(vector)).select(pick), k, setup)
+    met = met.repartition("size", "part").sortWithinPartitions("size", "part", "is_row")
+    found = met.mapInArrow(_nearest(k), "query_id long, vec_id long, score double")
     found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

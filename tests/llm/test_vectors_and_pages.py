@@ -30,6 +30,34 @@ def test_neighbours(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_queries_are_not_copied_more_often_in_a_larger_table(spark):
+    """A third of the rows lie close together, and a tenth are equal; made up for the test."""
+    rng = np.random.default_rng(6)
+    copies = []
+    for n in (2_000, 16_000):
+        x = rng.normal(size=(n, 8))
+        x[: n // 3] = x[0] + rng.normal(size=(n // 3, 8)) / 100
+        x[-(n // 10) :] = x[-1]
+        vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vector array<double>")
+        asked = vectors.where("id % 100 = 0")
+        met = neighbours.spread(vectors, asked, 10, neighbours.Probing(shares=16, width=2.0 * 8**0.5))
+        count = {r.is_row: r["count"] for r in met.groupBy("is_row").count().collect()}
+        assert count[1] == 4 * (n - n // 10 + 11)
+        copies.append(count[0] / asked.count())
+    assert copies[1] <= 1.1 * copies[0] <= 1.1 * 4 * (32 + 16)
+
+
+def test_many_equal_vectors_and_several_blocks_of_queries(spark):
+    x = [[1.0, 0.0]] * 300 + [[0.0, 1.0 + i / 1000] for i in range(100)]  # made up for the test
+    vectors = spark.createDataFrame(list(enumerate(x)), "vec_id long, embedding array<float>")
+    found = neighbours.nearest_neighbours(vectors, vectors, k=5, setup=neighbours.Probing(block_queries=150)).collect()
+    own = {}
+    for r in sorted(found, key=lambda r: (r.query_id, r.rank)):
+        own.setdefault(r.query_id, []).append(r.vec_id)
+    assert own[299] == [0, 1, 2, 3, 4] and own[2] == [0, 1, 3, 4, 5]
+    assert own[300] == [301, 302, 303, 304, 305] and len(own) == 400
+
+
 def test_pages(spark):
     text = "A sentence that says much about the matter at hand, and goes on for a while. " * 3
     around = "<header><h1>Site</h1></header><nav><ul><li><a href=x>Home</a></ul></nav>{}<aside><p>More</p></aside><footer>(c)</footer>"
