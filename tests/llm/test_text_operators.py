@@ -180,6 +180,34 @@ def test_licenses(spark, empty):
     assert licenses.license_report(empty).count() == 0
 
 
+def test_license_notices_are_compared_word_by_word(spark):
+    """Notices with made-up changes, some of which leave no notice."""
+    notice = next(t for t, label in licenses.NOTICES.items() if label == "bsd").split()
+    pairs = [" ".join(notice[i : i + 2]) for i in range(0, len(notice), 2)]
+    around = "of the and in the with the " * 40
+    texts = {
+        "pairs in reverse order": " ".join(f"{a} {b}" for a, b in reversed(list(zip(notice, notice[1:])))),
+        "a foreign word after every pair": " other ".join(pairs),
+        "half of it": " ".join(notice[:12]),
+        "whole": " ".join(notice),
+        "whole between usual words": around + " ".join(notice) + " " + around,
+        "two words more": " ".join([*notice[:9], "quite", "freely", *notice[9:]]),
+        "twice": " ".join([*notice, *["word"] * 50, *notice]),
+    }
+    found = licenses.scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id string, text string"))
+    starts = {}
+    for r in found.collect():
+        assert r.label == "bsd" and not r.exact
+        starts.setdefault(r.doc_id, []).append((r.start, round(r.coverage, 2)))
+    n = len(notice)
+    assert {name: sorted(s) for name, s in starts.items()} == {
+        "whole": [(0, 1.0)],
+        "whole between usual words": [(280, 1.0)],
+        "two words more": [(0, round(1 - 2 / n, 2))],
+        "twice": [(0, 1.0), (n + 50, 1.0)],
+    }
+
+
 def test_languages_of_held_out_texts(spark, empty):
     words = {"en": "the of and that with this from", "de": "der und nicht auch über einen für", "fr": "le des une être avec où très"}
     rng = random.Random(2)
