@@ -34,9 +34,19 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType | None =
     return _typed(scan_csv_strings(spark, path), schema)
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether texts in CSV files hold line breaks: then some line has a quote that it doesn't close."""
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"')))
+    return not spark.read.text(path, lineSep="\n").where((quotes % 2 == 1) | line.rlike("\r.")).isEmpty()
+
+
 def scan_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """Header CSV with every column as text. A missing value is NULL, a quoted empty one an empty text."""
-    raw = spark.read.options(**_EXACT, multiLine=True, emptyValue=_EMPTY).csv(path)
+    """Header CSV with every column as text. A missing value is NULL, a quoted empty one an empty text.
+
+    Files are split across tasks unless texts hold line breaks; a first pass over the lines finds out.
+    """
+    raw = spark.read.options(**_EXACT, multiLine=has_line_breaks(spark, path), emptyValue=_EMPTY).csv(path)
     return raw.select(*[F.when(F.col(f"`{c}`") == _EMPTY, "").otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns])
 
 
@@ -47,8 +57,8 @@ def _typed(raw: DataFrame, schema: T.StructType) -> DataFrame:
 def import_complaints(spark: SparkSession, path: str) -> DataFrame:
     """A raw complaint export (CSV with a header) as the typed complaint table that all jobs start from.
 
-    Columns are found by name, in any order; others are dropped. Since texts may hold
-    line breaks, a file is read by one task: large exports should come in several files.
+    Columns are found by name, in any order; others are dropped. Where texts hold line
+    breaks, a file is read by one task: such exports should come in several files.
     """
     return scan_csv_typed(spark, path, COMPLAINTS)
 

@@ -14,7 +14,7 @@ from blotter.operators import trends
 from blotter.plans import areas, areas_sql, cells, jobs, reports
 from blotter.schema import COMPLAINTS
 from blotter.sources.csv import import_complaints, scan_csv_strings, scan_csv_typed, scan_result_csv, sink_csv
-from blotter.sources.geojson import scan_feature_collections
+from blotter.sources.geojson import scan_feature_collections, sink_feature_collections
 from blotter.sources.tables import read_area_features, table_path
 from conftest import assert_same, duck, rows_of_spark
 
@@ -145,3 +145,42 @@ def test_feature_collection_files_give_the_same_features(spark, sf0001, tmp_path
     assert [(r.source_file, r.feature_idx) for r in got] == [("areas.geojson", i) for i in range(len(raw))]
     assert ([(r.geometry_type, r.polygons, r.properties) for r in got]
             == [(r.geometry_type, r.polygons, r.properties) for r in want])
+
+
+def test_files_with_a_feature_per_line_are_split(spark, sf0001, tmp_path):
+    raw = read_area_features(spark, table_path(sf0001, "area_features"))
+    sink_feature_collections(raw, str(tmp_path / "areas"), order="feature_id")
+    ordered = raw.orderBy("source_file", "feature_id").collect()
+    for folder in (tmp_path / "areas").glob("source_file=*"):
+        text = "".join(part.read_text() for part in folder.glob("part-*"))
+        assert len(json.loads(text)["features"]) == sum(r.source_file == folder.name[12:] for r in ordered)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        got = scan_feature_collections(spark, str(tmp_path / "areas"))
+        assert got.rdd.getNumPartitions() > 2
+        got = got.orderBy("source_file", "feature_idx").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = {r.feature_id: r for r in areas.scan_area_features(spark, sf0001).collect()}
+    places = {}
+    for row, r in zip(got, ordered, strict=True):
+        assert (row.source_file, row.feature_idx) == (r.source_file, places.setdefault(r.source_file, 0))
+        places[r.source_file] += 1
+        same = want[r.feature_id]
+        assert (row.geometry_type, row.polygons, row.properties) == (same.geometry_type, same.polygons, same.properties)
+
+
+def test_exports_are_split_unless_texts_hold_line_breaks(spark, tmp_path):
+    """Made-up labels with quotes and commas; only the second export has a line break in one."""
+    for name, odd in (("plain", 'say "x", y'), ("broken", "two\nlines")):
+        want = spark.createDataFrame([(i, odd if i == 70 else f'"{i}", no') for i in range(400)], "n int, label string")
+        sink_csv(want.coalesce(1), str(tmp_path / name))
+        before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+        try:
+            back = scan_result_csv(spark, str(tmp_path / name), want.schema)
+            assert (back.rdd.getNumPartitions() > 1) == (name == "plain")
+            assert sorted(back.collect()) == sorted(want.collect())
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
