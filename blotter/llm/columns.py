@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,3 +24,11 @@ def split_words(text: Column, separators: str) -> Column:
     or count matches copy the text for each match, which long texts can't afford.
     """
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), separators + "+", -1), "")
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if ``df`` already has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name

@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.columns import let
+from blotter.llm.columns import let, unused
 
 
 def join_by_id(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
@@ -30,8 +30,9 @@ def join_by_id(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     The null-safe comparison keeps Spark from filtering ``docs`` for one join and not for another,
     so that joins which need the same columns share one shuffle of the texts.
     """
-    found = found.withColumnRenamed("doc_id", "_doc")
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_doc")), how).drop("_doc")
+    doc = unused(docs, "_doc")
+    found = found.withColumnRenamed("doc_id", doc)
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col(doc)), how).drop(doc)
 
 
 def with_lines(text: Column, body: Callable[[Column, Column], Column]) -> Column:
@@ -77,18 +78,19 @@ def without_pairs(text: Column, pairs: Column) -> Column:
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated groups of lines taken out of ``text``, and the new columns ``n_lines`` and ``n_removed``."""
-    dropped = repeated_pairs(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set("pair")).alias("_drop"))
+    pairs, result = unused(docs, "_pairs"), unused(docs, "_short")
+    dropped = repeated_pairs(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set("pair")).alias(pairs))
     rows = join_by_id(docs.drop("n_lines", "n_removed"), dropped, "left")
     left = lambda kept: F.when(F.exists(kept, lambda line: line.rlike(r"\S")), kept).otherwise(F.array().cast("array<string>"))
     short = lambda kept: F.struct(F.array_join(kept, "\n").alias("text"), F.size(kept).alias("n"))
     rows = rows.withColumn(
-        "_short", F.when(F.col("_drop").isNotNull(), let(let(without_pairs(F.col("text"), F.col("_drop")), left), short))
+        result, F.when(F.col(pairs).isNotNull(), let(let(without_pairs(F.col("text"), F.col(pairs)), left), short))
     )
     lines = F.coalesce(F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1, F.lit(0)).cast("long")
     return rows.withColumns(
         {
             "n_lines": lines,
-            "n_removed": F.when(F.col("_short").isNull(), F.lit(0)).otherwise(lines - F.col("_short.n")).cast("long"),
-            "text": F.coalesce("_short.text", "text"),
+            "n_removed": F.when(F.col(result).isNull(), F.lit(0)).otherwise(lines - F.col(result)["n"]).cast("long"),
+            "text": F.coalesce(F.col(result)["text"], "text"),
         }
-    ).drop("_drop", "_short")
+    ).drop(pairs, result)

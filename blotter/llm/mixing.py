@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.columns import split_words
@@ -78,42 +78,50 @@ def mix_sources(
     that carry the names of the new ones. Texts are read once and never shuffled.
     """
     added = {"text", "size", "source_size", "target", "taken"}
-    keep = [F.col(c) for c in docs.columns if c.lower() not in added]
-    rows = docs.select(*keep, F.size(split_words(F.col("text"), SPACES)).cast("long").alias("size"))
+    # The columns of the documents travel in one, so that none can clash with those used here.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in added]).alias("row")
+    rows = docs.select(row, "doc_id", "source", F.size(split_words(F.col("text"), SPACES)).cast("long").alias("size"))
     weight = F.lit(1.0)
     if quality is not None:
-        rows = rows.join(quality.select(F.col("doc_id").alias("_id"), F.col("weight").alias("_w")), F.col("doc_id") == F.col("_id"), "left")
-        weight = F.when(F.col("_w") > 0, F.col("_w").cast("double")).otherwise(1.0)
+        rows = rows.join(quality.select("doc_id", "weight"), "doc_id", "left")
+        weight = F.when(F.col("weight") > 0, F.col("weight").cast("double")).otherwise(1.0)
     # A number strictly between 0 and 1 that belongs to the document.
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    rows = checkpointed(rows.select(*keep, "size", (-F.log(uniform) / weight).alias("_key")))
-    totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_rows"))
-    targets = source_targets(totals, weights, share, max_epochs).join(
-        totals.select(F.col("source").alias("_source"), "_rows"), F.col("source").eqNullSafe(F.col("_source"))
-    )
-    targets = targets.select(F.col("source").alias("_source"), "source_size", "target", "_rows")
-    # 1 - exp(-key) spreads exponential keys evenly over 0 to 1 and keeps their order.
-    spread = F.floor((F.lit(1.0) - F.exp(-F.col("_key"))) * F.ceil(F.col("_rows") / F.lit(rows_per_range)))
-    rows = rows.join(targets, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_range", spread)
-    before = Window.partitionBy("_source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = rows.groupBy("_source", "_range").agg(F.sum("size").alias("_sum"))
-    ranges = ranges.select(
-        F.col("_source").alias("_s"),
-        F.col("_range").alias("_r"),
-        F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"),
-    )
-    rows = rows.join(ranges, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_range") == F.col("_r")))
+    rows = rows.withColumn("key", -F.log(uniform) / weight).withColumn("rate", F.pow(F.lit(2.0), F.floor(F.log2(weight))))
+    rows = checkpointed(rows.select("row", "doc_id", "source", "size", "key", "rate"))
+
+    rates = rows.groupBy("source", "rate").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
+    totals = rates.groupBy("source").agg(F.sum("size").alias("source_size"))
+    mixed = rates.groupBy("source").agg(F.sum("n").alias("n_rows"), F.sort_array(F.collect_list(F.struct("rate", "n"))).alias("rates"))
+    targets = source_targets(totals, weights, share, max_epochs).withColumnRenamed("source", "of")
+    targets = targets.join(mixed, F.col("of").eqNullSafe(F.col("source"))).drop("source")
+    rows = rows.join(targets, F.col("source").eqNullSafe(F.col("of"))).withColumn("range", key_range(rows_per_range))
+
+    before = Window.partitionBy("of").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = rows.groupBy("of", "range").agg(F.sum("size").alias("words"))
+    offset = F.coalesce(F.sum("words").over(before), F.lit(0)).alias("offset")
+    ranges = ranges.select(F.col("of").alias("range_of"), F.col("range").alias("range_no"), offset)
+    rows = rows.join(ranges, F.col("of").eqNullSafe(F.col("range_of")) & (F.col("range") == F.col("range_no")))
     running = (
-        Window.partitionBy("_source", "_range")
-        .orderBy("_key", "doc_id", "size")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        Window.partitionBy("of", "range").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    start = F.col("_offset") + F.sum("size").over(running) - F.col("size")
+    start = F.col("offset") + F.sum("size").over(running) - F.col("size")
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     left = F.round(F.col("target")).cast("long") - epochs * F.col("source_size")
     part = F.greatest(F.lit(0), F.least(F.col("size"), left - start))
     taken = F.least(F.lit(float(max_epochs)) * F.col("size"), epochs * F.col("size") + part)
-    return rows.select(*keep, "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return rows.select("row.*", "size", "source_size", "target", taken.cast("long").alias("taken"))
+
+
+def key_range(rows_per_range: int) -> Column:
+    """The number of the range that ``key`` falls into, in key order, with about as many rows in each.
+
+    Keys of documents with weight ``w`` are exponential with rate ``w``. The share of a source's
+    keys below a given one follows from how many documents have which rate; rates are rounded
+    down to powers of two (``rates``), so a source has few of them.
+    """
+    below = F.aggregate("rates", F.lit(0.0), lambda total, r: total + r["n"] * (1 - F.exp(-r["rate"] * F.col("key"))))
+    return F.floor(below / F.col("n_rows") * F.ceil(F.col("n_rows") / F.lit(rows_per_range)))
 
 
 QUALITY_WEIGHTS = {1: 2.0, 0: 0.5}

@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.llm import contamination, language, licenses, lines, mixing, near_duplicates, phrases, suffixes
 
@@ -233,3 +234,27 @@ def test_mix_meets_its_targets(docs, empty):
     assert sum(own[0].target for own in by_source.values()) == pytest.approx(1.5 * sum(r.size for r in rows))
     assert sorted(map(repr, rows)) == sorted(map(repr, mixing.mix_sources(docs, rows_per_range=4).collect()))
     assert mixing.mix_sources(empty).count() == 0
+
+
+def test_ranges_of_the_mix_hold_about_as_many_rows(spark):
+    """Weights of a third of the documents are low, so their keys lie far out; made up for the test."""
+    rng = random.Random(8)
+    rates = [(0.25, 2000), (1.0, 3000), (2.0, 1000)]
+    keys = [(rng.expovariate(rate),) for rate, n in rates for _ in range(n)]
+    rows = spark.createDataFrame(keys, "key double").withColumns(
+        {"n_rows": F.lit(6000), "rates": F.array(*[F.struct(F.lit(r).alias("rate"), F.lit(n).alias("n")) for r, n in rates])}
+    )
+    found = rows.withColumn("range", mixing.key_range(200)).groupBy("range").agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
+    found = found.orderBy("range").collect()
+    assert len(found) == 30 and max(r.n for r in found) < 300
+    assert all(a.high < b.low for a, b in zip(found, found[1:]))
+
+
+def test_columns_named_like_helpers_stay(spark):
+    names = ["_doc", "_pairs", "_short", "_key", "_source", "key", "rate", "range", "of", "row", "weight", "n_rows"]
+    docs = spark.createDataFrame([(i, f"a {i}\nb {i}\nsame\nlines", "s", *range(len(names))) for i in range(4)],
+                                 ", ".join(["doc_id int, text string, source string", *(f"`{n}` int" for n in names)]))
+    quality = docs.select("doc_id", F.lit(0.3).alias("weight"))
+    for got in (lines.dedup_lines(docs), mixing.mix_sources(docs, quality=quality)):
+        assert [tuple(r) for r in got.select(names).distinct().collect()] == [tuple(range(len(names)))]
+        assert got.count() == 4
