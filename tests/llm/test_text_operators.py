@@ -9,6 +9,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +61,18 @@ def test_recurring_passages(docs, empty, texts):
     assert phrases.remove_recurring_passages(empty).count() == 0
 
 
+def test_only_passages_in_several_places_are_searched(monkeypatch):
+    """Copies of one text need no search; a passage in different surroundings is found in each."""
+    made, build = [], phrases.ahocorasick.Automaton
+    words = [[f"{t}{i}" for i in range(20)] for t in "abc"]
+    shared = [f"s{i}" for i in range(13)]
+    texts = [" ".join(w) for w in (words[0], words[1][:5] + shared, shared + words[2][:4])]
+    monkeypatch.setattr(phrases.ahocorasick, "Automaton", lambda *kind: made.append(build(*kind)) or made[-1])
+    found = phrases.locate(pa.array(texts), np.array([3, 4, 2]), np.array([9, 4, 2]))
+    assert found.to_pylist() == [[3] * 8, [None] * 5 + [2], [2] + [None] * 4]
+    assert [len(automaton) for automaton in made] == [1]
+
+
 def test_repeated_strings(docs, empty, texts):
     data = [(t or "").encode() for t in texts]
     seen = Counter(b[j : j + 400] for b in data for j in range(len(b) - 399))
