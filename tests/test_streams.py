@@ -153,6 +153,15 @@ def test_cell_map_stream_equals_the_batch_job(spark, request, table):
     assert rows_of_spark(read_published(spark, out, "cell_sex_map").select(*want.columns)) == rows_of_spark(want)
 
 
+def test_state_of_complaint_ids_is_kept_on_disk(spark, sf0001):
+    """The heap of an executor can't hold an entry for every complaint id."""
+    run, before = tempfile.mkdtemp(prefix="stream-run-"), spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    maps.run_cell_sex_map_stream(spark, sf0001, os.path.join(run, "ckpt"), os.path.join(run, "out"))
+    kinds = {os.path.splitext(f)[1] for _, _, files in os.walk(os.path.join(run, "ckpt", "offsets", "state")) for f in files}
+    assert ".changelog" in kinds and ".delta" not in kinds
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
 def test_published_tables_are_counted(spark, sf0001):
     got = {r["table_name"]: (r["n_rows"], r["n_complaints"]) for r in streams.publish_map_tables(spark, sf0001).collect()}
     raw = spark.read.schema(schema.COMPLAINTS).parquet(os.path.join(sf0001, "complaints.parquet"))
