@@ -188,18 +188,30 @@ def _cut_segments(lat0: np.ndarray, lng0: np.ndarray, lat1: np.ndarray, lng1: np
     return of, np.where(inside, row * cols + col, -1), part * km[of]
 
 
+def _pieces(batch: pa.RecordBatch):
+    """The rows of a batch in slices whose texts, listed in the last column, have at most ``CHUNK_CHARS`` characters (or one row)."""
+    lists = batch.column(batch.num_columns - 1)
+    chars = np.concatenate(([0], np.cumsum(pc.binary_length(lists.flatten()).fill_null(0))))
+    ends = chars[np.concatenate(([0], np.cumsum(pc.list_value_length(lists).fill_null(0))))]
+    start = 0
+    while start < batch.num_rows:
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + CHUNK_CHARS, "right")) - 1)
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def with_paths(df: DataFrame, texts: str = "texts", out: str = "paths") -> DataFrame:
     """Add the decoded points of every text in the array column ``texts``, as one array of points per text.
 
-    An empty text has no points; a NULL or malformed one gives NULL. Batches are decoded as whole Arrow arrays,
-    so rows keep their other columns without a shuffle.
+    An empty text has no points; a NULL or malformed one gives NULL. Texts are decoded as Arrow arrays of
+    bounded size, so rows keep their other columns without a shuffle.
     """
     point = T.StructType([T.StructField("lat", T.DoubleType()), T.StructField("lng", T.DoubleType())])
     good = F.transform(texts, lambda t: F.when(~polyline_malformed(t), t))
     schema = T.StructType([*df.schema.fields, T.StructField(out, T.ArrayType(T.ArrayType(point)))])
 
     def decode(batches):
-        for batch in batches:
+        for batch in (piece for whole in batches for piece in _pieces(whole)):
             lists = batch.column(batch.num_columns - 1)
             listed = lists.flatten()
             held = listed.to_pylist()

@@ -6,9 +6,11 @@ import math
 import os
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.functions import polyline
 from blotter.functions.polyline import cell_lengths, explode_points, polyline_malformed
 from blotter.operators import grid
 from blotter.operators import routes as route_ops
@@ -284,3 +286,11 @@ def test_whole_responses(spark, request, tables):
             texts = [s["polyline"]["points"] for leg in was["legs"] or [] for s in leg["steps"] or []]
             assert [s["polyline"]["points"] for s in steps] == texts
             assert [s["path"] and [tuple(p) for p in s["path"]] for s in steps] == [None if t is None else decode_plain(t) for t in texts]
+
+
+def test_texts_are_decoded_in_pieces_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(polyline, "CHUNK_CHARS", 10)
+    lists = [["?" * 6], None, ["?" * 4, None], ["?" * 30], [], ["??", "??"]]
+    pieces = [p["texts"].to_pylist() for p in polyline._pieces(pa.RecordBatch.from_pydict({"texts": lists}))]
+    assert sum(pieces, []) == lists
+    assert max(sum(len(t or "") for row in p for t in row or []) for p in pieces if len(p) > 1) <= 10 and len(pieces) == 3
