@@ -8,6 +8,7 @@ import random
 import duckdb
 import pytest
 
+from blotter.operators import changes
 from blotter.operators.changes import compare_exports
 from blotter.operators.labels import label_code_book
 from blotter.plans import cells, cells_sql, reports, reports_sql
@@ -114,3 +115,12 @@ def test_stored_labels(spark, request, tables):
     path = os.path.join(request.getfixturevalue(tables), "complaints.parquet")
     rows = duckdb.sql(f"SELECT KY_CD, OFNS_DESC, PD_CD, PD_DESC FROM '{path}'").fetchall()
     assert sorted(tuple(r) for r in reports.label_code_book(spark, os.path.dirname(path)).collect()) == plain_code_book(_counts(rows))
+
+
+def test_only_keys_with_other_rows_are_compared_whole(spark):
+    """A value that moves to another column is a change; rows of keys without changes needn't be picked."""
+    rows = spark.range(1000).selectExpr("cast(id as string) AS k", "'x' AS a", "cast(null as string) AS b")
+    moved = rows.selectExpr("k", "if(k = '7', b, a) AS a", "if(k = '7', a, b) AS b")
+    assert [tuple(r) for r in compare_exports(rows, moved, "k").collect()] == [("7", "changed", ["a", "b"])]
+    picked = [r["k"] for r in changes._rows_of(rows, rows.where("k = '7'").select("k"), "k").collect()]
+    assert "7" in picked and len(picked) < 10
