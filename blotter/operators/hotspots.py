@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,12 @@ from blotter.session import checkpointed
 _AROUND = [(r, c) for r in (-1, 0, 1) for c in (-1, 0, 1)]
 
 
-def spread_cells(cells: DataFrame, spec: GridSpec) -> DataFrame:
-    """Each row once for its own cell and each of the up to eight cells around it (``near``), with ``own`` on its own."""
-    steps = F.array(*[F.struct(F.lit(r).alias("r"), F.lit(c).alias("c")) for r, c in _AROUND])
+def spread_cells(cells: DataFrame, spec: GridSpec, around: Sequence[tuple[int, int]] = _AROUND) -> DataFrame:
+    """Each row once for its own cell and each of the up to eight cells around it (``near``), with ``own`` on its own.
+
+    ``around`` lists the steps in rows and columns to these cells, if only some are wanted.
+    """
+    steps = F.array(*[F.struct(F.lit(r).alias("r"), F.lit(c).alias("c")) for r, c in around])
     row, col = spec.row_of(F.col("cell_id")) + F.col("_s.r"), spec.col_of(F.col("cell_id")) + F.col("_s.c")
     inside = row.between(0, spec.rows - 1) & col.between(0, spec.cols - 1)
     moved = cells.select("*", F.explode(steps).alias("_s")).where(inside)

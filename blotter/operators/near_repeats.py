@@ -9,6 +9,9 @@ from blotter.operators.grid import GridSpec
 from blotter.operators.hotspots import spread_cells
 from blotter.session import checkpointed
 
+# A cell and half of those around it: of two cells that touch, one is ahead of the other.
+_AHEAD = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
+
 
 def _pairs(rows: DataFrame, by: str, around: str, name: str) -> DataFrame:
     """Unordered pairs per ``by``, where each row stands for ``n`` incidents with ``around`` of them in reach, itself included."""
@@ -31,7 +34,9 @@ def near_repeat_profile(incidents: DataFrame, spec: GridSpec, days: int = 14, by
     cells = spread_cells(daily.groupBy(by, "cell_id").agg(F.sum("n").alias("n")), spec)
     near = cells.groupBy(by, "near").agg(F.sum("n").alias("around"), F.sum(F.when(F.col("own"), F.col("n"))).alias("n")).where("n > 0")
     by_day = daily.groupBy(by, "day").agg(F.sum("n").alias("n")).withColumn("around", F.sum("n").over(soon(by)))
-    both = spread_cells(daily, spec).withColumn("around", F.sum("n").over(soon(by, "near"))).where("own")
+    # Incidents from a touching cell are met in one of the two cells only, so they count for both sides there.
+    met = F.when(F.col("own"), F.col("n")).otherwise(2 * F.col("n"))
+    both = spread_cells(daily, spec, _AHEAD).withColumn("around", F.sum(met).over(soon(by, "near"))).where("own")
 
     total = daily.groupBy(by).agg(F.sum("n").alias("n"))
     found = total.join(_pairs(near, by, "around", "near_pairs"), by).join(_pairs(by_day, by, "around", "soon_pairs"), by).join(

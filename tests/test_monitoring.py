@@ -8,7 +8,7 @@ import random
 import duckdb
 import pytest
 
-from blotter.operators import changes
+from blotter.operators import changes, grid, hotspots, near_repeats
 from blotter.operators.changes import compare_exports
 from blotter.operators.labels import label_code_book
 from blotter.plans import cells, cells_sql, reports, reports_sql
@@ -124,3 +124,10 @@ def test_only_keys_with_other_rows_are_compared_whole(spark):
     assert [tuple(r) for r in compare_exports(rows, moved, "k").collect()] == [("7", "changed", ["a", "b"])]
     picked = [r["k"] for r in changes._rows_of(rows, rows.where("k = '7'").select("k"), "k").collect()]
     assert "7" in picked and len(picked) < 10
+
+
+def test_touching_cells_meet_once(spark):
+    """An incident inside the grid is spread to its cell and half of the eight around it."""
+    spec = grid.preset_grid()
+    cell = spark.createDataFrame([(5 * spec.cols + 5,)], "cell_id long")
+    assert hotspots.spread_cells(cell, spec, near_repeats._AHEAD).count() == 5
