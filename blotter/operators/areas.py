@@ -2,14 +2,16 @@
 
 A range join between points and areas is planned as a nested loop. Here both
 sides meet in the zones of a regular grid instead, and only the zones that an
-area's outline crosses need an exact test:
+area's outline crosses need an exact look:
 
 * Points are summed per distinct position first, so a busy address is one row.
 * The zones wholly inside an area take their sums from a small table whose size
   the grid bounds: prefix sums over the grid for rectangles, a list of covered
   zones for polygons.
-* The points of outline zones are tested exactly, each against the areas whose
-  outline crosses its zone.
+* Around them, rectangles look up their points by rank in the grid's rows and
+  columns under their edges, so that no point is paired with a rectangle. For
+  polygons, each point of an outline zone is tested against the areas whose
+  outline crosses it.
 
 The grid is widened by one row and column on every side that reach to
 infinity, so it takes points and areas anywhere. A coordinate's zone never
@@ -22,8 +24,10 @@ counts: ``{"total_count": F.lit(True), "male": F.col("VIC_SEX") == "M"}``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +37,9 @@ from blotter.session import checkpointed
 # Widens the stretch of a zone row that a polygon edge is taken to cross, far above rounding errors.
 _MARGIN = 1e-9
 
+#: Points of a strip that a task holds and ranks at a time.
+STRIP_POINTS = 1 << 20
+
 
 def _zone_row(lat: Column, spec: GridSpec) -> Column:
     return _clamped(lat, spec.lat0, spec.dlat, spec.rows)
@@ -77,6 +84,76 @@ def _prefix_sums(positions: DataFrame, spec: GridSpec, names: list[str]) -> Data
     return found.select("_zone", *names)
 
 
+def sums_in_ranges(x: np.ndarray, y: np.ndarray, values: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+    """For each row ``x_from, x_to, y_from, y_to`` of ``ranges``, the sums of ``values`` over the points in both closed ranges.
+
+    The points are put in order of ``x`` and parted by one binary digit of their rank in ``y`` after the other.
+    A range of ``x`` stays a range in each part, so running sums give the points of smaller rank than a bound.
+    """
+    n, order = len(x), np.argsort(x)
+    x, y, values = x[order], y[order], values[order]
+    by_y = np.argsort(y)
+    rank = np.empty(n, np.int64)
+    rank[by_y] = np.arange(n)
+    x_from, x_to, y_from, y_to = ranges.T
+    first, last = np.tile(np.searchsorted(x, x_from, "left"), 2), np.tile(np.searchsorted(x, x_to, "right"), 2)
+    bound = np.concatenate([np.searchsorted(y[by_y], y_from, "left"), np.searchsorted(y[by_y], y_to, "right")])
+    sums = np.zeros((len(bound), values.shape[1]), np.int64)
+    for digit in reversed(range(n.bit_length())):
+        upper = (rank >> digit & 1).astype(bool)
+        uppers = np.concatenate([[0], np.cumsum(upper)])
+        lower_sums = np.zeros((n + 1, values.shape[1]), np.int64)
+        np.cumsum(np.where(upper[:, None], 0, values), axis=0, out=lower_sums[1:])
+        above = (bound >> digit & 1).astype(bool)
+        sums[above] += lower_sums[last[above]] - lower_sums[first[above]]
+        first, last = (np.where(above, n - uppers[-1] + uppers[i], i - uppers[i]) for i in (first, last))
+        order = np.concatenate([np.flatnonzero(~upper), np.flatnonzero(upper)])
+        rank, values = rank[order], values[order]
+    below_from, below_to = np.split(sums, 2)
+    return below_to - below_from
+
+
+def _strips(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """Rows sorted by ``_strip`` in tables of one strip each; one ends with the batch that brings it to ``limit`` rows."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        strip = np.asarray(batch.column("_strip"))
+        borders = [0, *(np.flatnonzero(np.diff(strip)) + 1), len(strip)]
+        for start, stop in zip(borders[:-1], borders[1:], strict=True):
+            if start == stop:
+                continue
+            if held and (held[0]["_strip"][0].as_py() != strip[start] or sum(map(len, held)) >= limit):
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, stop - start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _sums_by_box(strips: DataFrame, names: list[str]) -> DataFrame:
+    """The sums of the points in each box, for rows of ``_strip`` that hold either; a box and its strips have several rows."""
+    limit = STRIP_POINTS
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        strip, boxes = None, None
+        for rows in _strips(batches, limit):
+            if rows["_strip"][0].as_py() != strip:
+                strip, boxes = rows["_strip"][0].as_py(), rows.slice(0, 0)
+            # The boxes of a strip come before its points.
+            n_boxes = len(rows) - rows["_box"].null_count
+            boxes, points = pa.concat_tables([boxes, rows.slice(0, n_boxes)]), rows.slice(n_boxes)
+            if len(boxes) and len(points):
+                ranges = np.column_stack([boxes[c] for c in ("_x", "_x_to", "_y", "_y_to")])
+                values = np.column_stack([points[name] for name in names])
+                sums = sums_in_ranges(np.asarray(points["_x"]), np.asarray(points["_y"]), values, ranges)
+                found = sums.any(axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.asarray(boxes["_box"])[found]), *map(pa.array, sums[found].T)], names=["_box", *names])
+
+    dealt = strips.repartition("_strip").sortWithinPartitions("_strip", F.col("_box").isNull())
+    return dealt.mapInArrow(run, ", ".join(f"`{name}` long" for name in ["_box", *names]))
+
+
 def count_in_rectangles(areas: DataFrame, points: DataFrame, spec: GridSpec, measures: Mapping[str, Column],
                         edges: tuple[str, str, str, str] = ("south", "west", "north", "east"),
                         lat: str = "Latitude", lon: str = "Longitude") -> DataFrame:
@@ -86,32 +163,39 @@ def count_in_rectangles(areas: DataFrame, points: DataFrame, spec: GridSpec, mea
     with south above north or west beyond east, the counts are 0; with a NULL
     edge they are NULL. Equal rectangles are counted once.
 
-    Exact tests run for the points in the zones under the four edges, so their
-    number follows the rectangle's outline, not its area.
+    The points in the grid's rows and columns under the four edges are ranked once for
+    all rectangles there, so the work grows with points plus rectangles, however many overlap.
     """
     s, w, n, e = edges
     names = list(measures)
     positions = _positions(points, spec, measures, lat, lon)
     framed = areas.select(*edges).where((F.col(s) <= F.col(n)) & (F.col(w) <= F.col(e))).distinct().withColumns({
+        "_box": F.monotonically_increasing_id(),
         "_r0": _zone_row(F.col(s), spec), "_r1": _zone_row(F.col(n), spec),
         "_c0": _zone_col(F.col(w), spec), "_c1": _zone_col(F.col(e), spec),
     })
+    framed = checkpointed(framed)
     r0, r1, c0, c1 = (F.col(c) for c in ("_r0", "_r1", "_c0", "_c1"))
 
     corner = lambda sign, row, col: F.struct(F.lit(sign).alias("_sign"), _zone(row, col, spec).alias("_zone"))
-    corners = framed.where((r1 - r0 > 1) & (c1 - c0 > 1)).select(*edges, F.inline(F.array(
+    corners = framed.where((r1 - r0 > 1) & (c1 - c0 > 1)).select("_box", F.inline(F.array(
         corner(1, r1 - 1, c1 - 1), corner(-1, r0, c1 - 1), corner(-1, r1 - 1, c0), corner(1, r0, c0))))
     inner = corners.join(per_cell(_prefix_sums(positions, spec, names), spec), "_zone").select(
-        *edges, *[(F.col("_sign") * F.col(name)).alias(name) for name in names])
-
-    rows = framed.select("*", F.explode(F.sequence(r0, r1)).alias("_r"))
-    under = F.when(F.col("_r").isin(r0, r1), F.sequence(c0, c1)).otherwise(F.array_distinct(F.array(c0, c1)))
-    outline = rows.select(*edges, "_r", F.explode(under).alias("_c"))
-    outline = outline.select(*edges, _zone(F.col("_r"), F.col("_c"), spec).alias("_zone"))
-    held = F.col("_lat").between(F.col(s), F.col(n)) & F.col("_lon").between(F.col(w), F.col(e))
-    border = outline.join(positions, "_zone").where(held).select(*edges, *names)
-
-    counts = inner.unionByName(border).groupBy(*edges).agg(*_sums(names))
+        "_box", *[(F.col("_sign") * F.col(name)).alias(name) for name in names])
+
+    # A strip is a row of the grid, with its points by longitude and latitude, or a column, with its points by row and longitude.
+    column = lambda col: F.lit(spec.rows + 2) + col
+    strip = lambda number, **at: F.struct(number.alias("_strip"), *[v.cast("double").alias(k) for k, v in at.items()])
+    placed = positions.select(*names, F.inline(F.array(
+        strip(F.col("_row"), _x=F.col("_lon"), _y=F.col("_lat")),
+        strip(column(_zone_col(F.col("_lon"), spec)), _x=F.col("_row"), _y=F.col("_lon")))))
+    in_row = lambda row: strip(row, _x=F.col(w), _x_to=F.col(e), _y=F.col(s), _y_to=F.col(n))
+    in_column = lambda col: strip(column(col), _x=r0 + 1, _x_to=r1 - 1, _y=F.col(w), _y_to=F.col(e))
+    outline = framed.select("_box", F.inline(F.array_distinct(F.concat(
+        F.array(in_row(r0), in_row(r1)), F.when(r1 - r0 > 1, F.array(in_column(c0), in_column(c1))).otherwise(F.array())))))
+    border = _sums_by_box(outline.unionByName(placed, allowMissingColumns=True), names)
+
+    counts = inner.unionByName(border).groupBy("_box").agg(*_sums(names)).join(framed, "_box").select(*edges, *names)
     known = F.col(s).isNotNull() & F.col(w).isNotNull() & F.col(n).isNotNull() & F.col(e).isNotNull()
     return areas.join(counts, list(edges), "left").select(
         *areas.columns, *[F.when(known, F.coalesce(F.col(name), F.lit(0))).alias(name) for name in names])

@@ -7,9 +7,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.operators import areas as operator
 from blotter.operators.areas import count_in_polygons, count_in_rectangles
 from blotter.operators.grid import GridSpec
 from blotter.plans import areas, areas_sql
+from blotter.session import configured
 from conftest import assert_same, duck
 
 SPEC = GridSpec(lat0=0.0, lon0=0.0, dlat=0.25, dlon=0.5, rows=12, cols=8)
@@ -67,6 +69,32 @@ def test_rectangles_equal_a_plain_range_join(spark, points):
     assert {r["i"]: (r["n"], r["male"]) for r in got.collect()} == want
 
 
+def most_rows(node) -> int:
+    """The largest number of rows that a step of an executed plan put out."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return most_rows(node.executedPlan())
+    inner = [node.plan()] if node.nodeName().endswith("QueryStage") else []
+    children = node.children()
+    rows = node.metrics().get("numOutputRows")
+    own = rows.get().value() if rows.isDefined() else 0
+    return max([own, *map(most_rows, inner + [children.apply(i) for i in range(children.size())])])
+
+
+def test_rectangles_are_not_paired_with_their_points(spark):
+    # Made-up points and nested rectangles, all inside one cell of the grid.
+    spots = spark.range(2000).selectExpr("1.1 + id / 1e5 AS Latitude", "2.1 + id * 7 % 2000 / 1e5 AS Longitude", "'M' AS VIC_SEX")
+    boxes = spark.range(500).selectExpr("id", "1.1 - id / 1e5 AS south", "2.1 - id / 1e5 AS west", "1.2D AS north", "2.2D AS east")
+    got = count_in_rectangles(boxes, spots, SPEC, measures())
+    assert {(r["n"], r["male"]) for r in got.collect()} == {(2000, 2000)}
+    assert most_rows(got._jdf.queryExecution().executedPlan()) < 10 * (2000 + 500)
+
+
+def test_busy_strips_are_counted_in_parts(spark, points, monkeypatch):
+    monkeypatch.setattr(operator, "STRIP_POINTS", 20)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        test_rectangles_equal_a_plain_range_join(spark, points)
+
+
 def ring_holds(ring, lat, lon):
     odd = False
     for (x1, y1), (x2, y2) in zip(ring, ring[1:]):
